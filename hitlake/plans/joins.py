@@ -1,0 +1,21 @@
+"""Join helpers that only broadcast sides with a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) that is shipped to every executor.  Dimensions
+# here are a few narrow columns, so this stays far below executor memory.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when it holds at most ``limit`` rows, else leave it to the planner.
+
+    The count runs on the (narrow, already projected) dimension only; above
+    the limit Spark falls back to a shuffled sort-merge join and AQE may still
+    convert it at run time from measured sizes.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
