@@ -217,3 +217,40 @@ def breakdown_query(dimension: str):
         return breakdown(spark, base, dimension)
     run.__name__ = f"breakdown_{dimension}"
     return run
+
+
+# DuckDB statement of the all-sites overview for period last30d at
+# now = 2027-01-01T00:00:00Z (Europe/Istanbul has no DST, so the windows are
+# [2026-12-02 00:00, 2027-01-01 00:00) and [2026-11-02 00:00, 2026-12-02 00:00) UTC).
+OVERVIEW_LAST30D_SQL = """
+WITH rows AS (
+  SELECT DISTINCT e.id, e.site_id, e.event_type, e.session_id, e.visitor_hash, e.occurred_at,
+         e.occurred_at >= TIMESTAMPTZ '2026-12-02 00:00:00+00' AS is_current
+  FROM analytics_events e JOIN tracked_sites s ON s.site_id = e.site_id AND s.is_active
+  WHERE e.source = 'browser' AND e.automation_score < 80
+    AND e.occurred_at >= TIMESTAMPTZ '2026-11-02 00:00:00+00' AND e.occurred_at < TIMESTAMPTZ '2027-01-01 00:00:00+00'
+), sess AS (
+  SELECT is_current, site_id, session_id, count(*) AS n, sum((event_type = 'pageview')::INT) AS pv,
+         epoch_us(max(occurred_at)) - epoch_us(min(occurred_at)) AS us
+  FROM rows GROUP BY ALL
+), w AS (
+  SELECT b AS is_current,
+         (SELECT count(DISTINCT (site_id, visitor_hash)) FROM rows r WHERE r.is_current = b AND visitor_hash <> '') AS visitors,
+         (SELECT count(*) FROM sess s WHERE s.is_current = b) AS sessions,
+         (SELECT coalesce(sum(pv), 0) FROM sess s WHERE s.is_current = b) AS pageviews,
+         (SELECT coalesce(sum((n = 1 AND pv = 1)::INT), 0) FROM sess s WHERE s.is_current = b) AS bounces,
+         (SELECT coalesce(sum(us), 0) FROM sess s WHERE s.is_current = b) AS us
+  FROM (VALUES (true), (false)) t(b)
+), m AS (
+  SELECT is_current, visitors::DOUBLE AS visitors, sessions::DOUBLE AS sessions, pageviews::DOUBLE AS pageviews,
+         CASE WHEN sessions = 0 THEN 0.0 ELSE round_even(bounces * 100.0 / sessions, 1) END AS bounce_rate,
+         CASE WHEN sessions = 0 THEN 0.0 ELSE round_even(us / 1e6 / sessions, 0) END AS avg_session_duration
+  FROM w
+), u AS (
+  UNPIVOT m ON visitors, sessions, pageviews, bounce_rate, avg_session_duration INTO NAME metric VALUE v
+)
+SELECT c.metric, c.v AS current, p.v AS previous,
+       CASE WHEN p.v = 0 THEN CASE WHEN c.v = 0 THEN 0.0 END
+            ELSE round_even((c.v - p.v) * 100.0 / p.v, 1) END AS delta_pct
+FROM u c JOIN u p ON c.metric = p.metric AND c.is_current AND NOT p.is_current
+"""
