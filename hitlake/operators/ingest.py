@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType
 
 from hitlake.functions import urls
 from hitlake.functions.crawlers import crawler_match
+from hitlake.functions.devices import device_fields
 from hitlake.functions.keyed_hash import daily_key_pads, hmac_hex, key_pads
 from hitlake.operators.catalog import EVENT_NAME_PATTERN
 from hitlake.operators.folds import ordered_fold
@@ -222,6 +223,73 @@ def actor_idempotency_hash(spark: SparkSession, base: str) -> DataFrame:
     return actor_hashes(tables.read(spark, base, "collector_requests"), tables.tracked_sites(spark, base))
 
 
+# Actor tokens: HS256 JWTs signed with the site's server key, audience and
+# issuer fixed, 30 s clock leeway, at most one hour between iat and exp,
+# subject a 64-hex actor hash.
+TOKEN_AUDIENCE = "sitehits"
+TOKEN_LEEWAY_SECONDS = 30
+TOKEN_MAX_LIFE_SECONDS = 3600
+ACTOR_HASH_PATTERN = r"^[0-9a-f]{64}$"
+
+
+def _b64url(part: Column) -> Column:
+    """Bytes of a base64url text without padding (NULL when it is not base64)."""
+    std = F.translate(part, "-_", "+/")
+    padded = F.concat(std, F.repeat(F.lit("="), (4 - F.length(std) % 4) % 4))
+    return F.try_to_binary(padded, F.lit("base64"))
+
+
+def actor_from_token(token: Column, server_key_inner: Column, server_key_outer: Column, public_key: Column,
+                     now: Column) -> Column:
+    """Actor hash carried by a valid token, else ''."""
+    parts = F.split(token, r"\.")
+    header_b64, payload_b64, sig_b64 = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
+    header = F.from_json(F.decode(_b64url(header_b64), "UTF-8"), "alg string, typ string")
+    claims_text = F.decode(_b64url(payload_b64), "UTF-8")
+    claims = F.try_parse_json(claims_text)
+    iss = F.try_variant_get(claims, "$.iss", "string")
+    aud_t = F.schema_of_variant(F.try_variant_get(claims, "$.aud", "variant"))
+    aud_ok = F.when(aud_t == "STRING", F.try_variant_get(claims, "$.aud", "string") == TOKEN_AUDIENCE) \
+        .when(aud_t.startswith("ARRAY"), F.array_contains(F.try_variant_get(claims, "$.aud", "array<string>"),
+                                                          TOKEN_AUDIENCE))
+    sub = F.try_variant_get(claims, "$.sub", "string")
+    iat = F.try_variant_get(claims, "$.iat", "bigint")
+    exp = F.try_variant_get(claims, "$.exp", "bigint")
+    nbf_t = F.schema_of_variant(F.try_variant_get(claims, "$.nbf", "variant"))
+    nbf = F.try_variant_get(claims, "$.nbf", "bigint")
+    now_s = F.unix_seconds(now)
+    expected = hmac_hex(server_key_inner, server_key_outer, F.concat(header_b64, F.lit("."), payload_b64))
+    signed = F.lower(F.hex(_b64url(sig_b64))) == expected
+    valid = (F.size(parts) == 3) & (header["alg"] == "HS256") & signed & (iss == public_key) & aud_ok \
+        & sub.isNotNull() & iat.isNotNull() & exp.isNotNull() \
+        & (now_s <= exp + TOKEN_LEEWAY_SECONDS) & (iat <= now_s + TOKEN_LEEWAY_SECONDS) \
+        & (nbf_t.isNull() | (nbf <= now_s + TOKEN_LEEWAY_SECONDS)) \
+        & (exp > iat) & (exp - iat <= TOKEN_MAX_LIFE_SECONDS) & sub.rlike(ACTOR_HASH_PATTERN)
+    return F.when(F.coalesce(valid, F.lit(False)), sub).otherwise(F.lit(""))
+
+
+def token_actors(requests: DataFrame, sites: DataFrame) -> DataFrame:
+    """(request_id, actor_hash) for browser requests whose site resolves; '' without a valid token."""
+    df = parsed(requests.filter(F.col("collector") == "browser")).filter(F.col("status") == "ok")
+    df = resolve_sites(df, sites, jstr("$.site_key")).filter(F.col("site_id").isNotNull())
+    df = df.join(small(sites.select("site_id", "public_key", F.col("server_event_key").alias("skey"))), "site_id")
+    df = df.join(small(key_pads(df, "skey")), "skey")
+    token = F.coalesce(jstr("$.actor_token"), F.lit(""))
+    actor = F.when(token == "", F.lit("")).otherwise(
+        actor_from_token(token, F.col("inner"), F.col("outer"), F.col("public_key"), F.col("received_at")))
+    return df.select("request_id", actor.alias("actor_hash"))
+
+
+def actor_token_verify(spark: SparkSession, base: str) -> DataFrame:
+    return token_actors(tables.read(spark, base, "collector_requests"), tables.tracked_sites(spark, base))
+
+
+def device_details(spark: SparkSession, base: str) -> DataFrame:
+    """Device class, browser family and OS of every collector request's user agent."""
+    req = tables.read(spark, base, "collector_requests")
+    return req.select("request_id", *device_fields(F.col("user_agent")))
+
+
 def automation_signals() -> tuple[Column, Column]:
     """(score, reasons array) from the webdriver flag and headless user-agent markers."""
     webdriver = F.coalesce(F.try_variant_get(_v(), "$.automation.webdriver", "boolean"), F.lit(False))
@@ -435,7 +503,9 @@ def ingest_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals
                                                   F.coalesce(jstr("$.site_key"), F.col("site_key")).alias("_k"),
                                                   "user_agent", "remote_addr", "x_forwarded_for", "cf_connecting_ip")
                                   .withColumn("site_key", F.col("_k")).drop("_k"), sites, secret)
-    events = accepted.join(hashes, "request_id", "left").select(*browser_event_columns())
+    actors = token_actors(requests.join(accepted.select("request_id"), "request_id", "left_semi"), sites)
+    events = accepted.join(hashes, "request_id", "left").join(actors, "request_id", "left") \
+        .select(*browser_event_columns())
     events.write.mode("append").option("compression", "zstd").parquet(f"{out_root}/analytics_events")
     judged.filter(F.col("outcome") == "rejected").select("request_id", "received_at", "collector", "reason", "body") \
         .write.mode("append").parquet(f"{out_root}/quarantine")
@@ -448,11 +518,12 @@ def browser_event_columns() -> list[Column]:
     return [
         F.col("request_id").alias("id"), "site_id", "event_type", "event_name", F.lit("browser").alias("source"),
         "occurred_at", "received_at", F.coalesce(F.col("visitor_hash"), empty).alias("visitor_hash"),
-        jstr("$.session_id").alias("session_id"), empty.alias("actor_hash"), empty.alias("idempotency_hash"),
+        jstr("$.session_id").alias("session_id"), F.coalesce(F.col("actor_hash"), empty).alias("actor_hash"),
+        empty.alias("idempotency_hash"),
         "metric_value", "metric_unit", "path", "referrer_domain", "referrer_path", *urls.UTM_FIELDS,
         empty.alias("country_code"), empty.alias("country_name"), empty.alias("region_code"),
-        empty.alias("region_name"), empty.alias("city_name"), empty.alias("device"), empty.alias("browser"),
-        empty.alias("operating_system"), F.coalesce(jstr("$.language"), empty).alias("language"),
+        empty.alias("region_name"), empty.alias("city_name"), *device_fields(F.col("user_agent")),
+        F.coalesce(jstr("$.language"), empty).alias("language"),
         F.coalesce(jstr("$.timezone"), empty).alias("client_timezone"),
         F.try_variant_get(_v(), "$.viewport.width", "int").alias("viewport_width"),
         F.try_variant_get(_v(), "$.viewport.height", "int").alias("viewport_height"),
