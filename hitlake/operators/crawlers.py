@@ -96,3 +96,60 @@ def collector_health(spark: SparkSession, base: str, now=periods.DEFAULT_NOW) ->
     both = sites.unionByName(everyone)
     return both.select("site_id", collector_state(F.col("last_seen_at"), now_lit).alias("state"),
                        "last_seen_at", "last_event_at")
+
+
+# DuckDB statements of the all-sites crawler reports for last30d at now = 2027-01-01T00:00:00Z
+# (window [2026-12-02 00:00, 2027-01-01 00:00) UTC), limit 8.
+_CRAWLER_ROWS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT c.id, c.path, c.status_code, c.provider, c.category, c.verification
+  FROM crawler_events c JOIN tracked_sites s ON s.site_id = c.site_id AND s.is_active
+  WHERE c.occurred_at >= TIMESTAMPTZ '2026-12-02 00:00:00+00' AND c.occurred_at < TIMESTAMPTZ '2027-01-01 00:00:00+00'
+), total AS (SELECT count(*) AS total FROM rows)
+"""
+
+BOT_CATEGORIES_SQL = _CRAWLER_ROWS_SQL + """
+SELECT k.category, k.label, count(r.id)::BIGINT AS count,
+       CASE WHEN t.total = 0 THEN 0.0 ELSE round_even(count(r.id) * 100.0 / t.total, 1) END AS percentage,
+       t.total::BIGINT AS total
+FROM (VALUES ('answer', 'AI answers'), ('indexing', 'Indexing'), ('training', 'Training'), ('other', 'Other'))
+     k(category, label)
+CROSS JOIN total t LEFT JOIN rows r ON r.category = k.category
+GROUP BY k.category, k.label, t.total
+"""
+
+BOT_PROVIDERS_SQL = _CRAWLER_ROWS_SQL + """
+, counted AS (SELECT provider, count(*) AS count FROM rows GROUP BY provider)
+SELECT rank::INTEGER AS rank, provider, count::BIGINT AS count,
+       round_even(count * 100.0 / (SELECT total FROM total), 1) AS percentage
+FROM (SELECT *, row_number() OVER (ORDER BY count DESC, provider) AS rank FROM counted) WHERE rank <= 8
+"""
+
+BOT_PAGES_SQL = _CRAWLER_ROWS_SQL + """
+, counted AS (SELECT path, status_code, count(*) AS count FROM rows GROUP BY path, status_code)
+SELECT rank::INTEGER AS rank, path, status_code, count::BIGINT AS count,
+       round_even(count * 100.0 / (SELECT total FROM total), 1) AS percentage
+FROM (SELECT *, row_number() OVER (ORDER BY count DESC, path, status_code NULLS LAST) AS rank FROM counted)
+WHERE rank <= 8
+"""
+
+BOT_VERIFICATION_SQL = _CRAWLER_ROWS_SQL + """
+SELECT k.verification, count(r.id)::BIGINT AS count
+FROM (VALUES ('ip_verified'), ('user_agent')) k(verification) LEFT JOIN rows r ON r.verification = k.verification
+GROUP BY k.verification
+"""
+
+# DuckDB statement of the crawler collector health at now = 2027-01-01T00:00:00Z.
+COLLECTOR_HEALTH_SQL = """
+WITH s AS (
+  SELECT site_id, bot_collector_last_seen_at AS last_seen_at, bot_collector_last_event_at AS last_event_at
+  FROM tracked_sites WHERE is_active
+), b AS (
+  SELECT * FROM s UNION ALL SELECT 0, max(last_seen_at), max(last_event_at) FROM s
+)
+SELECT site_id,
+       CASE WHEN last_seen_at IS NULL THEN 'never_seen'
+            WHEN last_seen_at >= TIMESTAMPTZ '2026-12-31 00:00:00+00' THEN 'active' ELSE 'stale' END AS state,
+       timezone('UTC', last_seen_at) AS last_seen_at, timezone('UTC', last_event_at) AS last_event_at
+FROM b
+"""

@@ -254,3 +254,102 @@ SELECT c.metric, c.v AS current, p.v AS previous,
             ELSE round_even((c.v - p.v) * 100.0 / p.v, 1) END AS delta_pct
 FROM u c JOIN u p ON c.metric = p.metric AND c.is_current AND NOT p.is_current
 """
+
+
+# DuckDB statements of the ten all-sites breakdowns for period last30d at
+# now = 2027-01-01T00:00:00Z (window [2026-12-02 00:00, 2027-01-01 00:00) UTC), limit 8.
+_WINDOW_SQL = ("e.occurred_at >= TIMESTAMPTZ '2026-12-02 00:00:00+00' "
+               "AND e.occurred_at < TIMESTAMPTZ '2027-01-01 00:00:00+00'")
+
+
+def _breakdown_sql(label: str, where: str, by_session: bool) -> str:
+    count = "count(DISTINCT (site_id, session_id))" if by_session else "count(*)"
+    return f"""
+WITH rows AS (
+  SELECT DISTINCT e.id, e.site_id, e.session_id, {label} AS label
+  FROM analytics_events e JOIN tracked_sites s ON s.site_id = e.site_id AND s.is_active
+  WHERE e.automation_score < 80 AND {_WINDOW_SQL} AND {where}
+), counted AS (SELECT label, {count} AS count FROM rows GROUP BY label),
+top AS (SELECT label, count, row_number() OVER (ORDER BY count DESC, label) AS rank FROM counted)
+SELECT rank::INTEGER AS rank, label, count::BIGINT AS count,
+       round_even(count * 100.0 / sum(count) OVER (), 1) AS percentage
+FROM top WHERE rank <= 8
+"""
+
+
+BREAKDOWN_PAGES_SQL = _breakdown_sql("CASE WHEN e.path = '' THEN 'Unknown' ELSE e.path END",
+                                     "e.event_type = 'pageview'", False)
+BREAKDOWN_REFERRERS_SQL = _breakdown_sql(
+    "CASE WHEN e.referrer_domain = '' THEN 'Direct' ELSE e.referrer_domain END", "e.event_type = 'pageview'", False)
+BREAKDOWN_COUNTRIES_SQL = _breakdown_sql(
+    "CASE WHEN e.country_name = '' THEN 'Unknown' ELSE e.country_name END", "e.source = 'browser'", True)
+BREAKDOWN_REGIONS_SQL = _breakdown_sql(
+    "CASE WHEN e.region_name = '' THEN 'Unknown' WHEN e.country_name = '' THEN e.region_name "
+    "ELSE e.region_name || ', ' || e.country_name END", "e.source = 'browser'", True)
+BREAKDOWN_CITIES_SQL = _breakdown_sql(
+    "CASE WHEN e.city_name = '' THEN 'Unknown' ELSE e.city_name || "
+    "CASE WHEN e.region_name = '' OR e.region_name = e.city_name THEN '' ELSE ', ' || e.region_name END || "
+    "CASE WHEN e.country_name = '' THEN '' ELSE ', ' || e.country_name END END", "e.source = 'browser'", True)
+BREAKDOWN_DEVICES_SQL = _breakdown_sql(
+    "CASE WHEN e.device = '' THEN 'Unknown' ELSE e.device END", "e.source = 'browser'", True)
+BREAKDOWN_BROWSERS_SQL = _breakdown_sql(
+    "CASE WHEN e.browser = '' THEN 'Unknown' ELSE e.browser END", "e.source = 'browser'", True)
+BREAKDOWN_OS_SQL = _breakdown_sql(
+    "CASE WHEN e.operating_system = '' THEN 'Unknown' ELSE e.operating_system END", "e.source = 'browser'", True)
+BREAKDOWN_CAMPAIGNS_SQL = _breakdown_sql("e.utm_campaign", "e.source = 'browser' AND e.utm_campaign <> ''", True)
+BREAKDOWN_EVENTS_SQL = _breakdown_sql("e.event_name", "e.event_type = 'custom' AND e.event_name <> ''", False)
+
+# DuckDB statement of the daily all-sites time series (last30d, Europe/Istanbul local days).
+TIMESERIES_LAST30D_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT e.id, e.site_id, e.session_id, e.visitor_hash, e.event_type,
+         strftime(date_trunc('day', timezone('Europe/Istanbul', e.occurred_at)), '%Y-%m-%d %H:%M:%S') AS bucket
+  FROM analytics_events e JOIN tracked_sites s ON s.site_id = e.site_id AND s.is_active
+  WHERE e.automation_score < 80 AND e.source = 'browser' AND {_WINDOW_SQL}
+)
+SELECT bucket,
+       count(DISTINCT CASE WHEN visitor_hash <> '' THEN (site_id, visitor_hash) END)::BIGINT AS visitors,
+       count(DISTINCT (site_id, session_id))::BIGINT AS sessions,
+       count(*) FILTER (WHERE event_type = 'pageview')::BIGINT AS pageviews
+FROM rows GROUP BY bucket
+"""
+
+# DuckDB statement of the per-site overview (last30d, one Europe/Istanbul window for all sites).
+SITES_OVERVIEW_LAST30D_SQL = """
+WITH sites AS (SELECT site_id, slug FROM tracked_sites WHERE is_active),
+rows AS (
+  SELECT DISTINCT e.id, e.site_id, e.event_type, e.session_id, e.visitor_hash, e.occurred_at,
+         e.occurred_at >= TIMESTAMPTZ '2026-12-02 00:00:00+00' AS is_current
+  FROM analytics_events e JOIN sites s ON s.site_id = e.site_id
+  WHERE e.source = 'browser' AND e.automation_score < 80
+    AND e.occurred_at >= TIMESTAMPTZ '2026-11-02 00:00:00+00' AND e.occurred_at < TIMESTAMPTZ '2027-01-01 00:00:00+00'
+), sess AS (
+  SELECT is_current, site_id, session_id, count(*) AS n, sum((event_type = 'pageview')::INT) AS pv,
+         epoch_us(max(occurred_at)) - epoch_us(min(occurred_at)) AS us
+  FROM rows GROUP BY ALL
+), agg AS (
+  SELECT is_current, site_id, count(*) AS sessions, sum(pv) AS pageviews, sum((n = 1 AND pv = 1)::INT) AS bounces,
+         sum(us) AS us
+  FROM sess GROUP BY ALL
+), vis AS (
+  SELECT is_current, site_id, count(DISTINCT visitor_hash) AS visitors FROM rows WHERE visitor_hash <> ''
+  GROUP BY ALL
+), grid AS (
+  SELECT s.site_id, s.slug, w.b AS is_current FROM sites s CROSS JOIN (VALUES (true), (false)) w(b)
+), m AS (
+  SELECT g.site_id, g.slug, g.is_current,
+         coalesce(v.visitors, 0)::DOUBLE AS visitors, coalesce(a.sessions, 0)::DOUBLE AS sessions,
+         coalesce(a.pageviews, 0)::DOUBLE AS pageviews,
+         CASE WHEN coalesce(a.sessions, 0) = 0 THEN 0.0 ELSE round_even(a.bounces * 100.0 / a.sessions, 1) END
+           AS bounce_rate,
+         CASE WHEN coalesce(a.sessions, 0) = 0 THEN 0.0 ELSE round_even(a.us / 1e6 / a.sessions, 0) END
+           AS avg_session_duration
+  FROM grid g LEFT JOIN agg a USING (site_id, is_current) LEFT JOIN vis v USING (site_id, is_current)
+), u AS (
+  UNPIVOT m ON visitors, sessions, pageviews, bounce_rate, avg_session_duration INTO NAME metric VALUE v
+)
+SELECT c.site_id, c.slug, c.metric, c.v AS current, p.v AS previous,
+       CASE WHEN p.v = 0 THEN CASE WHEN c.v = 0 THEN 0.0 END
+            ELSE round_even((c.v - p.v) * 100.0 / p.v, 1) END AS delta_pct
+FROM u c JOIN u p ON c.site_id = p.site_id AND c.metric = p.metric AND c.is_current AND NOT p.is_current
+"""
