@@ -125,3 +125,106 @@ def first_touch(spark: SparkSession, base: str) -> DataFrame:
     return agg.select("site_id", "actor_hash", F.col("f.id").alias("first_id"),
                       F.col("f.occurred_at").alias("first_at"),
                       F.col("f.event_name").alias("first_event_name"), "events")
+
+
+# DuckDB statement of the product metrics at now = 2027-01-01T00:00:00Z, period last30d in each
+# site's own timezone.
+PRODUCT_METRICS_LAST30D_SQL = """
+WITH sites AS (SELECT site_id, timezone FROM tracked_sites WHERE is_active),
+win AS (
+  SELECT site_id, timezone(timezone, timezone(timezone, TIMESTAMPTZ '2027-01-01 00:00:00+00') - INTERVAL 30 DAY)
+         AS start_at
+  FROM sites
+),
+defs AS (SELECT d.site_id, d.event_name, d.aggregation, d.unit FROM metric_definitions d JOIN sites USING (site_id)),
+rows AS (
+  SELECT DISTINCT e.id, e.site_id, e.event_name, e.actor_hash, e.metric_value
+  FROM analytics_events e JOIN win w USING (site_id)
+  WHERE e.event_type = 'custom' AND e.automation_score < 80
+    AND e.occurred_at >= w.start_at AND e.occurred_at < TIMESTAMPTZ '2027-01-01 00:00:00+00'
+),
+agg AS (
+  SELECT site_id, event_name, count(*) AS n, count(DISTINCT actor_hash) FILTER (WHERE actor_hash <> '') AS actors,
+         count(*) FILTER (WHERE actor_hash <> '') AS ident, sum(metric_value) AS s, avg(metric_value) AS a
+  FROM rows GROUP BY ALL
+),
+out AS (
+  SELECT d.site_id, d.event_name, d.aggregation, d.unit, coalesce(g.n, 0)::BIGINT AS event_count,
+         coalesce(g.actors, 0)::BIGINT AS unique_actors, coalesce(g.ident, 0)::BIGINT AS identified_events,
+         CASE WHEN coalesce(g.n, 0) = 0 THEN NULL ELSE round_even(g.ident * 100.0 / g.n, 1) END AS identified_rate,
+         g.s::DECIMAL(30,6) AS value_sum, round_even(g.a, 6)::DECIMAL(30,6) AS value_average
+  FROM defs d LEFT JOIN agg g USING (site_id, event_name)
+)
+SELECT *, CASE aggregation
+            WHEN 'count' THEN event_count::VARCHAR
+            WHEN 'unique_actors' THEN unique_actors::VARCHAR
+            WHEN 'sum' THEN rtrim(rtrim(value_sum::VARCHAR, '0'), '.')
+            WHEN 'average' THEN rtrim(rtrim(value_average::VARCHAR, '0'), '.') END AS primary_value
+FROM out
+"""
+
+# DuckDB statement of the activation funnel at now = 2027-01-01T00:00:00Z, period last90d per site timezone.
+ACTIVATION_FUNNEL_LAST90D_SQL = """
+WITH goals AS (
+  SELECT g.site_id, g.start_event, g.goal_event, s.timezone
+  FROM activation_goals g JOIN tracked_sites s ON s.site_id = g.site_id AND s.is_active
+),
+rows AS (
+  SELECT DISTINCT e.id, e.site_id, e.actor_hash, e.event_name, e.occurred_at
+  FROM analytics_events e JOIN goals g USING (site_id)
+  WHERE e.event_type = 'custom' AND e.automation_score < 80 AND e.actor_hash <> ''
+    AND e.event_name IN (g.start_event, g.goal_event)
+),
+starts AS (
+  SELECT r.site_id, r.actor_hash, min(r.occurred_at) AS started_at
+  FROM rows r JOIN goals g USING (site_id) WHERE r.event_name = g.start_event GROUP BY ALL
+),
+cohort AS (
+  SELECT s.* FROM starts s JOIN goals g USING (site_id)
+  WHERE s.started_at >= timezone(g.timezone, timezone(g.timezone, TIMESTAMPTZ '2027-01-01 00:00:00+00')
+                                 - INTERVAL 90 DAY)
+    AND s.started_at < TIMESTAMPTZ '2027-01-01 00:00:00+00'
+),
+reached AS (
+  SELECT c.site_id, c.actor_hash, c.started_at, min(r.occurred_at) AS goal_at
+  FROM cohort c JOIN goals g USING (site_id)
+  LEFT JOIN rows r ON r.site_id = c.site_id AND r.actor_hash = c.actor_hash AND r.event_name = g.goal_event
+       AND r.occurred_at >= c.started_at AND r.occurred_at < TIMESTAMPTZ '2027-01-01 00:00:00+00'
+  GROUP BY ALL
+),
+per AS (
+  SELECT site_id, count(*) AS started, count(goal_at) AS activated,
+         count(*) FILTER (WHERE started_at <= TIMESTAMPTZ '2026-12-31 00:00:00+00') AS e24,
+         count(*) FILTER (WHERE started_at <= TIMESTAMPTZ '2026-12-31 00:00:00+00'
+                          AND goal_at <= started_at + INTERVAL 24 HOUR) AS c24,
+         count(*) FILTER (WHERE started_at <= TIMESTAMPTZ '2026-12-25 00:00:00+00') AS e7,
+         count(*) FILTER (WHERE started_at <= TIMESTAMPTZ '2026-12-25 00:00:00+00'
+                          AND goal_at <= started_at + INTERVAL 7 DAY) AS c7,
+         median((epoch_us(goal_at) - epoch_us(started_at)) / 1e6) AS med
+  FROM reached GROUP BY site_id
+)
+SELECT g.site_id, coalesce(started, 0)::BIGINT AS started, coalesce(activated, 0)::BIGINT AS activated,
+       coalesce(e24, 0)::BIGINT AS eligible_24h, coalesce(c24, 0)::BIGINT AS converted_24h,
+       CASE WHEN coalesce(e24, 0) = 0 THEN NULL ELSE round_even(c24 * 100.0 / e24, 1) END AS rate_24h,
+       (coalesce(started, 0) - coalesce(e24, 0))::BIGINT AS pending_24h,
+       coalesce(e7, 0)::BIGINT AS eligible_7d, coalesce(c7, 0)::BIGINT AS converted_7d,
+       CASE WHEN coalesce(e7, 0) = 0 THEN NULL ELSE round_even(c7 * 100.0 / e7, 1) END AS rate_7d,
+       (coalesce(started, 0) - coalesce(e7, 0))::BIGINT AS pending_7d,
+       round_even(med, 0)::BIGINT AS median_seconds
+FROM goals g LEFT JOIN per p USING (site_id)
+"""
+
+# DuckDB statement of the first touch of every identified actor.
+FIRST_TOUCH_SQL = """
+WITH rows AS (
+  SELECT DISTINCT id, site_id, actor_hash, occurred_at, event_name FROM analytics_events
+  WHERE actor_hash <> '' AND automation_score < 80
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY site_id, actor_hash ORDER BY occurred_at, id) AS rn,
+         count(*) OVER (PARTITION BY site_id, actor_hash) AS n
+  FROM rows
+)
+SELECT site_id, actor_hash, id AS first_id, timezone('UTC', occurred_at) AS first_at, event_name AS first_event_name,
+       n::BIGINT AS events
+FROM ranked WHERE rn = 1
+"""

@@ -62,3 +62,25 @@ def pageview_throttle(spark: SparkSession, base: str, window_seconds: int = THRO
         (F.col("event_type") == "pageview") & (F.col("source") == "browser") & (F.col("session_id") != ""))
     ev = tables.once_per_id(ev.select("id", "site_id", "session_id", "occurred_at", "path"))
     return throttle_flags(ev, window_seconds)
+
+
+# DuckDB statement of the rebuilt sessions (gap over 30 minutes starts a new session).
+SESSIONIZE_SQL = """
+WITH rows AS (
+  SELECT DISTINCT id, site_id, visitor_hash, occurred_at, event_type FROM analytics_events
+  WHERE source = 'browser' AND visitor_hash <> ''
+), flagged AS (
+  SELECT *, CASE WHEN lag(occurred_at) OVER w IS NULL
+                   OR epoch_us(occurred_at) - epoch_us(lag(occurred_at) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new
+  FROM rows WINDOW w AS (PARTITION BY site_id, visitor_hash ORDER BY occurred_at, id)
+), numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY site_id, visitor_hash ORDER BY occurred_at, id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+  FROM flagged
+)
+SELECT site_id, visitor_hash, timezone('UTC', min(occurred_at)) AS session_start,
+       timezone('UTC', max(occurred_at)) AS session_end, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE event_type = 'pageview')::BIGINT AS pageviews,
+       floor((epoch_us(max(occurred_at)) - epoch_us(min(occurred_at))) / 1000000)::BIGINT AS duration_seconds
+FROM numbered GROUP BY site_id, visitor_hash, n
+"""

@@ -68,3 +68,47 @@ def last_hour_countries(spark: SparkSession, base: str, now=periods.DEFAULT_NOW)
         F.when(F.col("country_code") == "", F.lit("--")).otherwise(F.upper("country_code")).alias("code"),
         F.when(F.col("country_name") == "", F.lit("Unknown")).otherwise(F.col("country_name")).alias("name"),
         "visitors")
+
+
+# DuckDB statements of the live widget at now = 2027-01-01T00:00:00Z
+# (window [2026-12-31 23:01, 2027-01-01 00:01) UTC).
+_HOUR_ROWS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT e.id, e.site_id, e.occurred_at, e.visitor_hash, e.country_code, e.country_name
+  FROM analytics_events e JOIN tracked_sites s ON s.site_id = e.site_id AND s.is_active
+  WHERE e.source = 'browser' AND e.automation_score < 80 AND e.visitor_hash <> ''
+    AND e.occurred_at >= TIMESTAMPTZ '2026-12-31 23:01:00+00' AND e.occurred_at < TIMESTAMPTZ '2027-01-01 00:01:00+00'
+)
+"""
+
+LAST_HOUR_MINUTES_SQL = _HOUR_ROWS_SQL + """
+, counts AS (
+  SELECT site_id, floor((epoch_us(occurred_at) - epoch_us(TIMESTAMPTZ '2026-12-31 23:01:00+00')) / 60000000)::INT
+         AS minute_index, count(DISTINCT visitor_hash) AS visitors
+  FROM rows GROUP BY ALL
+), spine AS (
+  SELECT s.site_id, s.timezone, i::INT AS minute_index FROM tracked_sites s, range(60) t(i) WHERE s.is_active
+), joined AS (
+  SELECT sp.site_id, sp.minute_index, sp.timezone, coalesce(c.visitors, 0) AS visitors
+  FROM spine sp LEFT JOIN counts c USING (site_id, minute_index)
+)
+SELECT site_id, minute_index,
+       strftime(timezone(timezone, TIMESTAMPTZ '2026-12-31 23:01:00+00' + minute_index * INTERVAL 1 MINUTE), '%H:%M')
+         AS label,
+       visitors::BIGINT AS visitors,
+       CASE WHEN max(visitors) OVER (PARTITION BY site_id) = 0 THEN 0
+            ELSE round_even(visitors * 100.0 / max(visitors) OVER (PARTITION BY site_id), 0) END::INT AS height
+FROM joined
+"""
+
+LAST_HOUR_COUNTRIES_SQL = _HOUR_ROWS_SQL + """
+, counted AS (
+  SELECT site_id, country_code, country_name, count(DISTINCT visitor_hash) AS visitors FROM rows GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY visitors DESC, country_name, country_code) AS rank
+  FROM counted
+)
+SELECT site_id, rank::INT AS rank, CASE WHEN country_code = '' THEN '--' ELSE upper(country_code) END AS code,
+       CASE WHEN country_name = '' THEN 'Unknown' ELSE country_name END AS name, visitors::BIGINT AS visitors
+FROM ranked WHERE rank <= 3
+"""
