@@ -25,7 +25,7 @@ REASON_LABELS = [
     ("rapid_navigation_burst", "Rapid navigation burst"),
     ("session_churn", "Repeated session churn"),
 ]
-EXPLICIT_REASONS = ["webdriver", "headless_user_agent"]
+KNOWN_REASONS = [key for key, _ in REASON_LABELS]
 
 # Behavioural thresholds: pageviews for high volume, pageviews within the
 # burst window, and distinct sessions for churn.
@@ -47,12 +47,17 @@ def window_rows(spark: SparkSession, base: str, now, period: str, site: str) ->
 
 def flagged_visitors(rows: DataFrame, volume: int = HIGH_VOLUME_PAGEVIEWS, burst: int = BURST_PAGEVIEWS,
                      burst_seconds: int = BURST_WINDOW_SECONDS, churn: int = CHURN_SESSIONS) -> DataFrame:
-    """(site_id, visitor_hash, reason) for every explicit and behavioural flag, each once."""
+    """(site_id, visitor_hash, reason) for every explicit and behavioural flag, each once.
+
+    Explicit rows (score at or above the threshold) count under each listed
+    reason that has a label (an empty list means 'webdriver'); other listed
+    reasons are ignored here, though the visitor is still a suspect.
+    """
     explicit_list = F.when(F.size("automation_reasons") == 0, F.array(F.lit("webdriver"))).otherwise(
         F.col("automation_reasons"))
     explicit = (rows.filter(F.col("automation_score") >= tables.AUTOMATION_THRESHOLD)
                 .select("site_id", "visitor_hash", F.explode(explicit_list).alias("reason"))
-                .filter(F.col("reason").isin(EXPLICIT_REASONS)))
+                .filter(F.col("reason").isin(KNOWN_REASONS)))
     per_visitor = (rows.filter(F.col("event_type") == "pageview")
                    .groupBy("site_id", "visitor_hash")
                    .agg(F.count(F.lit(1)).alias("pv"),
@@ -75,9 +80,16 @@ def automation_reasons(spark: SparkSession, base: str, now=periods.DEFAULT_NOW,
     return labels.join(F.broadcast(counts), "reason").select("reason", "label", "visitors")
 
 
+def suspect_visitors(rows: DataFrame, **thresholds) -> DataFrame:
+    """Every visitor with an explicit automation row (whatever its reasons) or a behavioural flag."""
+    explicit = rows.filter(F.col("automation_score") >= tables.AUTOMATION_THRESHOLD).select("site_id", "visitor_hash")
+    flagged = flagged_visitors(rows, **thresholds).select("site_id", "visitor_hash")
+    return explicit.unionByName(flagged).distinct()
+
+
 def _suspect_rows(spark, base, now, period, site, thresholds) -> DataFrame:
     rows = window_rows(spark, base, now, period, site)
-    suspects = flagged_visitors(rows, **thresholds).select("site_id", "visitor_hash").distinct()
+    suspects = suspect_visitors(rows, **thresholds)
     return rows.join(suspects, ["site_id", "visitor_hash"], "left_semi"), suspects
 
 
@@ -101,3 +113,61 @@ def automation_pages(spark: SparkSession, base: str, now=periods.DEFAULT_NOW, pe
     top = counted.orderBy(*order).limit(clamp_limit(limit))
     return top.withColumn("rank", F.row_number().over(W.orderBy(*order)).cast("int")).select(
         "rank", "path", "count")
+
+
+# DuckDB statements of the all-sites automation reports for last30d at now = 2027-01-01T00:00:00Z
+# (window [2026-12-02 00:00, 2027-01-01 00:00) UTC), default thresholds, limit 8.
+_SUSPECTS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT e.id, e.site_id, e.visitor_hash, e.session_id, e.event_type, e.path, e.occurred_at,
+         e.automation_score, e.automation_reasons
+  FROM analytics_events e JOIN tracked_sites s ON s.site_id = e.site_id AND s.is_active
+  WHERE e.occurred_at >= TIMESTAMPTZ '2026-12-02 00:00:00+00' AND e.occurred_at < TIMESTAMPTZ '2027-01-01 00:00:00+00'
+), explicit AS (
+  SELECT site_id, visitor_hash,
+         unnest(CASE WHEN len(automation_reasons) = 0 THEN ['webdriver'] ELSE automation_reasons END) AS reason
+  FROM rows WHERE automation_score >= 80
+), per_visitor AS (
+  SELECT site_id, visitor_hash, count(*) AS pv, count(DISTINCT session_id) AS sessions,
+         epoch_us(max(occurred_at)) - epoch_us(min(occurred_at)) AS span
+  FROM rows WHERE event_type = 'pageview' GROUP BY ALL
+), behavioural AS (
+  SELECT site_id, visitor_hash, 'high_request_volume' AS reason FROM per_visitor WHERE pv >= 50
+  UNION ALL SELECT site_id, visitor_hash, 'rapid_navigation_burst' FROM per_visitor
+            WHERE pv >= 20 AND span <= 600000000
+  UNION ALL SELECT site_id, visitor_hash, 'session_churn' FROM per_visitor WHERE sessions >= 20
+), flags AS (
+  SELECT DISTINCT * FROM (
+    SELECT * FROM explicit WHERE reason IN ('webdriver', 'headless_user_agent', 'high_request_volume',
+                                            'rapid_navigation_burst', 'session_churn')
+    UNION ALL SELECT * FROM behavioural)
+), suspects AS (
+  SELECT DISTINCT site_id, visitor_hash FROM (
+    SELECT site_id, visitor_hash FROM rows WHERE automation_score >= 80
+    UNION ALL SELECT site_id, visitor_hash FROM behavioural)
+), suspect_rows AS (
+  SELECT r.* FROM rows r SEMI JOIN suspects s ON r.site_id = s.site_id AND r.visitor_hash = s.visitor_hash
+)
+"""
+
+AUTOMATION_REASONS_SQL = _SUSPECTS_SQL + """
+SELECT f.reason, l.label, count(*)::BIGINT AS visitors
+FROM flags f JOIN (VALUES ('webdriver', 'Browser automation signal'),
+                          ('headless_user_agent', 'Headless browser user-agent'),
+                          ('high_request_volume', 'High request volume'),
+                          ('rapid_navigation_burst', 'Rapid navigation burst'),
+                          ('session_churn', 'Repeated session churn')) l(reason, label) USING (reason)
+GROUP BY f.reason, l.label
+"""
+
+AUTOMATION_TOTALS_SQL = _SUSPECTS_SQL + """
+SELECT (SELECT count(*) FROM suspects)::BIGINT AS visitors,
+       (SELECT count(DISTINCT (site_id, session_id)) FROM suspect_rows)::BIGINT AS sessions,
+       (SELECT count(*) FROM suspect_rows WHERE event_type = 'pageview')::BIGINT AS pageviews
+"""
+
+AUTOMATION_PAGES_SQL = _SUSPECTS_SQL + """
+, counted AS (SELECT path, count(*) AS count FROM suspect_rows WHERE event_type = 'pageview' GROUP BY path)
+SELECT rank::INT AS rank, path, count::BIGINT AS count
+FROM (SELECT *, row_number() OVER (ORDER BY count DESC, path) AS rank FROM counted) WHERE rank <= 8
+"""

@@ -48,3 +48,26 @@ def crawler_browse(spark: SparkSession, base: str, q: str = "bot", limit: int =
     cols = ["id", "site_id", "occurred_at", "path", "status_code", "crawler"]
     df = _search(df.select(*set(cols + CRAWLER_SEARCH_COLUMNS)), q, CRAWLER_SEARCH_COLUMNS)
     return _newest(tables.once_per_id(df), limit, cols)
+
+
+# DuckDB statements of the default listings (q 'istanbul' / 'bot', no filters, limit 100). DuckDB's
+# lower() uses simple case mapping, like ``simple_lower``.
+EVENT_BROWSE_SQL = """
+WITH rows AS (
+  SELECT DISTINCT id, site_id, occurred_at, event_type, path, city_name FROM analytics_events
+  WHERE contains(lower(path), 'istanbul') OR contains(lower(event_name), 'istanbul')
+     OR contains(lower(referrer_domain), 'istanbul') OR contains(lower(utm_campaign), 'istanbul')
+     OR contains(lower(region_name), 'istanbul') OR contains(lower(city_name), 'istanbul')
+)
+SELECT rank::INT AS rank, id, site_id, timezone('UTC', occurred_at) AS occurred_at, event_type, path, city_name
+FROM (SELECT *, row_number() OVER (ORDER BY occurred_at DESC, id DESC) AS rank FROM rows) WHERE rank <= 100
+"""
+
+CRAWLER_BROWSE_SQL = """
+WITH rows AS (
+  SELECT DISTINCT id, site_id, occurred_at, path, status_code, crawler FROM crawler_events
+  WHERE contains(lower(path), 'bot') OR contains(lower(provider), 'bot') OR contains(lower(crawler), 'bot')
+)
+SELECT rank::INT AS rank, id, site_id, timezone('UTC', occurred_at) AS occurred_at, path, status_code, crawler
+FROM (SELECT *, row_number() OVER (ORDER BY occurred_at DESC, id DESC) AS rank FROM rows) WHERE rank <= 100
+"""
