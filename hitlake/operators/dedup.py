@@ -36,3 +36,15 @@ def idempotent_dedup(spark: SparkSession, base: str, out_path: str | None = None
     tables.once_per_id(events).join(duplicates, "id", "left_anti").write.mode("overwrite") \
         .option("compression", "zstd").parquet(target)
     return marks
+
+
+# DuckDB statement of the idempotency marks.
+IDEMPOTENT_DEDUP_SQL = """
+WITH rows AS (
+  SELECT DISTINCT id, site_id, idempotency_hash, received_at FROM analytics_events WHERE idempotency_hash <> ''
+), firsts AS (
+  SELECT *, first_value(id) OVER (PARTITION BY site_id, idempotency_hash ORDER BY received_at, id) AS first_id
+  FROM rows
+)
+SELECT id, site_id, idempotency_hash, first_id, id <> first_id AS is_duplicate FROM firsts
+"""

@@ -106,3 +106,37 @@ def classify_replays(calls: DataFrame, days: int = REPLAY_DAYS) -> DataFrame:
 
 def replay_classify(spark: SparkSession, base: str) -> DataFrame:
     return classify_replays(tables.read(spark, base, "agent_calls"))
+
+
+# DuckDB statement of the admission replay (cascaded per-minute budgets).
+FIXED_WINDOW_ADMIT_SQL = """
+WITH lim(action, src_lim, glob_lim, cli_lim) AS (
+  VALUES ('register', 30, 300, NULL), ('cimd', 20, 200, 10), ('authorize', 120, 1200, 600),
+         ('token', 120, 1200, 600), ('revoke', 120, 1200, 600)
+), r AS (
+  SELECT g.request_id, g.requested_at, g.action, date_trunc('minute', g.requested_at) AS m,
+         CASE WHEN g.source_addr = '' THEN 'unknown' ELSE g.source_addr END AS src,
+         CASE WHEN g.client_id IS NOT NULL THEN g.client_id::VARCHAR ELSE g.subject END AS ck,
+         (g.client_id IS NOT NULL OR g.subject <> '') AND l.cli_lim IS NOT NULL AS has_client,
+         l.src_lim, l.glob_lim, l.cli_lim
+  FROM gateway_requests g JOIN lim l USING (action)
+), s1 AS (
+  SELECT *, row_number() OVER (PARTITION BY action, m, src ORDER BY requested_at, request_id) <= src_lim AS src_ok
+  FROM r
+), s2 AS (
+  SELECT request_id,
+         row_number() OVER (PARTITION BY action, m, ck ORDER BY requested_at, request_id) <= cli_lim AS client_ok
+  FROM s1 WHERE src_ok AND has_client
+), s3in AS (
+  SELECT s1.*, coalesce(s2.client_ok, true) AS client_ok FROM s1 LEFT JOIN s2 USING (request_id) WHERE s1.src_ok
+), s3 AS (
+  SELECT request_id,
+         row_number() OVER (PARTITION BY action, m ORDER BY requested_at, request_id) <= glob_lim AS global_ok
+  FROM s3in WHERE client_ok
+)
+SELECT s1.request_id,
+       s1.src_ok AND coalesce(s3in.client_ok, false) AND coalesce(s3.global_ok, false) AS admitted,
+       CASE WHEN NOT s1.src_ok THEN 'source' WHEN NOT s3in.client_ok THEN 'client'
+            WHEN NOT s3.global_ok THEN 'global' ELSE '' END AS refused_by
+FROM s1 LEFT JOIN s3in USING (request_id) LEFT JOIN s3 USING (request_id)
+"""

@@ -690,3 +690,15 @@ def collector_heartbeat(spark: SparkSession, base: str, now=periods.DEFAULT_NOW)
     return collector_clocks(tables.read(spark, base, "collector_requests"), tables.tracked_sites(spark, base),
                             tables.read(spark, base, "metric_definitions"), tables.read(spark, base, "activation_goals"),
                             now)
+
+
+# DuckDB statement of the collector key lookup.
+SITE_KEY_LOOKUP_SQL = """
+WITH keys AS (
+  SELECT 'browser' AS collector, public_key AS key, site_id FROM tracked_sites WHERE is_active
+  UNION ALL SELECT 'server', server_event_key, site_id FROM tracked_sites WHERE is_active
+  UNION ALL SELECT 'bot', bot_key, site_id FROM tracked_sites WHERE is_active
+)
+SELECT r.request_id, k.site_id FROM collector_requests r LEFT JOIN keys k
+  ON k.collector = r.collector AND k.key = r.site_key
+"""

@@ -137,3 +137,76 @@ def sweep_health(spark: SparkSession, base: str, now=periods.DEFAULT_NOW) -> Dat
     return agg.select((F.size(reasons) == 0).alias("healthy"), F.array_join(reasons, ",").alias("reasons"),
                       F.col("latest.run_id").alias("latest_run_id"),
                       F.when(has_success, F.col("success.run_id")).alias("latest_success_run_id"))
+
+
+# DuckDB statements of the retention jobs at now = 2027-01-01T00:00:00Z
+# (cutoffs: 30 days -> 2026-12-02, 90 days -> 2026-10-03).
+RETENTION_SWEEP_SQL = """
+WITH c AS (
+  SELECT coalesce(revoked_at <= TIMESTAMPTZ '2026-12-02 00:00:00+00', false)
+         OR coalesce(expires_at <= TIMESTAMPTZ '2026-12-02 00:00:00+00', false) AS e FROM oauth_clients
+), g AS (
+  SELECT coalesce(requested_at <= TIMESTAMPTZ '2026-12-02 00:00:00+00', false) AS e FROM gateway_requests
+), a AS (
+  SELECT coalesce(created_at <= TIMESTAMPTZ '2026-10-03 00:00:00+00', false) AS e FROM agent_calls
+)
+SELECT 'oauth_clients' AS target, 30 AS retention_days, TIMESTAMP '2026-12-02 00:00:00' AS cutoff,
+       count(*) FILTER (WHERE e)::BIGINT AS eligible_rows, count(*) FILTER (WHERE NOT e)::BIGINT AS remaining_rows
+FROM c
+UNION ALL SELECT 'gateway_requests', 30, TIMESTAMP '2026-12-02 00:00:00', count(*) FILTER (WHERE e),
+                 count(*) FILTER (WHERE NOT e) FROM g
+UNION ALL SELECT 'agent_audit', 90, TIMESTAMP '2026-10-03 00:00:00', count(*) FILTER (WHERE e),
+                 count(*) FILTER (WHERE NOT e) FROM a
+"""
+
+RETENTION_EVIDENCE_SQL = """
+WITH o AS (
+  SELECT 'oauth_clients' AS target, TIMESTAMP '2026-12-02 00:00:00' AS cutoff, 30 AS days,
+         least(min(revoked_at) FILTER (WHERE revoked_at <= TIMESTAMPTZ '2026-12-02 00:00:00+00'),
+               min(expires_at) FILTER (WHERE expires_at <= TIMESTAMPTZ '2026-12-02 00:00:00+00')) AS oldest
+  FROM oauth_clients
+  UNION ALL SELECT 'gateway_requests', TIMESTAMP '2026-12-02 00:00:00', 30,
+         min(requested_at) FILTER (WHERE requested_at <= TIMESTAMPTZ '2026-12-02 00:00:00+00') FROM gateway_requests
+  UNION ALL SELECT 'agent_audit', TIMESTAMP '2026-10-03 00:00:00', 90,
+         min(created_at) FILTER (WHERE created_at <= TIMESTAMPTZ '2026-10-03 00:00:00+00') FROM agent_calls
+), t AS (
+  SELECT target, cutoff, timezone('UTC', oldest) AS oldest_source_at,
+         timezone('UTC', oldest + days * INTERVAL 1 DAY) AS eligible_since,
+         greatest(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(oldest + days * INTERVAL 1 DAY))
+                        / 1000000), 0)::BIGINT AS lag_seconds
+  FROM o
+)
+SELECT * FROM t
+UNION ALL SELECT 'all', NULL, NULL, NULL, max(lag_seconds) FROM t
+"""
+
+ORPHAN_CLIENTS_SQL = """
+SELECT c.client_id, timezone('UTC', c.created_at) AS created_at
+FROM oauth_clients c
+WHERE c.registration = 'dynamic' AND c.created_at <= TIMESTAMPTZ '2026-12-02 00:00:00+00'
+  AND NOT EXISTS (SELECT 1 FROM gateway_requests g WHERE g.client_id = c.client_id)
+  AND NOT EXISTS (SELECT 1 FROM agent_calls a WHERE a.client_id = c.client_id)
+"""
+
+SWEEP_HEALTH_SQL = """
+WITH runs AS (
+  SELECT *, CASE WHEN oldest_eligible_at IS NULL THEN 0
+                 ELSE (epoch_us(started_at) - epoch_us(oldest_eligible_at)) / 1e6 END AS lag
+  FROM cleanup_runs WHERE started_at <= TIMESTAMPTZ '2027-01-01 00:00:00+00'
+), latest AS (SELECT run_id, status FROM runs ORDER BY started_at DESC, run_id DESC LIMIT 1),
+succ AS (
+  SELECT run_id, finished_at, lag, row_number() OVER (ORDER BY started_at DESC, run_id DESC) AS rn
+  FROM runs WHERE status = 'succeeded' AND finished_at IS NOT NULL
+), r AS (
+  SELECT list_filter([
+    CASE WHEN (SELECT count(*) FROM succ) = 0 THEN 'cleanup_has_no_success' END,
+    CASE WHEN (SELECT finished_at FROM succ WHERE rn = 1) < TIMESTAMPTZ '2026-12-30 12:00:00+00'
+         THEN 'cleanup_success_is_stale' END,
+    CASE WHEN (SELECT status FROM latest) = 'failed' THEN 'latest_cleanup_failed' END,
+    CASE WHEN (SELECT count(*) FROM succ WHERE rn <= 2 AND lag > 129600) = 2 THEN 'cleanup_lag_repeated' END
+  ], lambda x: x IS NOT NULL) AS reasons
+)
+SELECT len(reasons) = 0 AS healthy, array_to_string(reasons, ',') AS reasons,
+       (SELECT run_id FROM latest) AS latest_run_id, (SELECT run_id FROM succ WHERE rn = 1) AS latest_success_run_id
+FROM r
+"""
