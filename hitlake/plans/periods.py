@@ -141,3 +141,30 @@ def period_bounds(spark, base: str, now=DEFAULT_NOW) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statement of every period's windows at now = 2027-01-01T00:00:00Z.
+PERIOD_BOUNDS_SQL = """
+WITH scope AS (
+  SELECT site_id, timezone FROM tracked_sites WHERE is_active
+  UNION ALL SELECT 0, 'Europe/Istanbul'
+), p(period, days) AS (
+  VALUES ('today', NULL), ('last24h', NULL), ('last7d', 7), ('last30d', 30), ('last90d', 90), ('last180d', 180),
+         ('last365d', 365)
+), l AS (
+  SELECT s.site_id, p.period, s.timezone, timezone(s.timezone, TIMESTAMPTZ '2027-01-01 00:00:00+00') AS local_now,
+         p.days
+  FROM scope s CROSS JOIN p
+), st AS (
+  SELECT *, CASE WHEN period = 'today' THEN date_trunc('day', local_now)
+                 WHEN period = 'last24h' THEN local_now - INTERVAL 24 HOUR
+                 ELSE local_now - days * INTERVAL 1 DAY END AS start_local
+  FROM l
+)
+SELECT site_id, period, timezone,
+       timezone('UTC', timezone(timezone, start_local)) AS start_at,
+       TIMESTAMP '2027-01-01 00:00:00' AS end_at,
+       timezone('UTC', timezone(timezone, start_local - (local_now - start_local))) AS previous_start,
+       timezone('UTC', timezone(timezone, start_local)) AS previous_end
+FROM st
+"""
