@@ -43,18 +43,38 @@ def throttle_flags(pageviews: DataFrame, window_seconds: int = THROTTLE_SECONDS)
 
     Greedy: a pageview is dropped when the last *kept* pageview of its tab
     session has the same path and is less than ``window_seconds`` older.
+
+    Dropped rows always share the last kept row's path, so the last kept
+    row's path is the previous row's path.  Hence a row whose path differs
+    from the previous row's, or that comes ``window_seconds`` or more after
+    it, is kept without looking further back; only rows inside a burst (same
+    path, closer than the window to the previous row) depend on the state.
+    Those bursts, each with the kept row that opens it (and resets the
+    state), go through the ordered fold; everything else is decided by a
+    window in the JVM.
     """
     limit = window_seconds * 1_000_000
     df = pageviews.select("site_id", "session_id", F.unix_micros("occurred_at").alias("t"), "id", "path")
+    order = W.partitionBy("site_id", "session_id").orderBy("t", "id")
+    prev_path, prev_t = F.lag("path").over(order), F.lag("t").over(order)
+    in_burst = prev_path.isNotNull() & (F.col("path") == prev_path) & (F.col("t") - prev_t < limit)
+    marked = df.withColumn("in_burst", in_burst)
+    marked = marked.withColumn("opens_burst", ~F.col("in_burst") & F.coalesce(
+        F.lead("in_burst").over(order), F.lit(False)))
+    free = marked.filter(~F.col("in_burst") & ~F.col("opens_burst")).select(
+        "id", "site_id", "session_id", F.lit(True).alias("kept"))
+    bursts = marked.filter(F.col("in_burst") | F.col("opens_burst")).select(
+        "site_id", "session_id", "t", "id", "path", "opens_burst")
 
     def step(state, row):
-        site_id, session_id, t, event_id, path = row
-        if state is not None and state[0] == path and t - state[1] < limit:
+        site_id, session_id, t, event_id, path, opens = row
+        if not opens and state is not None and state[0] == path and t - state[1] < limit:
             return state, (event_id, site_id, session_id, False)
         return (path, t), (event_id, site_id, session_id, True)
 
-    return ordered_fold(df, ["site_id", "session_id"], ["t", "id"], step,
-                        "id long, site_id long, session_id string, kept boolean", lambda: None)
+    folded = ordered_fold(bursts, ["site_id", "session_id"], ["t", "id"], step,
+                          "id long, site_id long, session_id string, kept boolean", lambda: None)
+    return free.unionByName(folded)
 
 
 def pageview_throttle(spark: SparkSession, base: str, window_seconds: int = THROTTLE_SECONDS) -> DataFrame:

@@ -85,3 +85,15 @@ def test_fingerprint_ignores_order_and_sees_changes(spark):
     assert fp(list(reversed(rows)), 5) == base
     assert fp(rows[:-1], 3) != base
     assert fp(rows[:-1] + [(499, "changed")], 3) != base
+
+
+def test_throttle_on_stored_pageviews(spark, small_dir):
+    import pandas as pd
+
+    from hitlake.operators.sessions import pageview_throttle
+
+    ev = pd.read_parquet(f"{small_dir}/analytics_events.parquet").drop_duplicates("id")
+    ev = ev[(ev.event_type == "pageview") & (ev.source == "browser") & (ev.session_id != "")]
+    rows = list(zip(ev.site_id, ev.session_id, ev.occurred_at, ev.id, ev.path))
+    got = {r.id: r.kept for r in pageview_throttle(spark, small_dir).collect()}
+    assert got == brute_throttle(rows)
