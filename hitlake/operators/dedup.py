@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlake.plans.joins import small
-from hitlake.session import scratch_path
+from hitlake.session import materialize, scratch_path
 from hitlake.sources import tables
 
 
@@ -30,7 +30,7 @@ def first_of_keys(events: DataFrame) -> DataFrame:
 def idempotent_dedup(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Mark repeats of an idempotency key and write the event table without them."""
     events = tables.analytics_events(spark, base)
-    marks = first_of_keys(events).checkpoint()
+    marks = materialize(first_of_keys(events), "idempotency-marks")
     duplicates = marks.filter("is_duplicate").select("id")
     target = out_path or scratch_path(spark, "deduplicated-events")
     tables.once_per_id(events).join(duplicates, "id", "left_anti").write.mode("overwrite") \

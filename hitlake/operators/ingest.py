@@ -28,7 +28,7 @@ from hitlake.operators.catalog import EVENT_NAME_PATTERN
 from hitlake.operators.folds import ordered_fold
 from hitlake.plans import periods
 from hitlake.plans.joins import small
-from hitlake.session import scratch_path
+from hitlake.session import materialize, scratch_path
 from hitlake.sources import tables
 
 MAX_BODY_BYTES = 16384
@@ -49,13 +49,44 @@ def _v() -> Column:
     return F.col("_v")
 
 
+# Body fields read by the collectors (JSON path -> column suffix).  Their JSON
+# type and text are extracted once per request by ``with_fields``; the rules
+# below read those columns instead of navigating the body again.
+BODY_FIELDS = ["site_key", "event_type", "event_name", "session_id", "url", "referrer", "timestamp", "language",
+               "timezone", "viewport", "viewport.width", "viewport.height", "screen", "screen.width",
+               "screen.height", "automation", "automation.webdriver", "properties", "actor_token", "value", "unit",
+               "event_id", "actor_id", "path", "user_agent", "status_code"]
+
+
+def _field(path: str) -> str:
+    return path.removeprefix("$.").replace(".", "__")
+
+
+def with_fields(df: DataFrame) -> DataFrame:
+    """Adds the parsed body ``_v`` and, per body field, its JSON type ``_t_*`` and text ``_s_*``.
+
+    ``_v`` is guarded by ``spark_partition_id() >= 0`` (always true) to make
+    it non-deterministic: the optimizer never duplicates a non-deterministic
+    expression into each place that reads it, nor pushes a filter through it,
+    so each body is parsed once per row instead of once per rule.
+    """
+    df = df.withColumn("_v", F.when(F.spark_partition_id() >= 0, F.try_parse_json(F.col("body"))))
+    cols = []
+    for name in BODY_FIELDS:
+        path = "$." + name
+        cols.append(F.schema_of_variant(F.try_variant_get(_v(), path, "variant")).alias(f"_t_{_field(path)}"))
+        cols.append(F.try_variant_get(_v(), path, "string").alias(f"_s_{_field(path)}"))
+    return df.select("*", F.schema_of_variant(_v()).alias("_t_body"), *cols)
+
+
 def jtype(path: str) -> Column:
     """JSON type of a body field ('STRING', 'BIGINT', 'OBJECT<...>', 'VOID' for null; NULL when missing)."""
-    return F.schema_of_variant(F.try_variant_get(_v(), path, "variant"))
+    return F.col(f"_t_{_field(path)}")
 
 
 def jstr(path: str) -> Column:
-    return F.try_variant_get(_v(), path, "string")
+    """Text of a body field (NULL when missing or not castable)."""
+    return F.col(f"_s_{_field(path)}")
 
 
 def _str_ok(path: str, lo: int, hi: int, required: bool) -> Column:
@@ -67,7 +98,7 @@ def _str_ok(path: str, lo: int, hi: int, required: bool) -> Column:
 
 def _int_ok(path: str, lo: int, hi: int, required: bool = True, nullable: bool = False) -> Column:
     t = jtype(path)
-    value = F.try_variant_get(_v(), path, "bigint")
+    value = jstr(path).try_cast("bigint")
     present = t.isin(INT_TYPES) & value.between(lo, hi)
     ok = present if required else (t.isNull() | present)
     return ok | (t == "VOID") if nullable else ok
@@ -124,8 +155,8 @@ def schema_ok() -> Column:
 
 def parsed(requests: DataFrame) -> DataFrame:
     """Requests with the parsed body (``_v``) and payload status: oversize, malformed, schema or ok."""
-    df = requests.withColumn("_v", F.try_parse_json(F.col("body")))
-    is_object = F.coalesce(F.schema_of_variant(_v()).startswith("OBJECT<"), F.lit(False))
+    df = with_fields(requests)
+    is_object = F.coalesce(F.col("_t_body").startswith("OBJECT<"), F.lit(False))
     status = (F.when(F.col("content_length") > MAX_BODY_BYTES, F.lit("oversize"))
               .when(~is_object, F.lit("malformed"))
               .when(~schema_ok(), F.lit("schema")).otherwise(F.lit("ok")))
@@ -268,16 +299,26 @@ def actor_from_token(token: Column, server_key_inner: Column, server_key_outer:
     return F.when(F.coalesce(valid, F.lit(False)), sub).otherwise(F.lit(""))
 
 
+def server_key_pads(sites: DataFrame) -> DataFrame:
+    """(site_id, public_key, inner, outer): HMAC pads of each active site's server key (site-sized)."""
+    keys = sites.filter(F.col("is_active")).select("site_id", "public_key", F.col("server_event_key").alias("skey"))
+    return keys.join(key_pads(keys, "skey"), "skey").drop("skey")
+
+
 def token_actors(requests: DataFrame, sites: DataFrame) -> DataFrame:
-    """(request_id, actor_hash) for browser requests whose site resolves; '' without a valid token."""
+    """(request_id, actor_hash) for browser requests whose site resolves; '' without a valid token.
+
+    Only requests that carry a token are joined to the signing pads.
+    """
     df = parsed(requests.filter(F.col("collector") == "browser")).filter(F.col("status") == "ok")
     df = resolve_sites(df, sites, jstr("$.site_key")).filter(F.col("site_id").isNotNull())
-    df = df.join(small(sites.select("site_id", "public_key", F.col("server_event_key").alias("skey"))), "site_id")
-    df = df.join(small(key_pads(df, "skey")), "skey")
     token = F.coalesce(jstr("$.actor_token"), F.lit(""))
-    actor = F.when(token == "", F.lit("")).otherwise(
-        actor_from_token(token, F.col("inner"), F.col("outer"), F.col("public_key"), F.col("received_at")))
-    return df.select("request_id", actor.alias("actor_hash"))
+    df = df.withColumn("_token", token)
+    signed = df.filter(F.col("_token") != "").join(small(server_key_pads(sites)), "site_id")
+    verified = signed.select("request_id", actor_from_token(
+        F.col("_token"), F.col("inner"), F.col("outer"), F.col("public_key"), F.col("received_at")).alias("actor"))
+    return df.select("request_id").join(verified, "request_id", "left").select(
+        "request_id", F.coalesce(F.col("actor"), F.lit("")).alias("actor_hash"))
 
 
 def actor_token_verify(spark: SparkSession, base: str) -> DataFrame:
@@ -292,7 +333,8 @@ def device_details(spark: SparkSession, base: str) -> DataFrame:
 
 def automation_signals() -> tuple[Column, Column]:
     """(score, reasons array) from the webdriver flag and headless user-agent markers."""
-    webdriver = F.coalesce(F.try_variant_get(_v(), "$.automation.webdriver", "boolean"), F.lit(False))
+    webdriver = F.coalesce((jtype("$.automation.webdriver") == "BOOLEAN") & (jstr("$.automation.webdriver") == "true"),
+                           F.lit(False))
     ua = F.lower(F.coalesce(F.col("user_agent"), F.lit("")))
     headless = F.lit(False)
     for token in HEADLESS_TOKENS:
@@ -316,7 +358,7 @@ def crawler_of_request() -> Column:
 
 
 def crawler_match_requests(spark: SparkSession, base: str) -> DataFrame:
-    df = tables.read(spark, base, "collector_requests").withColumn("_v", F.try_parse_json(F.col("body")))
+    df = with_fields(tables.read(spark, base, "collector_requests"))
     m = crawler_of_request()
     return df.select("request_id", *[F.coalesce(m[f], F.lit("")).alias(f) for f in ("provider", "crawler",
                                                                                         "category")])
@@ -481,9 +523,10 @@ def judge_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals:
               .otherwise(F.lit("")))
     df = df.withColumn("_reason", reason)
     score, reasons = automation_signals()
+    fields = [c for c in df.columns if c.startswith("_t_") or c.startswith("_s_")]
     return df.select(
-        "request_id", "received_at", "site_id", "_v", "body", "user_agent", "remote_addr", "x_forwarded_for",
-        "cf_connecting_ip", "collector", "site_key",
+        "request_id", "received_at", "site_id", "body", "user_agent", "remote_addr", "x_forwarded_for",
+        "cf_connecting_ip", "collector", "site_key", *fields,
         F.when(F.col("_reason") == "", F.lit("accepted")).when(F.col("_reason") == "~dropped", F.lit("dropped"))
         .otherwise(F.lit("rejected")).alias("outcome"),
         F.when(F.col("_reason").startswith("~"), F.lit("")).otherwise(F.col("_reason")).alias("reason"),
@@ -497,7 +540,7 @@ def judge_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals:
 def ingest_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame, out_root: str,
                    secret: str = "test-hash-secret") -> DataFrame:
     """Judge, then write accepted events (38 columns) and the quarantine; returns (request_id, outcome, reason)."""
-    judged = judge_browser(requests, sites, defs, goals).checkpoint()
+    judged = materialize(judge_browser(requests, sites, defs, goals), "judged-browser")
     accepted = judged.filter(F.col("outcome") == "accepted")
     hashes = daily_visitor_hashes(accepted.select("request_id", "received_at", "collector", "site_key",
                                                   F.coalesce(jstr("$.site_key"), F.col("site_key")).alias("_k"),
@@ -525,10 +568,10 @@ def browser_event_columns() -> list[Column]:
         empty.alias("region_name"), empty.alias("city_name"), *device_fields(F.col("user_agent")),
         F.coalesce(jstr("$.language"), empty).alias("language"),
         F.coalesce(jstr("$.timezone"), empty).alias("client_timezone"),
-        F.try_variant_get(_v(), "$.viewport.width", "int").alias("viewport_width"),
-        F.try_variant_get(_v(), "$.viewport.height", "int").alias("viewport_height"),
-        F.try_variant_get(_v(), "$.screen.width", "int").alias("screen_width"),
-        F.try_variant_get(_v(), "$.screen.height", "int").alias("screen_height"),
+        jstr("$.viewport.width").try_cast("int").alias("viewport_width"),
+        jstr("$.viewport.height").try_cast("int").alias("viewport_height"),
+        jstr("$.screen.width").try_cast("int").alias("screen_width"),
+        jstr("$.screen.height").try_cast("int").alias("screen_height"),
         F.col("automation_score").cast("smallint"), "automation_reasons", "properties"]
 
 
@@ -585,7 +628,7 @@ def judge_server(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals:
 
 def ingest_server(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame, out_root: str,
                   accepted_before: DataFrame | None = None) -> DataFrame:
-    judged = judge_server(requests, sites, defs, goals, accepted_before).checkpoint()
+    judged = materialize(judge_server(requests, sites, defs, goals, accepted_before).drop("_v"), "judged-server")
     accepted = judged.filter(F.col("outcome") == "accepted")
     hashes = actor_hashes(accepted.select("request_id", "received_at", "collector", "site_key", "body",
                                           "content_length"), sites)
@@ -628,11 +671,11 @@ def judge_bot(requests: DataFrame, sites: DataFrame) -> DataFrame:
         F.when(reason.startswith("~"), F.lit("")).otherwise(reason).alias("reason"),
         *[F.when(ok, crawler[f]).otherwise(F.lit("")).alias(f) for f in ("provider", "crawler", "category")],
         occurred.alias("occurred_at"), urls.url_path(jstr("$.url")).alias("path"),
-        F.try_variant_get(_v(), "$.status_code", "int").alias("status_code"))
+        jstr("$.status_code").try_cast("int").alias("status_code"))
 
 
 def ingest_bot(requests: DataFrame, sites: DataFrame, out_root: str) -> DataFrame:
-    judged = judge_bot(requests, sites).checkpoint()
+    judged = materialize(judge_bot(requests, sites), "judged-bot")
     judged.filter(F.col("outcome") == "accepted").select(
         F.col("request_id").alias("id"), "site_id", "occurred_at", "received_at", "path", "status_code", "provider",
         "crawler", "category", F.lit("user_agent").alias("verification")) \

@@ -23,6 +23,7 @@ from hitlake.plans.scope import clamp_limit, resolve_scope
 from hitlake.sources import tables
 
 METRICS = ["visitors", "sessions", "pageviews", "bounce_rate", "avg_session_duration"]
+OVERVIEW_COLUMNS = ["id", "site_id", "event_type", "occurred_at", "visitor_hash", "session_id"]
 
 TRAFFIC_COLUMNS = ["id", "site_id", "event_type", "event_name", "source", "occurred_at",
                    "visitor_hash", "session_id", "path", "referrer_domain", "utm_campaign",
@@ -30,10 +31,13 @@ TRAFFIC_COLUMNS = ["id", "site_id", "event_type", "event_name", "source", "occur
                    "operating_system"]
 
 
-def scoped_rows(spark: SparkSession, base: str, scope, lower, upper, columns=TRAFFIC_COLUMNS) -> DataFrame:
-    """Visible events of the scope in [lower, upper), one row per id."""
+def scoped_rows(spark: SparkSession, base: str, scope, lower, upper, columns=TRAFFIC_COLUMNS,
+                where=None) -> DataFrame:
+    """Visible events of the scope in [lower, upper) (and ``where``), one row per id."""
     ev = tables.analytics_events(spark, base)
     ev = tables.visible(ev.filter(tables.in_range("occurred_at", lower, upper)))
+    if where is not None:
+        ev = ev.filter(where)
     ev = scope.restrict(spark, base, ev).select(*columns)
     return tables.once_per_id(ev)
 
@@ -59,22 +63,30 @@ def per_site_window_rows(spark: SparkSession, base: str, period: str, now, previ
 
 
 def _traffic_aggregates(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys``: visitors, sessions, pageviews, bounces and summed session micros."""
+    """Per ``keys``: visitors, sessions, pageviews, bounces and summed session micros.
+
+    One pre-aggregate per (keys, site, session, visitor) feeds both the
+    session level and the visitor level, so the table is scanned and
+    shuffled once and the pre-aggregate's exchange is reused by both.
+    """
     pv = (F.col("event_type") == "pageview").cast("long")
     pair = keys + ([] if "site_id" in keys else ["site_id"])
-    sess = (rows.groupBy(*pair, "session_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(pv).alias("pv"),
-                 F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at")))
-    sess_keys = keys
-    s = sess.groupBy(*sess_keys).agg(
+    sv = rows.groupBy(*pair, "session_id", "visitor_hash").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(pv).alias("pv"),
+        F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at"))
+    sess = sv.groupBy(*pair, "session_id").agg(
+        F.sum("n").alias("n"), F.sum("pv").alias("pv"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    s = sess.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("pv").alias("pageviews"),
         F.sum(((F.col("n") == 1) & (F.col("pv") == 1)).cast("long")).alias("bounces"),
         F.sum(F.greatest(F.unix_micros("last_at") - F.unix_micros("first_at"), F.lit(0))).alias("micros"))
-    vis = (rows.filter(F.col("visitor_hash") != "")
-           .select(*pair, "visitor_hash").distinct()
-           .groupBy(*sess_keys).agg(F.count(F.lit(1)).alias("visitors")))
-    return s.join(vis, sess_keys, "full_outer")
+    # the empty hash is counted out after the distinct, not filtered before it: a filter would be
+    # pushed into this branch's scan and stop both branches from sharing the pre-aggregate
+    vis = (sv.select(*pair, "visitor_hash").distinct()
+           .groupBy(*keys).agg(F.count(F.when(F.col("visitor_hash") != "", 1)).alias("visitors")))
+    return s.join(vis, keys, "full_outer")
 
 
 def _metric_values(df: DataFrame) -> DataFrame:
@@ -111,7 +123,8 @@ def overview(spark: SparkSession, base: str, now=periods.DEFAULT_NOW, period: st
     """Headline traffic of a site or all sites, current vs previous equal window."""
     scope = resolve_scope(spark, base, site)
     w = periods.resolve(period, scope.timezone, now)
-    rows = scoped_rows(spark, base, scope, w.previous_start, w.end).filter(F.col("source") == "browser")
+    rows = scoped_rows(spark, base, scope, w.previous_start, w.end, OVERVIEW_COLUMNS,
+                       where=F.col("source") == "browser")
     rows = rows.withColumn("is_current", F.col("occurred_at") >= F.lit(w.start))
     both = spark.createDataFrame([(True,), (False,)], "is_current boolean")
     values = _metric_values(both.join(_traffic_aggregates(rows, ["is_current"]), "is_current", "left"))
@@ -129,7 +142,7 @@ def sites_overview(spark: SparkSession, base: str, now=periods.DEFAULT_NOW, peri
     ev = tables.analytics_events(spark, base)
     ev = tables.visible(ev.filter(tables.in_range("occurred_at", w.previous_start, w.end)))
     ev = ev.filter(F.col("source") == "browser").join(sites.select("site_id"), "site_id", "left_semi")
-    rows = tables.once_per_id(ev.select(*TRAFFIC_COLUMNS)).withColumn(
+    rows = tables.once_per_id(ev.select(*OVERVIEW_COLUMNS)).withColumn(
         "is_current", F.col("occurred_at") >= F.lit(w.start))
     agg = _traffic_aggregates(rows, ["is_current", "site_id"])
     both = spark.createDataFrame([(True,), (False,)], "is_current boolean")
@@ -147,7 +160,7 @@ def timeseries(spark: SparkSession, base: str, now=periods.DEFAULT_NOW, period:
     if granularity == "auto":
         granularity = "hourly" if period in ("today", "last24h") else "daily"
     unit = {"hourly": "HOUR", "daily": "DAY"}[granularity]
-    rows = scoped_rows(spark, base, scope, w.start, w.end).filter(F.col("source") == "browser")
+    rows = scoped_rows(spark, base, scope, w.start, w.end, OVERVIEW_COLUMNS, where=F.col("source") == "browser")
     local = F.from_utc_timestamp(F.col("occurred_at"), F.lit(scope.timezone))
     rows = rows.withColumn("bucket", F.date_format(F.date_trunc(unit, local), "yyyy-MM-dd HH:mm:ss"))
     return _traffic_aggregates(rows, ["bucket"]).select(

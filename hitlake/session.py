@@ -67,3 +67,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/hitlake/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()`` (a lost executor re-reads the
+    table instead of recomputing the plan) but stores columnar, compressed
+    files, which is much cheaper to write and read than checkpointed rows.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -57,10 +57,16 @@ def active_sites(spark: SparkSession, base: str) -> DataFrame:
 def once_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     """Collapse stored copies: rows equal in ``key`` are identical copies.
 
-    Apply after the row filters so the shuffle only carries surviving rows
-    and the columns the caller kept.
+    Because copies are equal in every column, a full-row ``distinct`` keeps
+    exactly one row per ``key``; unlike ``dropDuplicates`` (which keeps
+    ``first()`` of every other column and so falls back to a sort-based
+    aggregate for strings) it is a hash aggregate with map-side partial
+    deduplication.  Apply after the row filters and projections so the
+    shuffle only carries surviving rows and kept columns.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} must be kept to deduplicate")
+    return df.distinct()
 
 
 def in_range(col: str, start, end) -> Column:

@@ -97,3 +97,29 @@ def test_throttle_on_stored_pageviews(spark, small_dir):
     rows = list(zip(ev.site_id, ev.session_id, ev.occurred_at, ev.id, ev.path))
     got = {r.id: r.kept for r in pageview_throttle(spark, small_dir).collect()}
     assert got == brute_throttle(rows)
+
+
+def test_daily_visitor_hash_equals_python_hmac(spark, small_dir):
+    import pandas as pd
+
+    from hitlake.operators.ingest import daily_visitor_hash
+
+    got = {r.request_id: r.visitor_hash for r in daily_visitor_hash(spark, small_dir).collect()}
+    req = pd.read_parquet(f"{small_dir}/collector_requests.parquet").set_index("request_id")
+    sites = pd.read_parquet(f"{small_dir}/tracked_sites.parquet")
+    keys = dict(zip(sites.public_key, sites.public_key))
+    checked = 0
+    for rid, h in list(got.items())[:50]:
+        r = req.loc[rid]
+        ip = (r.cf_connecting_ip.strip() or r.x_forwarded_for.split(",")[0].strip() or r.remote_addr)
+        import ipaddress
+        try:
+            ip = str(ipaddress.ip_address(ip))
+        except ValueError:
+            ip = "0.0.0.0"
+        day = r.received_at.strftime("%Y-%m-%d")
+        daily = hmac.new(b"test-hash-secret", day.encode(), hashlib.sha256).digest()
+        msg = f"{keys[r.site_key]}|{ip}|{r.user_agent}".encode()
+        assert h == hmac.new(daily, msg, hashlib.sha256).hexdigest()
+        checked += 1
+    assert checked > 0
