@@ -21,7 +21,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from hitlake.functions import urls
-from hitlake.functions.crawlers import crawler_match
+from hitlake.functions.crawlers import crawler_match, is_crawler
 from hitlake.functions.devices import device_fields
 from hitlake.functions.keyed_hash import daily_key_pads, hmac_hex, key_pads
 from hitlake.operators.catalog import EVENT_NAME_PATTERN
@@ -505,7 +505,7 @@ def judge_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals:
     props_valid, props_text = properties_fields()
     has_value = _value_text().isNotNull()
     unit = F.coalesce(jstr("$.unit"), F.lit(""))
-    crawler = crawler_match(F.col("user_agent"))
+    crawler_ua = is_crawler(F.col("user_agent"))
     reason = (F.when(F.col("status") == "oversize", F.lit("oversize"))
               .when(F.col("status") != "ok", F.lit("bad_payload"))
               .when(F.col("site_id").isNull(), F.lit("unknown_site"))
@@ -516,7 +516,7 @@ def judge_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals:
               .when(bad_name, F.lit("bad_event_name"))
               .when(naive, F.lit("naive_timestamp"))
               .when(outside, F.lit("outside_window"))
-              .when(crawler.isNotNull(), F.lit("~dropped"))
+              .when(crawler_ua, F.lit("~dropped"))
               .when(~props_valid, F.lit("bad_properties"))
               .when((event_type == "custom") & (F.col("metric_reason") != ""), F.lit("bad_metric"))
               .when((event_type == "pageview") & (has_value | (unit != "")), F.lit("pageview_value"))
