@@ -366,3 +366,49 @@ SELECT c.site_id, c.slug, c.metric, c.v AS current, p.v AS previous,
             ELSE round_even((c.v - p.v) * 100.0 / p.v, 1) END AS delta_pct
 FROM u c JOIN u p ON c.site_id = p.site_id AND c.metric = p.metric AND c.is_current AND NOT p.is_current
 """
+
+# DuckDB statement of the breakdown cube: every active site in its own timezone's last30d window at
+# now = 2027-01-01T00:00:00Z, all ten dimensions, limit 8.
+BREAKDOWN_CUBE_LAST30D_SQL = """
+WITH win AS (
+  SELECT site_id, timezone(timezone, timezone(timezone, TIMESTAMPTZ '2027-01-01 00:00:00+00') - INTERVAL 30 DAY)
+         AS start_at
+  FROM tracked_sites WHERE is_active
+), rows AS (
+  SELECT DISTINCT e.id, e.site_id, e.event_type, e.event_name, e.source, e.session_id, e.path, e.referrer_domain,
+         e.country_name, e.region_name, e.city_name, e.device, e.browser, e.operating_system, e.utm_campaign
+  FROM analytics_events e JOIN win w USING (site_id)
+  WHERE e.automation_score < 80 AND e.occurred_at >= w.start_at AND e.occurred_at < TIMESTAMPTZ '2027-01-01 00:00:00+00'
+), entries AS (
+  SELECT site_id, 'pages' AS dimension, CASE WHEN path = '' THEN 'Unknown' ELSE path END AS label, NULL AS skey
+  FROM rows WHERE event_type = 'pageview'
+  UNION ALL SELECT site_id, 'referrers', CASE WHEN referrer_domain = '' THEN 'Direct' ELSE referrer_domain END, NULL
+  FROM rows WHERE event_type = 'pageview'
+  UNION ALL SELECT site_id, 'countries', CASE WHEN country_name = '' THEN 'Unknown' ELSE country_name END, session_id
+  FROM rows WHERE source = 'browser'
+  UNION ALL SELECT site_id, 'regions', CASE WHEN region_name = '' THEN 'Unknown' WHEN country_name = '' THEN region_name
+                                          ELSE region_name || ', ' || country_name END, session_id
+  FROM rows WHERE source = 'browser'
+  UNION ALL SELECT site_id, 'cities', CASE WHEN city_name = '' THEN 'Unknown' ELSE city_name ||
+      CASE WHEN region_name = '' OR region_name = city_name THEN '' ELSE ', ' || region_name END ||
+      CASE WHEN country_name = '' THEN '' ELSE ', ' || country_name END END, session_id
+  FROM rows WHERE source = 'browser'
+  UNION ALL SELECT site_id, 'devices', CASE WHEN device = '' THEN 'Unknown' ELSE device END, session_id
+  FROM rows WHERE source = 'browser'
+  UNION ALL SELECT site_id, 'browsers', CASE WHEN browser = '' THEN 'Unknown' ELSE browser END, session_id
+  FROM rows WHERE source = 'browser'
+  UNION ALL SELECT site_id, 'os', CASE WHEN operating_system = '' THEN 'Unknown' ELSE operating_system END, session_id
+  FROM rows WHERE source = 'browser'
+  UNION ALL SELECT site_id, 'campaigns', utm_campaign, session_id FROM rows WHERE source = 'browser' AND utm_campaign <> ''
+  UNION ALL SELECT site_id, 'events', event_name, NULL FROM rows WHERE event_type = 'custom' AND event_name <> ''
+), counted AS (
+  SELECT site_id, dimension, label,
+         CASE WHEN dimension IN ('pages', 'referrers', 'events') THEN count(*) ELSE count(DISTINCT skey) END AS count
+  FROM entries GROUP BY site_id, dimension, label
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY site_id, dimension ORDER BY count DESC, label) AS rank FROM counted
+)
+SELECT site_id, dimension, rank::INT AS rank, label, count::BIGINT AS count,
+       round_even(count * 100.0 / sum(count) OVER (PARTITION BY site_id, dimension), 1) AS percentage
+FROM ranked WHERE rank <= 8
+"""
