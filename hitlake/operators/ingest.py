@@ -70,7 +70,13 @@ def with_fields(df: DataFrame) -> DataFrame:
     expression into each place that reads it, nor pushes a filter through it,
     so each body is parsed once per row instead of once per rule.
     """
-    df = df.withColumn("_v", F.when(F.spark_partition_id() >= 0, F.try_parse_json(F.col("body"))))
+    # The body is parsed wrapped in brackets: a lone object gives a one-element
+    # array, while trailing content after the object ('{...}{...}', '{...} x'),
+    # which the JSON reader would otherwise ignore, fails the parse.
+    wrapped = F.when(F.spark_partition_id() >= 0, F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))))
+    df = df.withColumn("_wrapped", wrapped)
+    single = F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
+    df = df.withColumn("_v", F.when(single, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))).drop("_wrapped")
     cols = []
     for name in BODY_FIELDS:
         path = "$." + name
@@ -745,3 +751,188 @@ WITH keys AS (
 SELECT r.request_id, k.site_id FROM collector_requests r LEFT JOIN keys k
   ON k.collector = r.collector AND k.key = r.site_key
 """
+
+
+# DuckDB statement of the payload status of every collector request.
+PAYLOAD_PARSE_SQL = r"""
+WITH r AS (
+  SELECT request_id, collector, content_length, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object
+  FROM collector_requests
+), t AS (
+  SELECT *,
+    CASE WHEN is_object THEN body END AS j
+  FROM r
+), f AS (
+  SELECT *,
+    json_type(j, '$.site_key') AS t_site_key, json_extract_string(j, '$.site_key') AS s_site_key,
+    json_type(j, '$.event_type') AS t_event_type, json_extract_string(j, '$.event_type') AS s_event_type,
+    json_type(j, '$.event_name') AS t_event_name, json_extract_string(j, '$.event_name') AS s_event_name,
+    json_type(j, '$.session_id') AS t_session_id, json_extract_string(j, '$.session_id') AS s_session_id,
+    json_type(j, '$.url') AS t_url, json_extract_string(j, '$.url') AS s_url,
+    json_type(j, '$.referrer') AS t_referrer, json_extract_string(j, '$.referrer') AS s_referrer,
+    json_type(j, '$.timestamp') AS t_timestamp, json_extract_string(j, '$.timestamp') AS s_timestamp,
+    json_type(j, '$.language') AS t_language, json_extract_string(j, '$.language') AS s_language,
+    json_type(j, '$.timezone') AS t_timezone, json_extract_string(j, '$.timezone') AS s_timezone,
+    json_type(j, '$.viewport') AS t_viewport, json_type(j, '$.viewport.width') AS t_vw,
+    json_type(j, '$.viewport.height') AS t_vh, json_extract_string(j, '$.viewport.width') AS s_vw,
+    json_extract_string(j, '$.viewport.height') AS s_vh,
+    json_type(j, '$.screen') AS t_screen, json_type(j, '$.screen.width') AS t_sw,
+    json_type(j, '$.screen.height') AS t_sh, json_extract_string(j, '$.screen.width') AS s_sw,
+    json_extract_string(j, '$.screen.height') AS s_sh,
+    json_type(j, '$.automation') AS t_automation, json_type(j, '$.automation.webdriver') AS t_webdriver,
+    json_type(j, '$.properties') AS t_properties,
+    json_type(j, '$.actor_token') AS t_actor_token, json_extract_string(j, '$.actor_token') AS s_actor_token,
+    json_type(j, '$.value') AS t_value, json_extract_string(j, '$.value') AS s_value,
+    json_type(j, '$.unit') AS t_unit, json_extract_string(j, '$.unit') AS s_unit,
+    json_type(j, '$.event_id') AS t_event_id, json_extract_string(j, '$.event_id') AS s_event_id,
+    json_type(j, '$.actor_id') AS t_actor_id, json_extract_string(j, '$.actor_id') AS s_actor_id,
+    json_type(j, '$.path') AS t_path, json_extract_string(j, '$.path') AS s_path,
+    json_type(j, '$.user_agent') AS t_user_agent, json_extract_string(j, '$.user_agent') AS s_user_agent,
+    json_type(j, '$.status_code') AS t_status_code, json_extract_string(j, '$.status_code') AS s_status_code
+  FROM t
+), c AS (
+  SELECT *,
+    (t_timestamp = 'VARCHAR'
+     AND regexp_full_match(s_timestamp,
+       '\d{4}-\d{2}-\d{2}([Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?([Zz]|[+-]\d{2}(:?\d{2})?)?')
+     AND try_cast(s_timestamp AS TIMESTAMPTZ) IS NOT NULL) AS ts_ok,
+    (t_value IS NULL OR t_value IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+     OR (t_value = 'VARCHAR' AND regexp_full_match(s_value, '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')))
+      AS value_ok,
+    (t_properties IS NULL OR (t_properties = 'OBJECT' AND NOT list_bool_or(list_transform(
+       json_keys(j, '$.properties'),
+       lambda k: json_type(json_extract(j, '$.properties'), '$."' || k || '"') IN ('OBJECT', 'ARRAY')))
+       IS TRUE)) AS props_ok
+  FROM f
+), s AS (
+  SELECT request_id, collector, content_length, is_object, s_event_name,
+    CASE collector
+      WHEN 'browser' THEN
+        t_site_key = 'VARCHAR' AND length(s_site_key) BETWEEN 8 AND 64
+        AND t_event_type = 'VARCHAR' AND s_event_type IN ('pageview', 'custom')
+        AND (t_event_name IS NULL OR (t_event_name = 'VARCHAR' AND length(s_event_name) <= 64))
+        AND t_session_id = 'VARCHAR' AND length(s_session_id) BETWEEN 8 AND 64
+        AND t_url = 'VARCHAR' AND length(s_url) <= 4096
+        AND (t_referrer IS NULL OR (t_referrer = 'VARCHAR' AND length(s_referrer) <= 4096))
+        AND ts_ok
+        AND (t_language IS NULL OR (t_language = 'VARCHAR' AND length(s_language) <= 35))
+        AND (t_timezone IS NULL OR (t_timezone = 'VARCHAR' AND length(s_timezone) <= 64))
+        AND t_viewport = 'OBJECT' AND t_vw IN ('BIGINT', 'UBIGINT') AND t_vh IN ('BIGINT', 'UBIGINT')
+        AND try_cast(s_vw AS BIGINT) BETWEEN 0 AND 10000 AND try_cast(s_vh AS BIGINT) BETWEEN 0 AND 10000
+        AND t_screen = 'OBJECT' AND t_sw IN ('BIGINT', 'UBIGINT') AND t_sh IN ('BIGINT', 'UBIGINT')
+        AND try_cast(s_sw AS BIGINT) BETWEEN 0 AND 10000 AND try_cast(s_sh AS BIGINT) BETWEEN 0 AND 10000
+        AND (t_automation IS NULL OR (t_automation = 'OBJECT' AND (t_webdriver IS NULL OR t_webdriver = 'BOOLEAN')))
+        AND props_ok
+        AND (t_actor_token IS NULL OR (t_actor_token = 'VARCHAR' AND length(s_actor_token) <= 2048))
+        AND value_ok AND (t_unit IS NULL OR (t_unit = 'VARCHAR' AND length(s_unit) <= 32))
+      WHEN 'server' THEN
+        t_event_id = 'VARCHAR' AND length(s_event_id) BETWEEN 1 AND 255
+        AND t_event_name = 'VARCHAR' AND length(s_event_name) BETWEEN 1 AND 64
+        AND (t_actor_id IS NULL OR (t_actor_id = 'VARCHAR' AND length(s_actor_id) <= 255))
+        AND (t_timestamp IS NULL OR t_timestamp = 'NULL' OR ts_ok) AND value_ok
+        AND (t_unit IS NULL OR (t_unit = 'VARCHAR' AND length(s_unit) <= 32))
+        AND (t_path IS NULL OR (t_path = 'VARCHAR' AND length(s_path) <= 2048)) AND props_ok
+      WHEN 'bot' THEN
+        t_url = 'VARCHAR' AND length(s_url) <= 4096
+        AND t_user_agent = 'VARCHAR' AND length(s_user_agent) <= 1024
+        AND (t_status_code IS NULL OR t_status_code = 'NULL'
+             OR (t_status_code IN ('BIGINT', 'UBIGINT') AND try_cast(s_status_code AS BIGINT) BETWEEN 100 AND 599))
+        AND (t_timestamp IS NULL OR t_timestamp = 'NULL' OR ts_ok)
+    END AS fits
+  FROM c
+)
+SELECT request_id, collector,
+       CASE WHEN content_length > 16384 THEN 'oversize' WHEN NOT is_object THEN 'malformed'
+            WHEN NOT coalesce(fits, false) THEN 'schema' ELSE 'ok' END AS status,
+       CASE WHEN content_length <= 16384 AND is_object AND coalesce(fits, false)
+            THEN coalesce(s_event_name, '') ELSE '' END AS event_name
+FROM s
+"""
+
+
+# DuckDB statements of the per-request checks, over requests whose payload is 'ok'.
+_OK_REQUESTS_SQL = "WITH p AS (" + PAYLOAD_PARSE_SQL + """),
+ok AS (SELECT r.* FROM collector_requests r JOIN p USING (request_id) WHERE p.status = 'ok')
+"""
+
+# URL parts with the generic-syntax expression; host normalised (port first, then dots).
+_URL_RE_SQL = r"'^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#.*)?$'"
+
+
+def _host_sql(url: str) -> str:
+    authority = f"regexp_extract(regexp_extract(trim({url}), {_URL_RE_SQL}, 2), '([^@]*)$', 1)"
+    hostname = f"CASE WHEN starts_with({authority}, '[') THEN {authority} ELSE split_part({authority}, ':', 1) END"
+    return _normalize_host_sql(hostname)
+
+
+def _normalize_host_sql(host: str) -> str:
+    h = f"rtrim(lower(trim({host})), '.')"
+    return (f"CASE WHEN starts_with({h}, '[') AND contains({h}, ']') THEN regexp_extract({h}, '^\\[([^\\]]*)\\]', 1) "
+            f"ELSE split_part({h}, ':', 1) END")
+
+
+def _path_sql(url: str) -> str:
+    path = f"regexp_extract(trim({url}), {_URL_RE_SQL}, 3)"
+    return f"left(CASE WHEN {path} = '' THEN '/' ELSE {path} END, 2048)"
+
+
+AUTOMATION_ASSESS_SQL = _OK_REQUESTS_SQL + """
+, a AS (
+  SELECT request_id, concat_ws(',',
+           CASE WHEN json_type(body, '$.automation.webdriver') = 'BOOLEAN'
+                 AND json_extract_string(body, '$.automation.webdriver') = 'true' THEN 'webdriver' END,
+           CASE WHEN regexp_matches(lower(coalesce(user_agent, '')),
+                  'headlesschrome|phantomjs|slimerjs|playwright|puppeteer|selenium|cypress')
+                THEN 'headless_user_agent' END) AS reasons
+  FROM ok WHERE collector = 'browser'
+)
+SELECT request_id, CASE WHEN reasons <> '' THEN 100 ELSE 0 END::INT AS score, reasons FROM a
+"""
+
+SANITIZE_REFERRER_SQL = _OK_REQUESTS_SQL + """
+, x AS (SELECT request_id, coalesce(json_extract_string(body, '$.referrer'), '') AS ref FROM ok WHERE collector = 'browser')
+SELECT request_id,
+       CASE WHEN ref = '' THEN '' ELSE left(""" + _host_sql("ref") + """, 255) END AS referrer_domain,
+       CASE WHEN ref = '' THEN '' ELSE """ + _path_sql("ref") + """ END AS referrer_path
+FROM x
+"""
+
+
+def _utm_sql(name: str) -> str:
+    return f"""coalesce(left(list_filter(list_transform(string_split(regexp_extract(trim(url), {_URL_RE_SQL}, 4), '&'),
+        lambda p: {{'k': url_decode(replace(split_part(p, '=', 1), '+', ' ')),
+                   'v': CASE WHEN contains(p, '=') THEN url_decode(replace(p[strpos(p, '=') + 1:], '+', ' ')) END}}),
+        lambda e: e.k = '{name}' AND e.v IS NOT NULL AND e.v <> '')[1].v, 255), '') AS {name}"""
+
+
+SANITIZE_PAGE_URL_SQL = _OK_REQUESTS_SQL + """
+, x AS (SELECT request_id, json_extract_string(body, '$.url') AS url FROM ok WHERE collector = 'browser')
+SELECT request_id, """ + _host_sql("url") + """ AS host, """ + _path_sql("url") + """ AS path,
+       """ + ",\n       ".join(_utm_sql(n) for n in ["utm_source", "utm_medium", "utm_campaign", "utm_term",
+                                                       "utm_content"]) + """
+FROM x
+"""
+
+
+def _allowed_sql(host: str, patterns: str) -> str:
+    norm = _normalize_host_sql("p")
+    return (f"({host} <> '' AND coalesce(list_bool_or(list_transform({patterns}, lambda p: CASE "
+            f"WHEN starts_with({norm}, '*.') THEN ends_with({host}, {norm}[2:]) AND {host} <> {norm}[3:] "
+            f"ELSE {host} = {norm} END)), false))")
+
+
+DOMAIN_ALLOW_SQL = """
+WITH x AS (
+  SELECT r.request_id, s.allowed_domains AS pats,
+         CASE WHEN lower(regexp_extract(trim(r.origin), """ + _URL_RE_SQL + """, 1)) IN ('http', 'https')
+              THEN """ + _host_sql("r.origin") + """ ELSE '' END AS origin_host,
+         CASE WHEN json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+              THEN coalesce(""" + _host_sql("json_extract_string(r.body, '$.url')") + """, '') ELSE '' END AS page_host
+  FROM collector_requests r JOIN tracked_sites s ON s.public_key = r.site_key AND s.is_active
+  WHERE r.collector = 'browser'
+)
+SELECT request_id, """ + _allowed_sql("origin_host", "pats") + """ AS origin_ok,
+       """ + _allowed_sql("page_host", "pats") + """ AS page_ok
+FROM x
+"""

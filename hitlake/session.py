@@ -13,7 +13,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-UTC_CONF = {"spark.sql.session.timeZone": "UTC"}
+# SQL settings the jobs rely on: a UTC session clock, and JSON objects whose
+# repeated keys keep the last value (as standard JSON readers do) instead of
+# failing the parse or the query.
+UTC_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "hitlake") -> SparkSession:
@@ -26,6 +33,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
+        .config("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
@@ -38,7 +47,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session clock to UTC (a runtime SQL setting)."""
+    """Apply the runtime SQL settings the jobs rely on (UTC clock, last-wins JSON keys)."""
     for key, value in UTC_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
