@@ -21,7 +21,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from hitlake.functions import urls
-from hitlake.functions.crawlers import crawler_match, is_crawler
+from hitlake.functions.crawlers import RULES_VALUES_SQL, crawler_match, is_crawler
 from hitlake.functions.devices import device_fields
 from hitlake.functions.keyed_hash import daily_key_pads, hmac_hex, key_pads
 from hitlake.operators.catalog import EVENT_NAME_PATTERN
@@ -936,3 +936,48 @@ SELECT request_id, """ + _allowed_sql("origin_host", "pats") + """ AS origin_ok,
        """ + _allowed_sql("page_host", "pats") + """ AS page_ok
 FROM x
 """
+
+
+# DuckDB statement of the crawler-hit ingest outcomes (rule order: oversize, bad_payload, unknown_site,
+# url_not_allowed, unrecognized, naive_timestamp, outside_window).
+INGEST_CRAWLER_HITS_SQL = "WITH p AS (" + PAYLOAD_PARSE_SQL + """),
+rules(pos, token, provider, category) AS (VALUES """ + RULES_VALUES_SQL + """),
+b AS (
+  SELECT r.request_id, r.received_at, r.body, p.status, s.site_id, s.allowed_domains AS pats,
+         CASE WHEN p.status = 'ok' THEN json_extract_string(r.body, '$.url') END AS url,
+         CASE WHEN p.status = 'ok' THEN lower(json_extract_string(r.body, '$.user_agent')) END AS ua,
+         CASE WHEN p.status = 'ok' AND json_type(r.body, '$.timestamp') = 'VARCHAR'
+              THEN json_extract_string(r.body, '$.timestamp') END AS ts
+  FROM collector_requests r JOIN p USING (request_id)
+  LEFT JOIN tracked_sites s ON s.bot_key = r.site_key AND s.is_active
+  WHERE r.collector = 'bot'
+), m AS (
+  SELECT b.request_id, arg_max(u.provider, (len(u.token), -u.pos)) AS provider,
+         arg_max(u.token, (len(u.token), -u.pos)) AS crawler, arg_max(u.category, (len(u.token), -u.pos)) AS category
+  FROM b JOIN rules u ON b.ua <> '' AND contains(b.ua, lower(u.token)) GROUP BY b.request_id
+), j AS (
+  SELECT b.*, m.provider, m.crawler, m.category,
+         CASE WHEN b.ts IS NULL THEN b.received_at ELSE try_cast(b.ts AS TIMESTAMPTZ) END AS occurred,
+         b.ts IS NOT NULL AND NOT regexp_matches(b.ts, '([Zz]|[+-]\\d{2}(:?\\d{2})?)$') AS naive
+  FROM b LEFT JOIN m USING (request_id)
+), r AS (
+  SELECT *, CASE
+    WHEN status = 'oversize' THEN 'oversize'
+    WHEN status <> 'ok' THEN 'bad_payload'
+    WHEN site_id IS NULL THEN 'unknown_site'
+    WHEN NOT """ + _allowed_sql(_host_sql("url"), "pats") + """ THEN 'url_not_allowed'
+    WHEN crawler IS NULL THEN '~unrecognized'
+    WHEN naive THEN 'naive_timestamp'
+    WHEN occurred < received_at - INTERVAL 7 DAY OR occurred > received_at + INTERVAL 5 MINUTE THEN 'outside_window'
+    ELSE '' END AS reason
+  FROM j
+)
+SELECT request_id,
+       CASE WHEN reason = '' THEN 'accepted' WHEN reason = '~unrecognized' THEN 'unrecognized' ELSE 'rejected' END
+         AS outcome,
+       CASE WHEN reason LIKE '~%' THEN '' ELSE reason END AS reason,
+       CASE WHEN reason = '' THEN provider ELSE '' END AS provider,
+       CASE WHEN reason = '' THEN crawler ELSE '' END AS crawler,
+       CASE WHEN reason = '' THEN category ELSE '' END AS category
+FROM r
+"""
