@@ -450,8 +450,8 @@ def metric_checks(defs: DataFrame, goals: DataFrame, df: DataFrame) -> DataFrame
               .when(has_value & (unit == ""), F.lit("unit_required"))
               .when(precision, F.lit("precision"))
               .when((unit != "") & ~has_value, F.lit("value_required_for_unit"))
-              .when(F.coalesce(F.col("def_unit"), F.lit("")) != "", F.when(
-                  F.lower(unit) != F.lower(F.col("def_unit")), F.lit("unit_mismatch")))
+              .when((F.coalesce(F.col("def_unit"), F.lit("")) != "") & (F.lower(unit) != F.lower(F.col("def_unit"))),
+                    F.lit("unit_mismatch"))
               .when(needs_actor, F.lit("actor_required")))
     reason = F.coalesce(reason, F.lit(""))
     canonical = F.when(reason != "", F.lit("")).when(F.coalesce(F.col("def_unit"), F.lit("")) != "",
@@ -853,7 +853,10 @@ FROM s
 
 # DuckDB statements of the per-request checks, over requests whose payload is 'ok'.
 _OK_REQUESTS_SQL = "WITH p AS (" + PAYLOAD_PARSE_SQL + """),
-ok AS (SELECT r.* FROM collector_requests r JOIN p USING (request_id) WHERE p.status = 'ok')
+ok AS (
+  SELECT r.* REPLACE (CASE WHEN json_valid(r.body) THEN r.body END AS body)
+  FROM collector_requests r JOIN p USING (request_id) WHERE p.status = 'ok'
+)
 """
 
 # URL parts with the generic-syntax expression; host normalised (port first, then dots).
@@ -981,3 +984,43 @@ SELECT request_id,
        CASE WHEN reason = '' THEN category ELSE '' END AS category
 FROM r
 """
+
+
+# DuckDB statement of the metric contract check of custom browser events and server events.
+METRIC_CONTRACT_SQL = _OK_REQUESTS_SQL + r"""
+, x AS (
+  SELECT ok.request_id, ok.collector, s.site_id,
+         coalesce(json_extract_string(ok.body, '$.event_name'), '') AS event_name,
+         CASE WHEN json_type(ok.body, '$.value') = 'VARCHAR' THEN trim(json_extract_string(ok.body, '$.value'))
+              WHEN json_type(ok.body, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN json_extract(ok.body, '$.value')::VARCHAR END AS value_text,
+         coalesce(json_extract_string(ok.body, '$.unit'), '') AS unit,
+         coalesce(json_extract_string(ok.body, '$.actor_id'), '') AS actor
+  FROM ok JOIN tracked_sites s ON s.is_active AND (
+       (ok.collector = 'browser' AND s.public_key = json_extract_string(ok.body, '$.site_key'))
+    OR (ok.collector = 'server' AND s.server_event_key = ok.site_key))
+  WHERE ok.collector = 'server' OR (ok.collector = 'browser' AND json_extract_string(ok.body, '$.event_type') = 'custom')
+), d AS (
+  SELECT x.*, m.aggregation AS def_agg, m.unit AS def_unit,
+         EXISTS (SELECT 1 FROM activation_goals g WHERE g.site_id = x.site_id
+                 AND x.event_name IN (g.start_event, g.goal_event)) AS is_step,
+         try_cast(x.value_text AS DECIMAL(38,10)) AS dec,
+         length(regexp_extract(regexp_replace(coalesce(x.value_text, ''), '[eE].*$', ''), '\.(\d*)$', 1))
+           - coalesce(try_cast(regexp_extract(coalesce(x.value_text, ''), '[eE]([+-]?\d+)$', 1) AS INT), 0) AS places
+  FROM x LEFT JOIN metric_definitions m ON m.site_id = x.site_id AND m.event_name = x.event_name
+), r AS (
+  SELECT request_id, def_unit, unit, CASE
+    WHEN NOT regexp_full_match(event_name, '[a-z0-9][a-z0-9_:-]{0,63}') THEN 'bad_name'
+    WHEN def_agg IN ('sum', 'average') AND value_text IS NULL THEN 'value_required'
+    WHEN value_text IS NOT NULL AND unit = '' THEN 'unit_required'
+    WHEN value_text IS NOT NULL AND (dec IS NULL OR abs(dec) >= 100000000000000 OR places > 6) THEN 'precision'
+    WHEN unit <> '' AND value_text IS NULL THEN 'value_required_for_unit'
+    WHEN coalesce(def_unit, '') <> '' AND lower(unit) <> lower(def_unit) THEN 'unit_mismatch'
+    WHEN collector = 'server' AND actor = '' AND (def_agg = 'unique_actors' OR is_step) THEN 'actor_required'
+    ELSE '' END AS reason
+  FROM d
+)
+SELECT request_id, reason = '' AS ok, reason,
+       CASE WHEN reason <> '' THEN '' WHEN coalesce(def_unit, '') <> '' THEN def_unit ELSE unit END AS unit
+FROM r
+"""
