@@ -21,7 +21,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from hitlake.functions import urls
-from hitlake.functions.crawlers import RULES_VALUES_SQL, crawler_match, is_crawler
+from hitlake.functions.crawlers import CRAWLER_RULES, RULES_VALUES_SQL, crawler_match, is_crawler
 from hitlake.functions.devices import device_fields
 from hitlake.functions.keyed_hash import daily_key_pads, hmac_hex, key_pads
 from hitlake.operators.catalog import EVENT_NAME_PATTERN
@@ -1024,3 +1024,102 @@ SELECT request_id, reason = '' AS ok, reason,
        CASE WHEN reason <> '' THEN '' WHEN coalesce(def_unit, '') <> '' THEN def_unit ELSE unit END AS unit
 FROM r
 """
+
+
+def _props_bad_sql(body: str) -> str:
+    keys = f"coalesce(json_keys({body}, '$.properties'), [])"
+    return (f"(len({keys}) > 10 OR coalesce(list_bool_or(list_transform({keys}, "
+            f"lambda k: NOT regexp_full_match(lower(k), '[a-z0-9][a-z0-9_-]{{0,31}}'))), false))")
+
+
+_TS_SQL = r"""
+         CASE WHEN json_type(r.body, '$.timestamp') = 'VARCHAR' THEN json_extract_string(r.body, '$.timestamp') END AS ts
+"""
+_NAIVE_SQL = r"ts IS NOT NULL AND NOT regexp_matches(ts, '([Zz]|[+-]\d{2}(:?\d{2})?)$')"
+_OUTSIDE_SQL = ("occurred < received_at - INTERVAL 7 DAY OR occurred > received_at + INTERVAL 5 MINUTE "
+                "OR occurred IS NULL")
+
+# DuckDB statement of the server ingest outcomes: duplicates of an accepted (site, event_id) are
+# recognised before the validation rules.
+INGEST_SERVER_EVENTS_SQL = "WITH p AS (" + PAYLOAD_PARSE_SQL + "), mc AS (" + METRIC_CONTRACT_SQL + r"""),
+b AS (
+  SELECT r.request_id, r.received_at, p.status, s.site_id,
+         CASE WHEN p.status = 'ok' THEN r.body END AS body
+  FROM collector_requests r JOIN p USING (request_id)
+  LEFT JOIN tracked_sites s ON s.server_event_key = r.site_key AND s.is_active
+  WHERE r.collector = 'server'
+), c AS (
+  SELECT b.*, json_extract_string(b.body, '$.event_id') AS event_id,
+         coalesce(json_extract_string(b.body, '$.path'), '') AS path,""" + _TS_SQL.replace("r.body", "b.body") + r"""
+  FROM b
+), d AS (
+  SELECT c.*, CASE WHEN ts IS NULL THEN received_at ELSE try_cast(ts AS TIMESTAMPTZ) END AS occurred
+  FROM c
+), e AS (
+  SELECT d.*,
+    CASE WHEN status = 'oversize' THEN 'oversize' WHEN status <> 'ok' THEN 'bad_payload'
+         WHEN site_id IS NULL THEN 'unknown_site' END AS early,
+    CASE WHEN """ + _NAIVE_SQL + """ THEN 'naive_timestamp'
+         WHEN """ + _OUTSIDE_SQL + """ THEN 'outside_window'
+         WHEN coalesce(mc.reason, '') <> '' THEN 'bad_metric'
+         WHEN path <> '' AND (NOT starts_with(path, '/') OR contains(path, '?') OR contains(path, '#')
+                              OR length(path) > 2048) THEN 'bad_path'
+         WHEN """ + _props_bad_sql("d.body") + """ THEN 'bad_properties' END AS late
+  FROM d LEFT JOIN mc USING (request_id)
+), firsts AS (
+  SELECT site_id, event_id, min((received_at, request_id)) AS first FROM e
+  WHERE early IS NULL AND late IS NULL GROUP BY site_id, event_id
+)
+SELECT e.request_id,
+  CASE WHEN early IS NOT NULL THEN 'rejected'
+       WHEN f.first IS NOT NULL AND (e.received_at, e.request_id) > f.first THEN 'duplicate'
+       WHEN late IS NOT NULL THEN 'rejected' ELSE 'accepted' END AS outcome,
+  CASE WHEN early IS NOT NULL THEN early
+       WHEN f.first IS NOT NULL AND (e.received_at, e.request_id) > f.first THEN ''
+       ELSE coalesce(late, '') END AS reason
+FROM e LEFT JOIN firsts f ON f.site_id = e.site_id AND f.event_id = e.event_id
+"""
+
+# DuckDB statement of the browser ingest outcomes.
+INGEST_BROWSER_EVENTS_SQL = "WITH p AS (" + PAYLOAD_PARSE_SQL + "), mc AS (" + METRIC_CONTRACT_SQL + r"""),
+b AS (
+  SELECT r.request_id, r.received_at, r.origin, r.user_agent, p.status, s.site_id, s.allowed_domains AS pats,
+         CASE WHEN p.status = 'ok' THEN r.body END AS body
+  FROM collector_requests r JOIN p USING (request_id)
+  LEFT JOIN tracked_sites s ON s.is_active AND p.status = 'ok'
+       AND s.public_key = json_extract_string(CASE WHEN p.status = 'ok' THEN r.body END, '$.site_key')
+  WHERE r.collector = 'browser'
+), c AS (
+  SELECT b.*, json_extract_string(body, '$.event_type') AS event_type,
+         coalesce(json_extract_string(body, '$.event_name'), '') AS event_name,
+         json_extract_string(body, '$.url') AS url,
+         json_type(body, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') AS has_value,
+         coalesce(json_extract_string(body, '$.unit'), '') AS unit,""" + _TS_SQL.replace("r.body", "body") + r"""
+  FROM b
+), d AS (SELECT c.*, try_cast(ts AS TIMESTAMPTZ) AS occurred FROM c),
+e AS (
+  SELECT d.request_id, CASE
+    WHEN status = 'oversize' THEN 'oversize'
+    WHEN status <> 'ok' THEN 'bad_payload'
+    WHEN site_id IS NULL THEN 'unknown_site'
+    WHEN NOT """ + _allowed_sql(
+        "CASE WHEN lower(regexp_extract(trim(origin), " + _URL_RE_SQL + ", 1)) IN ('http', 'https') THEN "
+        + _host_sql("origin") + " ELSE '' END", "pats") + """ THEN 'origin_not_allowed'
+    WHEN NOT """ + _allowed_sql(_host_sql("url"), "pats") + """ THEN 'url_not_allowed'
+    WHEN (event_type = 'custom' AND NOT regexp_full_match(event_name, '[a-z0-9][a-z0-9_:-]{0,63}'))
+      OR (event_type = 'pageview' AND event_name <> '') THEN 'bad_event_name'
+    WHEN """ + _NAIVE_SQL + """ THEN 'naive_timestamp'
+    WHEN """ + _OUTSIDE_SQL + """ THEN 'outside_window'
+    WHEN regexp_matches(lower(coalesce(user_agent, '')), '""" + "|".join(
+        __import__("re").escape(t.lower()) for t, _, _ in CRAWLER_RULES) + """') THEN '~dropped'
+    WHEN """ + _props_bad_sql("body") + """ THEN 'bad_properties'
+    WHEN event_type = 'custom' AND coalesce(mc.reason, '') <> '' THEN 'bad_metric'
+    WHEN event_type = 'pageview' AND (has_value OR d.unit <> '') THEN 'pageview_value'
+    ELSE '' END AS reason
+  FROM d LEFT JOIN mc USING (request_id)
+)
+SELECT request_id,
+       CASE WHEN reason = '' THEN 'accepted' WHEN reason = '~dropped' THEN 'dropped' ELSE 'rejected' END AS outcome,
+       CASE WHEN reason = '~dropped' THEN '' ELSE reason END AS reason
+FROM e
+"""
