@@ -223,17 +223,21 @@ def client_ip_resolve(spark: SparkSession, base: str, trust_proxy: bool = True)
     return req.select("request_id", client_ip(trust_proxy).alias("client_ip"))
 
 
+def with_visitor_hash(df: DataFrame, sites: DataFrame, secret: str) -> DataFrame:
+    """Adds ``visitor_hash`` to requests with a resolved ``site_id`` (keyed by the site's public key and day)."""
+    keys = small(sites.filter(F.col("is_active")).select("site_id", "public_key"))
+    df = df.join(keys, "site_id").withColumn("day", F.date_format("received_at", "yyyy-MM-dd"))
+    day_pads = small(daily_key_pads(df, secret))
+    msg = F.concat_ws("|", F.col("public_key"), client_ip(), F.coalesce(F.col("user_agent"), F.lit("")))
+    return df.join(day_pads, "day").withColumn("visitor_hash", hmac_hex(F.col("inner"), F.col("outer"), msg)) \
+        .drop("inner", "outer", "public_key", "day")
+
+
 def daily_visitor_hashes(requests: DataFrame, sites: DataFrame, secret: str = "test-hash-secret") -> DataFrame:
     """visitor_hash per browser request whose site resolves: keyed, site-scoped, rotating per UTC day."""
     df = resolve_sites(requests.filter(F.col("collector") == "browser"), sites, F.col("site_key")) \
         .filter(F.col("site_id").isNotNull())
-    df = df.join(small(sites.select("site_id", "public_key")), "site_id") \
-        .withColumn("day", F.date_format("received_at", "yyyy-MM-dd")) \
-        .withColumn("client_ip", client_ip())
-    day_pads = small(daily_key_pads(df, secret))
-    msg = F.concat_ws("|", F.col("public_key"), F.col("client_ip"), F.coalesce(F.col("user_agent"), F.lit("")))
-    return df.join(day_pads, "day").select("request_id", hmac_hex(F.col("inner"), F.col("outer"), msg)
-                                           .alias("visitor_hash"))
+    return with_visitor_hash(df, sites, secret).select("request_id", "visitor_hash")
 
 
 def daily_visitor_hash(spark: SparkSession, base: str, secret: str = "test-hash-secret") -> DataFrame:
@@ -311,20 +315,21 @@ def server_key_pads(sites: DataFrame) -> DataFrame:
     return keys.join(key_pads(keys, "skey"), "skey").drop("skey")
 
 
-def token_actors(requests: DataFrame, sites: DataFrame) -> DataFrame:
-    """(request_id, actor_hash) for browser requests whose site resolves; '' without a valid token.
+def with_token_actor(df: DataFrame, sites: DataFrame, token: Column) -> DataFrame:
+    """Adds ``actor_hash`` from the request's actor token ('' without a valid one); needs ``site_id``."""
+    signer = small(server_key_pads(sites).select("site_id", F.col("public_key").alias("_issuer"),
+                                                 F.col("inner").alias("_k_inner"), F.col("outer").alias("_k_outer")))
+    df = df.withColumn("_token", F.coalesce(token, F.lit(""))).join(signer, "site_id", "left")
+    actor = F.when(F.col("_token") == "", F.lit("")).otherwise(F.coalesce(actor_from_token(
+        F.col("_token"), F.col("_k_inner"), F.col("_k_outer"), F.col("_issuer"), F.col("received_at")), F.lit("")))
+    return df.withColumn("actor_hash", actor).drop("_token", "_issuer", "_k_inner", "_k_outer")
 
-    Only requests that carry a token are joined to the signing pads.
-    """
+
+def token_actors(requests: DataFrame, sites: DataFrame) -> DataFrame:
+    """(request_id, actor_hash) for browser requests whose site resolves; '' without a valid token."""
     df = parsed(requests.filter(F.col("collector") == "browser")).filter(F.col("status") == "ok")
     df = resolve_sites(df, sites, jstr("$.site_key")).filter(F.col("site_id").isNotNull())
-    token = F.coalesce(jstr("$.actor_token"), F.lit(""))
-    df = df.withColumn("_token", token)
-    signed = df.filter(F.col("_token") != "").join(small(server_key_pads(sites)), "site_id")
-    verified = signed.select("request_id", actor_from_token(
-        F.col("_token"), F.col("inner"), F.col("outer"), F.col("public_key"), F.col("received_at")).alias("actor"))
-    return df.select("request_id").join(verified, "request_id", "left").select(
-        "request_id", F.coalesce(F.col("actor"), F.lit("")).alias("actor_hash"))
+    return with_token_actor(df, sites, jstr("$.actor_token")).select("request_id", "actor_hash")
 
 
 def actor_token_verify(spark: SparkSession, base: str) -> DataFrame:
@@ -529,7 +534,9 @@ def judge_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals:
               .otherwise(F.lit("")))
     df = df.withColumn("_reason", reason)
     score, reasons = automation_signals()
-    fields = [c for c in df.columns if c.startswith("_t_") or c.startswith("_s_")]
+    # body fields still read when the stored event is built
+    fields = [f"_s_{_field(path)}" for path in ("site_key", "session_id", "language", "timezone", "viewport.width",
+                                                 "viewport.height", "screen.width", "screen.height", "actor_token")]
     return df.select(
         "request_id", "received_at", "site_id", "body", "user_agent", "remote_addr", "x_forwarded_for",
         "cf_connecting_ip", "collector", "site_key", *fields,
@@ -545,16 +552,16 @@ def judge_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals:
 
 def ingest_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame, out_root: str,
                    secret: str = "test-hash-secret") -> DataFrame:
-    """Judge, then write accepted events (38 columns) and the quarantine; returns (request_id, outcome, reason)."""
+    """Judge, then write accepted events (38 columns) and the quarantine; returns (request_id, outcome, reason).
+
+    The judged requests are materialized once; the visitor hash (per-day key
+    pads) and the token actor (per-site key pads) are computed on the
+    accepted rows with two small broadcast joins, without parsing again.
+    """
     judged = materialize(judge_browser(requests, sites, defs, goals), "judged-browser")
     accepted = judged.filter(F.col("outcome") == "accepted")
-    hashes = daily_visitor_hashes(accepted.select("request_id", "received_at", "collector", "site_key",
-                                                  F.coalesce(jstr("$.site_key"), F.col("site_key")).alias("_k"),
-                                                  "user_agent", "remote_addr", "x_forwarded_for", "cf_connecting_ip")
-                                  .withColumn("site_key", F.col("_k")).drop("_k"), sites, secret)
-    actors = token_actors(requests.join(accepted.select("request_id"), "request_id", "left_semi"), sites)
-    events = accepted.join(hashes, "request_id", "left").join(actors, "request_id", "left") \
-        .select(*browser_event_columns())
+    acc = with_token_actor(with_visitor_hash(accepted, sites, secret), sites, F.col("_s_actor_token"))
+    events = acc.select(*browser_event_columns())
     events.write.mode("append").option("compression", "zstd").parquet(f"{out_root}/analytics_events")
     judged.filter(F.col("outcome") == "rejected").select("request_id", "received_at", "collector", "reason", "body") \
         .write.mode("append").parquet(f"{out_root}/quarantine")

@@ -123,3 +123,33 @@ def test_daily_visitor_hash_equals_python_hmac(spark, small_dir):
         assert h == hmac.new(daily, msg, hashlib.sha256).hexdigest()
         checked += 1
     assert checked > 0
+
+
+def test_client_ip_and_actor_hashes_match_python(spark, small_dir):
+    import ipaddress
+
+    import pandas as pd
+
+    from hitlake.operators.ingest import actor_idempotency_hash, client_ip_resolve
+
+    req = pd.read_parquet(f"{small_dir}/collector_requests.parquet").set_index("request_id")
+
+    def canonical(r):
+        cand = r.cf_connecting_ip.strip() or r.x_forwarded_for.split(",")[0].strip() or r.remote_addr
+        try:
+            return str(ipaddress.ip_address(cand))
+        except ValueError:
+            return "0.0.0.0"
+
+    ips = {r.request_id: r.client_ip for r in client_ip_resolve(spark, small_dir).collect()}
+    assert ips == {rid: canonical(r) for rid, r in req.iterrows()}
+
+    import json
+    sites = pd.read_parquet(f"{small_dir}/tracked_sites.parquet")
+    keys = dict(zip(sites.site_id, sites.server_event_key))
+    for r in actor_idempotency_hash(spark, small_dir).collect():
+        body = json.loads(req.loc[r.request_id].body)
+        key = keys[r.site_id].encode()
+        actor = body.get("actor_id") or ""
+        assert r.actor_hash == ("" if actor == "" else hmac.new(key, actor.encode(), hashlib.sha256).hexdigest())
+        assert r.idempotency_hash == hmac.new(key, f"event:{body['event_id']}".encode(), hashlib.sha256).hexdigest()
