@@ -128,7 +128,7 @@ def overview(spark: SparkSession, base: str, now=periods.DEFAULT_NOW, period: st
     rows = rows.withColumn("is_current", F.col("occurred_at") >= F.lit(w.start))
     both = spark.createDataFrame([(True,), (False,)], "is_current boolean")
     values = _metric_values(both.join(_traffic_aggregates(rows, ["is_current"]), "is_current", "left"))
-    return _compare(values.withColumn("one", F.lit(1)), ["one"]).drop("one")
+    return _compare(values, [])
 
 
 def sites_overview(spark: SparkSession, base: str, now=periods.DEFAULT_NOW, period: str = "last30d",

@@ -48,23 +48,32 @@ def parquet_reader(spark: SparkSession, base: str) -> Callable[[str], DataFrame]
 
 
 def import_tables(read: Callable[[str], DataFrame], lake_root: str) -> DataFrame:
-    """Copy each hot table into the lake; returns (table, rows, partitions) per table."""
-    spark = None
+    """Copy each hot table into the lake; returns (table, rows, partitions) per table.
+
+    The summary is computed by Spark from the written copies (one aggregate
+    per table), so it also proves the copy is readable.
+    """
     summaries = []
     for name, (_, by_site) in HOT_TABLES.items():
         df = read(name)
-        spark = df.sparkSession
         target = f"{lake_root}/{name}"
         if by_site:
             out = df.withColumn("month", F.date_format("occurred_at", "yyyy-MM"))
             (out.repartition("site_id", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .option("compression", "zstd").partitionBy("site_id", "month").parquet(target))
+            back = df.sparkSession.read.parquet(target)
+            summary = back.agg(F.count(F.lit(1)).alias("rows"),
+                               F.count_distinct("site_id", "month").alias("partitions"))
         else:
             df.write.mode("overwrite").option("compression", "zstd").parquet(target)
-        back = spark.read.parquet(target)
-        parts = back.select("site_id", "month").distinct().count() if by_site else 1
-        summaries.append((name, back.count(), parts))
-    return spark.createDataFrame(summaries, "table string, rows long, partitions long")
+            back = df.sparkSession.read.parquet(target)
+            summary = back.agg(F.count(F.lit(1)).alias("rows"), F.lit(1).cast("long").alias("partitions"))
+        summaries.append(summary.select(F.lit(name).alias("table"), F.col("rows").cast("long"),
+                                        F.col("partitions").cast("long")))
+    out = summaries[0]
+    for part in summaries[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def hot_table_import(spark: SparkSession, base: str) -> DataFrame:
