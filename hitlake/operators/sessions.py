@@ -22,14 +22,45 @@ def sessionize(spark: SparkSession, base: str, gap_seconds: int = SESSION_GAP_SE
     return sessions_of(ev, gap_seconds)
 
 
-def sessions_of(ev: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Gap-based sessions: lag + running sum of new-session flags per visitor."""
-    order = W.partitionBy("site_id", "visitor_hash").orderBy("occurred_at", "id")
-    prev = F.lag("occurred_at").over(order)
-    gap = F.unix_micros("occurred_at") - F.unix_micros(prev)
-    flagged = ev.withColumn("new", F.when(prev.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
-    numbered = flagged.withColumn("n", F.sum("new").over(order.rowsBetween(W.unboundedPreceding, 0)))
-    out = numbered.groupBy("site_id", "visitor_hash", "n").agg(
+# Width of the time buckets that split one visitor's timeline across tasks.
+SESSION_BUCKET_SECONDS = 3600
+
+
+def sessions_of(ev: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
+    """Gap-based sessions, computed without holding a visitor's whole timeline in one task.
+
+    Each visitor's events are split into time buckets; gaps and running
+    session starts are windows inside a (visitor, bucket), so a visitor with a
+    huge history is spread over many tasks.  Bucket boundaries are stitched
+    through one summary row per (visitor, bucket): the last event time of the
+    previous bucket (for the first gap of a bucket) and the last session start
+    before the bucket (for events that continue an earlier session).  A
+    session is keyed by its start instant; two sessions of a visitor cannot
+    start at the same instant.
+    """
+    gap = gap_seconds * 1_000_000
+    t = F.unix_micros("occurred_at")
+    ev = ev.withColumn("_b", F.floor(t / (bucket_seconds * 1_000_000)))
+    visitor = ["site_id", "visitor_hash"]
+    in_bucket = W.partitionBy(*visitor, "_b").orderBy("occurred_at", "id")
+    over_buckets = W.partitionBy(*visitor).orderBy("_b")
+
+    buckets = ev.groupBy(*visitor, "_b").agg(F.max("occurred_at").alias("_last"))
+    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(over_buckets)).drop("_last")
+    ev = ev.join(buckets, [*visitor, "_b"])
+    prev = F.coalesce(F.lag("occurred_at").over(in_bucket), F.col("_prev_last"))
+    new = prev.isNull() | (t - F.unix_micros(prev) > gap)
+    ev = ev.withColumn("_new", new)
+
+    starts = ev.groupBy(*visitor, "_b").agg(F.max(F.when(F.col("_new"), F.col("occurred_at"))).alias("_bucket_start"))
+    starts = starts.withColumn("_carry", F.max("_bucket_start").over(
+        over_buckets.rowsBetween(W.unboundedPreceding, -1))).drop("_bucket_start")
+    running = F.max(F.when(F.col("_new"), F.col("occurred_at"))).over(
+        in_bucket.rowsBetween(W.unboundedPreceding, 0))
+    ev = ev.join(starts, [*visitor, "_b"]).withColumn("_start", F.coalesce(running, F.col("_carry")))
+
+    out = ev.groupBy(*visitor, "_start").agg(
         F.min("occurred_at").alias("session_start"), F.max("occurred_at").alias("session_end"),
         F.count(F.lit(1)).cast("bigint").alias("events"),
         F.count(F.when(F.col("event_type") == "pageview", 1)).cast("bigint").alias("pageviews"))

@@ -30,3 +30,17 @@ def test_first_touch_matches_brute_force(spark, small_dir):
     want = {(s, a, int(r.first_id), int(r.events)) for (s, a), r in first.iterrows()}
     got = {(r.site_id, r.actor_hash, r.first_id, r.events) for r in product.first_touch(spark, small_dir).collect()}
     assert got == want
+
+
+def test_sessions_cross_bucket_boundaries(spark):
+    from datetime import datetime, timedelta
+
+    # made-up visits: sessions spanning hour buckets, a gap of exactly 30 minutes, ties in time
+    t0 = datetime(2026, 1, 1, 9, 50)
+    times = [0, 5, 20, 50, 80, 110, 141, 141, 200, 230, 261, 600]
+    rows = [(i, 1, "v", t0 + timedelta(minutes=m), "pageview") for i, m in enumerate(times)]
+    df = spark.createDataFrame(rows, "id long, site_id long, visitor_hash string, occurred_at timestamp, "
+                                     "event_type string")
+    got = sorted((r.session_start, r.events) for r in sessions.sessions_of(df, bucket_seconds=600).collect())
+    assert got == [(t0, 6), (t0 + timedelta(minutes=141), 2), (t0 + timedelta(minutes=200), 2),
+                   (t0 + timedelta(minutes=261), 1), (t0 + timedelta(minutes=600), 1)]
