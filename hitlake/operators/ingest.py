@@ -245,19 +245,28 @@ def daily_visitor_hash(spark: SparkSession, base: str, secret: str = "test-hash-
                                 secret)
 
 
+def with_actor_hashes(df: DataFrame, sites: DataFrame) -> DataFrame:
+    """Adds ``actor_hash`` and ``idempotency_hash`` (keyed by the site's server key) to server requests.
+
+    Needs ``site_id`` and the extracted body fields; the per-site key pads are
+    a broadcast of the (site-sized) key table.
+    """
+    keys = small(sites.filter(F.col("is_active")).select("site_id", F.col("server_event_key").alias("skey")))
+    pads = small(key_pads(keys, "skey"))
+    df = df.join(keys, "site_id").join(pads, "skey")
+    actor = F.coalesce(jstr("$.actor_id"), F.lit(""))
+    return (df.withColumn("actor_hash", F.when(actor == "", F.lit("")).otherwise(
+                hmac_hex(F.col("inner"), F.col("outer"), actor)))
+            .withColumn("idempotency_hash", hmac_hex(F.col("inner"), F.col("outer"),
+                                                     F.concat(F.lit("event:"), jstr("$.event_id"))))
+            .drop("skey", "inner", "outer"))
+
+
 def actor_hashes(requests: DataFrame, sites: DataFrame) -> DataFrame:
     """Per server request with an ok payload and a resolved site: actor and idempotency hashes."""
     df = parsed(requests.filter(F.col("collector") == "server")).filter(F.col("status") == "ok")
     df = resolve_sites(df, sites, F.col("site_key")).filter(F.col("site_id").isNotNull())
-    df = df.join(small(sites.select("site_id", F.col("server_event_key").alias("skey"))), "site_id")
-    site_pads = small(key_pads(df, "skey"))
-    df = df.join(site_pads, "skey")
-    actor = F.coalesce(jstr("$.actor_id"), F.lit(""))
-    return df.select(
-        "request_id", "site_id",
-        F.when(actor == "", F.lit("")).otherwise(hmac_hex(F.col("inner"), F.col("outer"), actor)).alias("actor_hash"),
-        hmac_hex(F.col("inner"), F.col("outer"), F.concat(F.lit("event:"), jstr("$.event_id")))
-        .alias("idempotency_hash"))
+    return with_actor_hashes(df, sites).select("request_id", "site_id", "actor_hash", "idempotency_hash")
 
 
 def actor_idempotency_hash(spark: SparkSession, base: str) -> DataFrame:
@@ -642,11 +651,9 @@ def judge_server(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals:
 def ingest_server(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame, out_root: str,
                   accepted_before: DataFrame | None = None) -> DataFrame:
     judged = materialize(judge_server(requests, sites, defs, goals, accepted_before).drop("_v"), "judged-server")
-    accepted = judged.filter(F.col("outcome") == "accepted")
-    hashes = actor_hashes(accepted.select("request_id", "received_at", "collector", "site_key", "body",
-                                          "content_length"), sites)
+    accepted = with_actor_hashes(judged.filter(F.col("outcome") == "accepted"), sites)
     empty = F.lit("")
-    events = accepted.join(hashes.drop("site_id"), "request_id", "left").select(
+    events = accepted.select(
         F.col("request_id").alias("id"), "site_id", F.lit("custom").alias("event_type"),
         jstr("$.event_name").alias("event_name"), F.lit("server").alias("source"), "occurred_at", "received_at",
         empty.alias("visitor_hash"), empty.alias("session_id"), "actor_hash", "idempotency_hash",
