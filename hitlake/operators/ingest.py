@@ -12,15 +12,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import ipaddress
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 from hitlake.functions import urls
+from hitlake.functions.addresses import with_canonical_ip
 from hitlake.functions.crawlers import CRAWLER_RULES, RULES_VALUES_SQL, crawler_match, is_crawler
 from hitlake.functions.devices import device_fields
 from hitlake.functions.keyed_hash import daily_key_pads, hmac_hex, key_pads
@@ -74,7 +70,7 @@ def with_fields(df: DataFrame) -> DataFrame:
     # array, while trailing content after the object ('{...}{...}', '{...} x'),
     # which the JSON reader would otherwise ignore, fails the parse.
     wrapped = F.when(F.spark_partition_id() >= 0, F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))))
-    df = df.withColumn("_wrapped", wrapped)
+    df = tables.spread(df).withColumn("_wrapped", wrapped)
     single = F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
     df = df.withColumn("_v", F.when(single, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))).drop("_wrapped")
     cols = []
@@ -197,30 +193,25 @@ def site_key_lookup(spark: SparkSession, base: str) -> DataFrame:
     return out.select("request_id", "site_id")
 
 
-@pandas_udf(StringType())
-def canonical_ip(candidates: pd.Series) -> pd.Series:
-    """Canonical text of a valid IPv4/IPv6 address (IPv6 compressed, lower case), else '0.0.0.0'."""
-    def one(value):
-        try:
-            return str(ipaddress.ip_address(value))
-        except (ValueError, TypeError):
-            return "0.0.0.0"
-    return candidates.map(one)
-
+def with_client_ip(df: DataFrame, trust_proxy: bool = True) -> DataFrame:
+    """Adds ``client_ip``: the proxy-header candidate in canonical form, '0.0.0.0' when it is not an address.
 
-def client_ip(trust_proxy: bool = True) -> Column:
+    With ``trust_proxy`` the candidate is cf_connecting_ip, else the first
+    X-Forwarded-For entry, else remote_addr; without it, remote_addr.
+    """
     def trimmed(c):
         return F.regexp_replace(F.coalesce(c, F.lit("")), r"^\s+|\s+$", "")
     cf = trimmed(F.col("cf_connecting_ip"))
     xff = trimmed(F.get(F.split(F.coalesce(F.col("x_forwarded_for"), F.lit("")), ","), 0))
     remote = F.coalesce(F.col("remote_addr"), F.lit(""))
     candidate = F.when(cf != "", cf).when(xff != "", xff).otherwise(remote) if trust_proxy else remote
-    return canonical_ip(candidate)
+    df = with_canonical_ip(df, candidate, "_client_ip")
+    return df.withColumn("client_ip", F.coalesce(F.col("_client_ip"), F.lit("0.0.0.0"))).drop("_client_ip")
 
 
 def client_ip_resolve(spark: SparkSession, base: str, trust_proxy: bool = True) -> DataFrame:
     req = tables.read(spark, base, "collector_requests")
-    return req.select("request_id", client_ip(trust_proxy).alias("client_ip"))
+    return with_client_ip(req, trust_proxy).select("request_id", "client_ip")
 
 
 def with_visitor_hash(df: DataFrame, sites: DataFrame, secret: str) -> DataFrame:
@@ -228,9 +219,10 @@ def with_visitor_hash(df: DataFrame, sites: DataFrame, secret: str) -> DataFrame
     keys = small(sites.filter(F.col("is_active")).select("site_id", "public_key"))
     df = df.join(keys, "site_id").withColumn("day", F.date_format("received_at", "yyyy-MM-dd"))
     day_pads = small(daily_key_pads(df, secret))
-    msg = F.concat_ws("|", F.col("public_key"), client_ip(), F.coalesce(F.col("user_agent"), F.lit("")))
+    df = with_client_ip(df)
+    msg = F.concat_ws("|", F.col("public_key"), F.col("client_ip"), F.coalesce(F.col("user_agent"), F.lit("")))
     return df.join(day_pads, "day").withColumn("visitor_hash", hmac_hex(F.col("inner"), F.col("outer"), msg)) \
-        .drop("inner", "outer", "public_key", "day")
+        .drop("inner", "outer", "public_key", "day", "client_ip")
 
 
 def daily_visitor_hashes(requests: DataFrame, sites: DataFrame, secret: str = "test-hash-secret") -> DataFrame:
