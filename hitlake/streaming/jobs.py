@@ -80,7 +80,13 @@ def start_sessions(events: DataFrame, sink: str, checkpoint: str, available_now:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-DEDUP_SCHEMA = "id long, site_id long, idempotency_hash string, received_at timestamp"
+DEDUP_SCHEMA = "id long, site_id long, idempotency_hash string, received_at timestamp, key_bucket int"
+# Hash buckets of the stored dedup keys: each micro-batch checks only the buckets its keys fall in.
+KEY_BUCKETS = 64
+
+
+def _key_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("site_id", "idempotency_hash"), F.lit(KEY_BUCKETS)).cast("int")
 
 
 def start_event_dedup(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -89,21 +95,27 @@ def start_event_dedup(events: DataFrame, sink: str, checkpoint: str, available_n
     Inside a micro-batch the first row per key (received_at, then id) wins;
     keys and ids already stored by earlier batches are removed with an anti
     join against the stored table, so a re-send days later never lands twice
-    and no per-key streaming state has to be kept.
+    and no per-key streaming state has to be kept.  The stored table is
+    partitioned by a hash bucket of the key, and the batch's buckets are
+    pushed into its scan, so a batch reads only the buckets it can collide with.
     """
     spark = events.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("id", "site_id", "idempotency_hash", "received_at").dropDuplicates(["id"])
+        rows = batch.select("id", "site_id", "idempotency_hash", "received_at").dropDuplicates(["id"]) \
+            .withColumn("key_bucket", _key_bucket()).persist()
         keyed = rows.filter(F.col("idempotency_hash") != "")
         first = W.partitionBy("site_id", "idempotency_hash").orderBy("received_at", "id")
         keyed = keyed.withColumn("_r", F.row_number().over(first)).filter("_r = 1").drop("_r")
-        stored = _stored(spark, sink, DEDUP_SCHEMA, batch_id)
-        keyed = keyed.join(stored.filter(F.col("idempotency_hash") != "").select("site_id", "idempotency_hash"),
-                           ["site_id", "idempotency_hash"], "left_anti")
+        buckets = [r.key_bucket for r in rows.select("key_bucket").distinct().collect()]
+        stored = _stored(spark, sink, DEDUP_SCHEMA, batch_id).filter(F.col("key_bucket").isin(buckets))
+        keyed = keyed.join(stored.filter(F.col("idempotency_hash") != "").select("key_bucket", "site_id",
+                                                                                 "idempotency_hash"),
+                           ["key_bucket", "site_id", "idempotency_hash"], "left_anti")
         kept = rows.filter(F.col("idempotency_hash") == "").unionByName(keyed)
-        kept = kept.join(stored.select("id"), "id", "left_anti")
-        kept.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+        kept = kept.join(stored.select("key_bucket", "id"), ["key_bucket", "id"], "left_anti")
+        kept.write.mode("overwrite").partitionBy("key_bucket").parquet(_batch_path(sink, batch_id))
+        rows.unpersist()
 
     writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
