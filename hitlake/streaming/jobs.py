@@ -125,25 +125,38 @@ def read_event_dedup(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select("id", "site_id", "idempotency_hash", "received_at")
 
 
-INGEST_SCHEMA = "request_id long, collector string, outcome string, reason string, site_id long, event_id string"
+INGEST_SCHEMA = ("request_id long, collector string, outcome string, reason string, site_id long, event_id string, "
+                 "key_bucket int")
 
 
 def start_collector_ingest(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame, sink: str,
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Judge every request of each micro-batch; server duplicates also against earlier batches."""
+    """Judge every request of each micro-batch; server duplicates also against earlier batches.
+
+    The outcome table is partitioned by a hash bucket of the event id, so the
+    check against earlier accepted server events reads only the buckets of
+    the batch's event ids.
+    """
     spark = requests.sparkSession
+    bucket = F.pmod(F.xxhash64("event_id"), F.lit(KEY_BUCKETS)).cast("int")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        ids = batch.filter(F.col("collector") == "server").select(
+            F.get_json_object("body", "$.event_id").alias("event_id")).filter(F.col("event_id").isNotNull())
+        buckets = [r.b for r in ids.select(bucket.alias("b")).distinct().collect()]
         before = _stored(spark, sink, INGEST_SCHEMA, batch_id).filter(
-            (F.col("collector") == "server") & (F.col("outcome") == "accepted")).select("site_id", "event_id")
+            F.col("key_bucket").isin(buckets) & (F.col("collector") == "server")
+            & (F.col("outcome") == "accepted")).select("site_id", "event_id")
+        server_out = ingest.judge_server(batch, sites, defs, goals, before).select(
+            "request_id", "collector", "outcome", "reason", "site_id", "event_id")
         browser = ingest.judge_browser(batch, sites, defs, goals).select(
             "request_id", "collector", "outcome", "reason", "site_id", F.lit(None).cast("string").alias("event_id"))
-        server = ingest.judge_server(batch, sites, defs, goals, before).select(
-            "request_id", "collector", "outcome", "reason", "site_id", "event_id")
         bot = ingest.judge_bot(batch, sites).select(
             "request_id", "collector", "outcome", "reason", "site_id", F.lit(None).cast("string").alias("event_id"))
-        browser.unionByName(server).unionByName(bot).write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+        out = browser.unionByName(server_out).unionByName(bot).withColumn(
+            "key_bucket", F.when(F.col("event_id").isNotNull(), bucket).otherwise(F.lit(-1)))
+        out.write.mode("overwrite").partitionBy("key_bucket").parquet(_batch_path(sink, batch_id))
         batch.unpersist()
 
     writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
