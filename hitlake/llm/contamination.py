@@ -13,7 +13,7 @@ from hitlake.llm.text import Words, read_table, slices, split_words
 
 HALF = 16  # a passage is two neighbouring runs of so many words; the next one starts with the second
 COMMON = 3.0  # words with a lower inverse document frequency (natural logarithm) don't steer the retrieval
-COSINE = 0.45
+COSINE = 0.4
 OVERLAP = 0.7
 ANSWER = 0.5
 ITEMS_PER_SPACE = 256
