@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, size: int = 3, radius: int = 2) -> DataFram
     runs = nodes.where("node is not null").select(F.explode(keys).alias("key"), "fingerprint", "node")
     links = runs.repartition("key").sortWithinPartitions("key").mapInArrow(_link_runs(radius), "a long, b long")
     found = nodes.join(components(links), "node", "left")
-    found = found.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    found = materialize(found.select("fingerprint", F.coalesce("component", "node").alias("component_id")), "groups")
     return prints.join(found, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
