@@ -93,6 +93,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(mixed(codes), np.searchsorted(starts, offsets), starts, ends)
 
 
+def stems(texts: pa.Array, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first ``size`` bytes of the words that are longer, and the places of those words."""
+    letters, long = _LETTERS[raw(texts)[0]], np.flatnonzero(words.ends - words.starts > size)
+    codes = np.full(len(long), size, np.uint64)
+    for k in range(size):
+        codes = codes * _ODD + letters[words.starts[long] + k]
+    return mixed(codes), long
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, and each text's bounds among them. A shorter text has none."""
     n = len(words.codes) - size + 1
