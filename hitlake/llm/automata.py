@@ -82,10 +82,14 @@ class Automaton:
                     self.next[a][char] = t
 
     def bits(self, text: str) -> float:
-        """Log2 of the probability that the automaton writes this text."""
+        """Log2 of the probability that the automaton writes this text.
+
+        A symbol that no example had there has the probability ``UNSEEN``; reading goes on after the usual symbol.
+        """
         state, total = 0, 0.0
         for char in map(symbol, text):
-            n = self.left[state][char] if state is not None else 0
-            total += math.log2(max(UNSEEN, n / self.passed[state])) if n else math.log2(UNSEEN)
-            state = self.next[state].get(char) if n else None
-        return total + math.log2(max(UNSEEN, self.ended[state] / self.passed[state]) if state is not None else UNSEEN)
+            total += math.log2(max(UNSEEN, self.left[state][char] / self.passed[state]))
+            if char not in self.next[state] and self.next[state]:
+                char = self.left[state].most_common(1)[0][0]
+            state = self.next[state].get(char, state)
+        return total + math.log2(max(UNSEEN, self.ended[state] / self.passed[state]))
