@@ -7,6 +7,7 @@ from collections import Counter
 from typing import Iterable
 
 UNSEEN = 1e-4
+SUPPORT = 3
 
 
 def symbol(char: str) -> str:
@@ -84,12 +85,14 @@ class Automaton:
     def bits(self, text: str) -> float:
         """Log2 of the probability that the automaton writes this text.
 
-        A symbol that no example had there has the probability ``UNSEEN``; reading goes on after the usual symbol.
+        A symbol that fewer than ``SUPPORT`` examples had there has the probability ``UNSEEN``, so single examples aren't
+        remembered; reading goes on after the usual symbol.
         """
         state, total = 0, 0.0
         for char in map(symbol, text):
-            total += math.log2(max(UNSEEN, self.left[state][char] / self.passed[state]))
-            if char not in self.next[state] and self.next[state]:
+            seen = self.left[state][char]
+            total += math.log2(max(UNSEEN, seen / self.passed[state] if seen >= SUPPORT else 0))
+            if seen < SUPPORT and self.next[state]:
                 char = self.left[state].most_common(1)[0][0]
             state = self.next[state].get(char, state)
         return total + math.log2(max(UNSEEN, self.ended[state] / self.passed[state]))
