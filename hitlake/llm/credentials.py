@@ -61,7 +61,7 @@ def learn_formats(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, per_kind:
             for text in batch.column("text").to_pylist():
                 matches = list(fixed_matches(text or ""))
                 found.update((kind, secret) for kind, _, _, secret in matches if kind != HEX)
-                found.update((WORDS, m[0]) for m in CANDIDATE.finditer(text or "") if not any(s < m.end() and m.start() < e for _, s, e, _ in matches))
+                found.update((WORDS, m[0]) for m in CANDIDATE.finditer(text or "") if m[0].isalpha())
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], ["kind", "example"])
 
     found = docs.where(hash_share("doc_id") < share).select("text").mapInArrow(examples, "kind string, example string").distinct()
@@ -82,11 +82,11 @@ def likelihood(automata: dict[str, Automaton], text: str) -> float | None:
 
 
 def find_spans(text: str, automata: dict[str, Automaton]) -> list[Span]:
-    """All spans in order of their start. A learned one has a digit and overlaps none of the fixed patterns' spans."""
+    """All spans in order of their start. A learned one has letters and digits and overlaps none of the fixed patterns' spans."""
     spans = [Span(kind, start, end, likelihood(automata, secret)) for kind, start, end, secret in fixed_matches(text)]
     fixed = list(spans)
     for match in CANDIDATE.finditer(text):
-        if any(c.isdigit() for c in match[0]) and not any(s.start < match.end() and match.start() < s.end for s in fixed):
+        if any(c.isdigit() for c in match[0]) and any(c.isalpha() for c in match[0]) and not any(s.start < match.end() and match.start() < s.end for s in fixed):
             bits = likelihood(automata, match[0])
             if bits is not None and bits >= MARGIN_BITS:
                 spans.append(Span(LEARNED, match.start(), match.end(), bits))
