@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from hitlake.llm.text import hash_share, raw, read_table, slices
 
 FEATURES = 4096
-TEXTS_PER_LANGUAGE = 800
-TEXTS = 4000
+TEXTS_PER_LANGUAGE = 500
+TEXTS = 2400
 AMBIGUOUS = 0.05
 UNKNOWN = "und"
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b if b >= 97 else 32 for b in range(256)], np.uint32)
