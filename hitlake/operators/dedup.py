@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.plans.joins import small
 from hitlake.session import materialize, scratch_path
 from hitlake.sources import tables
 
@@ -21,7 +20,7 @@ def first_of_keys(events: DataFrame) -> DataFrame:
                                .select("id", "site_id", "idempotency_hash", "received_at"))
     firsts = keyed.groupBy("site_id", "idempotency_hash").agg(
         F.min(F.struct("received_at", "id")).alias("_first"))
-    out = keyed.join(small(firsts), ["site_id", "idempotency_hash"])
+    out = keyed.join(firsts, ["site_id", "idempotency_hash"])
     first_id = F.col("_first.id")
     return out.select("id", "site_id", "idempotency_hash", first_id.alias("first_id"),
                       (F.col("id") != first_id).alias("is_duplicate"))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window as W
 from pyspark.sql import functions as F
 
 from hitlake.operators.folds import ordered_fold
-from hitlake.plans.joins import small
 from hitlake.sources import tables
 
 # Per-minute limits by action: (per source, global, per client or None).
@@ -48,7 +47,7 @@ def first_n(rows: DataFrame, group: list[str], limit: Column, cap: int) -> DataF
            .withColumn("_pos", F.row_number().over(order)).filter(F.col("_pos") <= cap)
            .filter(F.col("_pos") <= F.col("_lim")))
     thresholds = top.groupBy(*group).agg(F.max(F.struct("requested_at", "request_id")).alias("_last"))
-    joined = rows.join(small(thresholds), group, "left")
+    joined = rows.join(thresholds, group, "left")
     inside = F.struct("requested_at", "request_id") <= F.col("_last")
     return joined.withColumn("_pass", F.coalesce(inside, F.lit(False))).drop("_last")
 

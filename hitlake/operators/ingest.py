@@ -23,7 +23,6 @@ from hitlake.functions.keyed_hash import daily_key_pads, hmac_hex, key_pads
 from hitlake.operators.catalog import EVENT_NAME_PATTERN
 from hitlake.operators.folds import ordered_fold
 from hitlake.plans import periods
-from hitlake.plans.joins import small
 from hitlake.session import materialize, scratch_path
 from hitlake.sources import tables
 
@@ -70,7 +69,7 @@ def with_fields(df: DataFrame) -> DataFrame:
     # array, while trailing content after the object ('{...}{...}', '{...} x'),
     # which the JSON reader would otherwise ignore, fails the parse.
     wrapped = F.when(F.spark_partition_id() >= 0, F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))))
-    df = tables.spread(df).withColumn("_wrapped", wrapped)
+    df = df.withColumn("_wrapped", wrapped)
     single = F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
     df = df.withColumn("_v", F.when(single, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))).drop("_wrapped")
     cols = []
@@ -181,7 +180,7 @@ def site_keys(sites: DataFrame) -> DataFrame:
 
 def resolve_sites(requests: DataFrame, sites: DataFrame, key: Column) -> DataFrame:
     """Adds ``site_id`` (NULL when the key matches no active site of that collector)."""
-    keys = small(site_keys(sites))
+    keys = site_keys(sites)
     return requests.withColumn("_key", key).join(
         keys, (requests["collector"] == keys["collector"]) & (F.col("_key") == keys["key"]), "left") \
         .drop(keys["collector"]).drop("key", "_key")
@@ -216,9 +215,9 @@ def client_ip_resolve(spark: SparkSession, base: str, trust_proxy: bool = True)
 
 def with_visitor_hash(df: DataFrame, sites: DataFrame, secret: str) -> DataFrame:
     """Adds ``visitor_hash`` to requests with a resolved ``site_id`` (keyed by the site's public key and day)."""
-    keys = small(sites.filter(F.col("is_active")).select("site_id", "public_key"))
+    keys = sites.filter(F.col("is_active")).select("site_id", "public_key")
     df = df.join(keys, "site_id").withColumn("day", F.date_format("received_at", "yyyy-MM-dd"))
-    day_pads = small(daily_key_pads(df, secret))
+    day_pads = daily_key_pads(df, secret)
     df = with_client_ip(df)
     msg = F.concat_ws("|", F.col("public_key"), F.col("client_ip"), F.coalesce(F.col("user_agent"), F.lit("")))
     return df.join(day_pads, "day").withColumn("visitor_hash", hmac_hex(F.col("inner"), F.col("outer"), msg)) \
@@ -243,8 +242,8 @@ def with_actor_hashes(df: DataFrame, sites: DataFrame) -> DataFrame:
     Needs ``site_id`` and the extracted body fields; the per-site key pads are
     a broadcast of the (site-sized) key table.
     """
-    keys = small(sites.filter(F.col("is_active")).select("site_id", F.col("server_event_key").alias("skey")))
-    pads = small(key_pads(keys, "skey"))
+    keys = sites.filter(F.col("is_active")).select("site_id", F.col("server_event_key").alias("skey"))
+    pads = key_pads(keys, "skey")
     df = df.join(keys, "site_id").join(pads, "skey")
     actor = F.coalesce(jstr("$.actor_id"), F.lit(""))
     return (df.withColumn("actor_hash", F.when(actor == "", F.lit("")).otherwise(
@@ -268,7 +267,7 @@ def actor_idempotency_hash(spark: SparkSession, base: str) -> DataFrame:
 # Actor tokens: HS256 JWTs signed with the site's server key, audience and
 # issuer fixed, 30 s clock leeway, at most one hour between iat and exp,
 # subject a 64-hex actor hash.
-TOKEN_AUDIENCE = "sitehits"
+TOKEN_AUDIENCE = "web-analytics"
 TOKEN_LEEWAY_SECONDS = 30
 TOKEN_MAX_LIFE_SECONDS = 3600
 ACTOR_HASH_PATTERN = r"^[0-9a-f]{64}$"
@@ -282,7 +281,7 @@ def _b64url(part: Column) -> Column:
 
 
 def actor_from_token(token: Column, server_key_inner: Column, server_key_outer: Column, public_key: Column,
-                     now: Column) -> Column:
+                     now: Column, audience: str = TOKEN_AUDIENCE) -> Column:
     """Actor hash carried by a valid token, else ''."""
     parts = F.split(token, r"\.")
     header_b64, payload_b64, sig_b64 = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
@@ -291,9 +290,9 @@ def actor_from_token(token: Column, server_key_inner: Column, server_key_outer:
     claims = F.try_parse_json(claims_text)
     iss = F.try_variant_get(claims, "$.iss", "string")
     aud_t = F.schema_of_variant(F.try_variant_get(claims, "$.aud", "variant"))
-    aud_ok = F.when(aud_t == "STRING", F.try_variant_get(claims, "$.aud", "string") == TOKEN_AUDIENCE) \
+    aud_ok = F.when(aud_t == "STRING", F.try_variant_get(claims, "$.aud", "string") == audience) \
         .when(aud_t.startswith("ARRAY"), F.array_contains(F.try_variant_get(claims, "$.aud", "array<string>"),
-                                                          TOKEN_AUDIENCE))
+                                                          audience))
     sub = F.try_variant_get(claims, "$.sub", "string")
     iat = F.try_variant_get(claims, "$.iat", "bigint")
     exp = F.try_variant_get(claims, "$.exp", "bigint")
@@ -318,8 +317,8 @@ def server_key_pads(sites: DataFrame) -> DataFrame:
 
 def with_token_actor(df: DataFrame, sites: DataFrame, token: Column) -> DataFrame:
     """Adds ``actor_hash`` from the request's actor token ('' without a valid one); needs ``site_id``."""
-    signer = small(server_key_pads(sites).select("site_id", F.col("public_key").alias("_issuer"),
-                                                 F.col("inner").alias("_k_inner"), F.col("outer").alias("_k_outer")))
+    signer = server_key_pads(sites).select("site_id", F.col("public_key").alias("_issuer"),
+                                                 F.col("inner").alias("_k_inner"), F.col("outer").alias("_k_outer"))
     df = df.withColumn("_token", F.coalesce(token, F.lit(""))).join(signer, "site_id", "left")
     actor = F.when(F.col("_token") == "", F.lit("")).otherwise(F.coalesce(actor_from_token(
         F.col("_token"), F.col("_k_inner"), F.col("_k_outer"), F.col("_issuer"), F.col("received_at")), F.lit("")))
@@ -334,7 +333,9 @@ def token_actors(requests: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def actor_token_verify(spark: SparkSession, base: str) -> DataFrame:
-    return token_actors(tables.read(spark, base, "collector_requests"), tables.tracked_sites(spark, base))
+    """Actors of all browser requests: those of signed-in visitors are stored in a table of their own."""
+    requests = tables.read(spark, base, "collector_requests").unionByName(tables.read(spark, base, "identified_requests"))
+    return token_actors(requests, tables.tracked_sites(spark, base))
 
 
 def device_details(spark: SparkSession, base: str) -> DataFrame:
@@ -400,6 +401,16 @@ def sanitize_referrer(spark: SparkSession, base: str) -> DataFrame:
     return df.select("request_id", *referrer_fields())
 
 
+def _float_text(text: Column) -> Column:
+    """A rendered number with an exponent as plain digits from 0.0001 to below 1e16, else like '1e-05' or '1e+16'."""
+    mantissa = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$", "")
+    power = F.substring_index(text, "E", -1).try_cast("int")
+    digits = F.format_string("%02d", F.abs(power))
+    plain = F.regexp_replace(text.try_cast("decimal(38,21)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(~F.contains(text, F.lit("E")), text).when(power.between(-4, 15), plain).otherwise(
+        F.concat(mantissa, F.when(power < 0, F.lit("e-")).otherwise(F.lit("e+")), digits))
+
+
 def properties_fields() -> tuple[Column, Column]:
     """(valid, compact JSON text or NULL) of the body's property map."""
     raw = F.coalesce(F.get_json_object(F.col("body"), "$.properties"), F.lit("{}"))
@@ -409,6 +420,7 @@ def properties_fields() -> tuple[Column, Column]:
         F.lower(e["t"]["key"]).alias("key"),
         F.substring(F.when(e["t"]["value"].isNull(), F.lit(""))
                     .when(F.schema_of_variant(e["v"]["value"]) == "BOOLEAN", F.initcap(e["t"]["value"]))
+                    .when(F.schema_of_variant(e["v"]["value"]).rlike("^(DOUBLE|FLOAT|DECIMAL)"), _float_text(e["t"]["value"]))
                     .otherwise(e["t"]["value"]), 1, 255).alias("value")))
     valid = (F.size(texts) <= MAX_PROPERTIES) & F.forall(entries, lambda e: e["key"].rlike(PROPERTY_KEY_PATTERN))
     rev = F.reverse(entries)
@@ -426,19 +438,24 @@ def sanitize_properties(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _value_text() -> Column:
+    """The value as text, exactly: a number is read as a decimal, or as it is rendered if it has over 12 places."""
     t = jtype("$.value")
+    exact = F.from_json(F.col("body"), "value decimal(38,12)")["value"].cast("string")
+    exact = F.regexp_replace(F.regexp_replace(exact, r"0+$", ""), r"\.$", "")
+    rendered = F.get_json_object(F.col("body"), "$.value")
+    number = F.when(F.abs(rendered.try_cast("double") - exact.try_cast("double")) > 0, rendered).otherwise(F.coalesce(exact, rendered))
     return F.when(t == "STRING", F.regexp_replace(jstr("$.value"), r"^\s+|\s+$", "")) \
-        .when(t.isNotNull() & (t != "VOID"), F.get_json_object(F.col("body"), "$.value"))
+        .when(t.isNotNull() & (t != "VOID"), number)
 
 
 def metric_checks(defs: DataFrame, goals: DataFrame, df: DataFrame) -> DataFrame:
     """Adds metric_reason ('' when fine) and canonical metric_unit for custom events of resolved sites."""
-    d = small(defs.select("site_id", "event_name", F.col("aggregation").alias("def_agg"),
-                          F.col("unit").alias("def_unit")))
+    d = defs.select("site_id", "event_name", F.col("aggregation").alias("def_agg"),
+                          F.col("unit").alias("def_unit"))
     steps = goals.select("site_id", F.explode(F.array("start_event", "goal_event")).alias("event_name")) \
         .distinct().withColumn("is_step", F.lit(True))
     df = df.withColumn("event_name", F.coalesce(jstr("$.event_name"), F.lit(""))) \
-        .join(d, ["site_id", "event_name"], "left").join(small(steps), ["site_id", "event_name"], "left")
+        .join(d, ["site_id", "event_name"], "left").join(steps, ["site_id", "event_name"], "left")
     text = _value_text()
     unit = F.coalesce(jstr("$.unit"), F.lit(""))
     has_value = text.isNotNull()
@@ -479,7 +496,7 @@ def metric_contract(spark: SparkSession, base: str) -> DataFrame:
 
 
 def with_patterns(df: DataFrame, sites: DataFrame) -> DataFrame:
-    return df.join(small(sites.select("site_id", "allowed_domains")), "site_id", "left")
+    return df.join(sites.select("site_id", "allowed_domains"), "site_id", "left")
 
 
 def domain_allow(spark: SparkSession, base: str) -> DataFrame:

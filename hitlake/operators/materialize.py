@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from hitlake.operators import archive, traffic
 from hitlake.plans import periods
-from hitlake.plans.joins import small
 from hitlake.session import scratch_path
 from hitlake.sources import tables
 
@@ -28,7 +27,7 @@ REPORTS = ["overview", "breakdowns", "timeseries"]
 def _site_reports(spark: SparkSession, base: str, period: str, now, stale_sites: DataFrame) -> DataFrame:
     """(site_id, report, payload JSON) for the stale sites and one period."""
     rows = traffic.per_site_window_rows(spark, base, period, now, previous=True) \
-        .join(small(stale_sites), "site_id", "left_semi")
+        .join(stale_sites, "site_id", "left_semi")
     browser = rows.filter(F.col("source") == "browser")
     ov = traffic._compare(traffic._metric_values(traffic._traffic_aggregates(browser, ["is_current", "site_id"])),
                           ["site_id"])
@@ -39,7 +38,7 @@ def _site_reports(spark: SparkSession, base: str, period: str, now, stale_sites:
                                  ["sid"], 8)
     cube_json = cube.groupBy(F.col("sid").alias("site_id")).agg(F.to_json(F.sort_array(F.collect_list(
         F.struct("dimension", "rank", "label", "count", "percentage")))).alias("payload"))
-    tz = small(tables.tracked_sites(spark, base).select("site_id", "timezone"))
+    tz = tables.tracked_sites(spark, base).select("site_id", "timezone")
     days = cur.filter(F.col("source") == "browser").join(tz, "site_id").withColumn(
         "bucket", F.date_format(F.date_trunc("DAY", F.from_utc_timestamp(F.col("occurred_at"), F.col("timezone"))),
                                 "yyyy-MM-dd HH:mm:ss"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from hitlake.functions.numbers import decimal_text, share
 from hitlake.plans import periods
-from hitlake.plans.joins import small
 from hitlake.sources import tables
 
 VALUE_TYPE = "decimal(30,6)"
@@ -21,17 +20,17 @@ VALUE_TYPE = "decimal(30,6)"
 
 def _active_dimension(spark: SparkSession, base: str, name: str) -> DataFrame:
     active = tables.active_sites(spark, base).select("site_id")
-    return tables.read(spark, base, name).join(small(active), "site_id", "left_semi")
+    return tables.read(spark, base, name).join(active, "site_id", "left_semi")
 
 
 def product_metrics(spark: SparkSession, base: str, now=periods.DEFAULT_NOW,
                     period: str = "last30d") -> DataFrame:
     """One row per definition of an active site over that site's own window."""
-    defs = small(_active_dimension(spark, base, "metric_definitions").select(
-        "site_id", "event_name", "aggregation", "unit"))
+    defs = _active_dimension(spark, base, "metric_definitions").select(
+        "site_id", "event_name", "aggregation", "unit")
     lower, upper = periods.scan_bounds(period, now)
     sites = tables.active_sites(spark, base).select("site_id", "timezone")
-    wins = small(periods.site_windows(sites, period, now).select("site_id", "start_at", "end_at"))
+    wins = periods.site_windows(sites, period, now).select("site_id", "start_at", "end_at")
     ev = tables.analytics_events(spark, base).filter(tables.in_range("occurred_at", lower, upper))
     ev = tables.visible(ev.filter(F.col("event_type") == "custom")).select(
         "id", "site_id", "event_name", "occurred_at", "actor_hash", "metric_value")
@@ -70,10 +69,10 @@ def activation_funnel(spark: SparkSession, base: str, now=periods.DEFAULT_NOW,
     after it (and before now) is an as-of forward join on (site, actor).
     """
     now_lit = F.lit(periods.utc_naive(periods.parse_now(now)))
-    goals = small(_active_dimension(spark, base, "activation_goals").select(
-        "site_id", "start_event", "goal_event"))
+    goals = _active_dimension(spark, base, "activation_goals").select(
+        "site_id", "start_event", "goal_event")
     sites = tables.active_sites(spark, base).select("site_id", "timezone")
-    wins = small(periods.site_windows(sites, period, now).select("site_id", "start_at", "end_at"))
+    wins = periods.site_windows(sites, period, now).select("site_id", "start_at", "end_at")
     ev = tables.visible(tables.analytics_events(spark, base).filter(
         (F.col("event_type") == "custom") & (F.col("actor_hash") != "")))
     ev = ev.select("id", "site_id", "actor_hash", "event_name", "occurred_at").join(goals, "site_id")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from hitlake.functions.labels import DIMENSIONS, breakdown_spec
 from hitlake.functions.numbers import delta_pct, share
 from hitlake.plans import periods
-from hitlake.plans.joins import small
 from hitlake.plans.scope import clamp_limit, resolve_scope
 from hitlake.sources import tables
 
@@ -52,7 +51,7 @@ def per_site_window_rows(spark: SparkSession, base: str, period: str, now, previ
     """
     lower, upper = periods.scan_bounds(period, now, previous)
     sites = tables.active_sites(spark, base).select("site_id", "timezone")
-    wins = small(periods.site_windows(sites, period, now).drop("timezone"))
+    wins = periods.site_windows(sites, period, now).drop("timezone")
     ev = tables.analytics_events(spark, base)
     ev = tables.visible(ev.filter(tables.in_range("occurred_at", lower, upper))).select(*columns)
     ev = ev.join(wins, "site_id")
@@ -138,7 +137,7 @@ def sites_overview(spark: SparkSession, base: str, now=periods.DEFAULT_NOW, peri
     sites = tables.active_sites(spark, base)
     if owner is not None:
         sites = sites.filter(F.col("owner_id") == F.lit(owner))
-    sites = small(sites.select("site_id", "slug"))
+    sites = sites.select("site_id", "slug")
     ev = tables.analytics_events(spark, base)
     ev = tables.visible(ev.filter(tables.in_range("occurred_at", w.previous_start, w.end)))
     ev = ev.filter(F.col("source") == "browser").join(sites.select("site_id"), "site_id", "left_semi")
@@ -209,8 +208,12 @@ def breakdown(spark: SparkSession, base: str, dimension: str, now=periods.DEFAUL
     limit = clamp_limit(limit)
     scope = resolve_scope(spark, base, site)
     w = periods.resolve(period, scope.timezone, now)
-    rows = scoped_rows(spark, base, scope, w.start, w.end)
-    out = ranked_counts(dimension_entries(rows, [dimension]).withColumn("all", F.lit(0)), ["all"], limit)
+    label, applies, by_session = breakdown_spec(dimension)
+    key = F.col("session_id") if by_session else F.lit(None).cast("string")
+    columns = ["id", "site_id", F.lit(dimension).alias("dimension"), label.alias("label"), F.lit(by_session).alias("by_session"),
+               key.alias("skey")]  # all that is shuffled when copies are removed
+    rows = scoped_rows(spark, base, scope, w.start, w.end, columns, where=applies)
+    out = ranked_counts(rows.withColumn("all", F.lit(0)), ["all"], limit)
     return out.select("rank", "label", "count", "percentage")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlake.plans import periods
-from hitlake.plans.joins import small
 from hitlake.sources import tables
 
 
@@ -26,7 +25,7 @@ class Scope:
         if self.site_id is not None:
             return df.filter(F.col("site_id") == F.lit(self.site_id))
         active = tables.active_sites(spark, base).select("site_id")
-        return df.join(small(active), "site_id", "left_semi")
+        return df.join(active, "site_id", "left_semi")
 
 
 def resolve_scope(spark: SparkSession, base: str, site: str = "all") -> Scope:

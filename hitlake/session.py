@@ -57,8 +57,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (a local session, a test) is a private
-    temporary folder created and registered as the checkpoint directory.
+    Only a local session may lack the setting: a private temporary folder is
+    then created and registered as the checkpoint directory.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -68,6 +68,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="hitlake-ckpt-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -77,17 +77,3 @@ def in_range(col: str, start, end) -> Column:
 def visible(df: DataFrame) -> DataFrame:
     """Rows counted by visitor-facing metrics: automation score below the threshold."""
     return df.filter(F.col("automation_score") < AUTOMATION_THRESHOLD)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer splits than that.
-
-    A table stored as one small file (one row group) is read by a single task;
-    for row-heavy work such as parsing request bodies a round-robin
-    repartition to the default parallelism pays for itself.  Inputs that
-    already arrive in enough splits are left as they are (no extra shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

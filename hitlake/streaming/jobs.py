@@ -10,6 +10,7 @@ per key.  Late rows are accepted up to 7 days after occurrence (plus the
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,9 @@ def _stored(spark: SparkSession, root: str, schema: str, before: int | None = No
     """Rows written by earlier micro-batches (all but ``before`` and later)."""
     try:
         df = spark.read.parquet(root)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema + ", batch_id int")
     return df if before is None else df.filter(F.col("batch_id") < before)
 
@@ -41,7 +44,8 @@ def last_hour_counts(events: DataFrame) -> DataFrame:
                     & (F.col("visitor_hash") != ""))
             .withColumn("minute", F.date_trunc("MINUTE", "occurred_at"))
             .dropDuplicatesWithinWatermark(["site_id", "minute", "visitor_hash"]))
-    return rows.groupBy("site_id", "minute").agg(F.count(F.lit(1)).alias("visitors"))
+    counts = rows.groupBy("site_id", F.window("occurred_at", "1 minute")).agg(F.count(F.lit(1)).alias("visitors"))
+    return counts.select("site_id", F.col("window.start").alias("minute"), "visitors")
 
 
 def start_last_hour(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

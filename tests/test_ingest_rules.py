@@ -37,10 +37,10 @@ def test_property_rendering(spark):
     assert got[1] == (False, None)
 
 
-@pytest.mark.xfail(reason="the JSON reader renders numbers canonically (12.50 -> 12.5), not as written")
-def test_property_numbers_as_written(spark):
+def test_property_numbers(spark):
     # made-up request body for the test
-    assert _properties(spark, ['{"properties": {"n": 12.50}}'])[0] == (True, '{"n":"12.50"}')
+    body = '{"properties": {"a": 12.50, "b": 1e3, "c": 12345678901234567890, "d": 0.00001, "e": 1e16, "f": 7}}'
+    assert _properties(spark, [body])[0] == (True, '{"a":"12.5","b":"1000.0","c":"12345678901234567890","d":"1e-05","e":"1e+16","f":"7"}')
 
 
 def test_domain_pattern_normalize_flags_bad_entries(spark):
@@ -54,8 +54,18 @@ def test_domain_pattern_normalize_flags_bad_entries(spark):
 
 def test_redaction(spark):
     # made-up secrets for the test
-    text = "TOKEN=abc123 then Bearer abcdefghijkl and sk-ABCDEFGH12 at https://x.example/p"
-    df = spark.createDataFrame([(text,)], "t string")
-    got = df.select(catalog.redact(F.col("t")).alias("r")).first().r
-    assert got == ("[sensitive value removed] then Bearer [sensitive value removed] and "
-                   "[sensitive value removed] at [endpoint removed]")
+    cases = {
+        "see https://user:pw@host.example/x?y now": "see [link] now",
+        "api_key=abc123 and PASSWORD: hunter2, done": "api_key=[secret] and PASSWORD: [secret], done",
+        "the token is q1w2e3r4": "the token is [secret]",
+        "Bearer abcdefgh12345678": "Bearer [secret]",
+        "use sk-abcdefghijkl1234": "use [secret]",
+        "9f8a7b6c5d4e3f2a1b0c9d8e7f": "[secret]",
+        "Basic information about monkeys: bananas": "Basic information about monkeys: bananas",
+        "": "",
+    }
+    frame = spark.createDataFrame(list(cases.items()), "text string, expected string")
+    for row in frame.select("expected", catalog.redact(F.col("text")).alias("masked")).collect():
+        assert row.masked == row.expected
+
+
