@@ -95,9 +95,9 @@ def crawl_gaps(spark: SparkSession, base: str, now=periods.DEFAULT_NOW, period:
 ACTOR_RETENTION_SQL = """
 WITH a AS (
   SELECT DISTINCT e.site_id, e.actor_hash, s.timezone,
-         CAST(date_trunc('week', timezone(s.timezone, timezone('UTC', e.occurred_at))) AS DATE) AS week
+         CAST(date_trunc('week', timezone(s.timezone, e.occurred_at)) AS DATE) AS week
   FROM analytics_events e JOIN tracked_sites s USING (site_id)
-  WHERE s.is_active AND e.actor_hash <> '' AND e.automation_score < 80 AND e.occurred_at < TIMESTAMP '2027-01-01'
+  WHERE s.is_active AND e.actor_hash <> '' AND e.automation_score < 80 AND e.occurred_at < TIMESTAMPTZ '2027-01-01 00:00:00+00'
 ), c AS (
   SELECT *, min(week) OVER (PARTITION BY site_id, actor_hash) AS cohort_week FROM a
 ), z AS (
