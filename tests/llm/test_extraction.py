@@ -1,3 +1,5 @@
+import numpy as np
+
 from hitlake.llm import licenses, pages
 from hitlake.llm.license_texts import LICENSE_TEXTS
 
@@ -24,7 +26,7 @@ def test_main_text_without_everything_else(spark):
 
 def test_nothing_inside_a_dropped_node_is_kept():
     nodes = pages.parse("<div>a<section>b<p>c</p></section></div><p>d</p>")
-    kept = pages.decode(nodes, __import__("numpy").array([1.0, 1.0, -9.0, 1.0, 1.0]))
+    kept = pages.decode(nodes, np.array([1.0, 1.0, -9.0, 1.0, 1.0]))
     assert pages.main_text(nodes, kept) == "a d"
 
 
