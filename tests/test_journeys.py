@@ -60,3 +60,13 @@ def test_smallest_range_wins(spark):
             expected[text] = min(inside)[1]
     got = places.locate(spark.createDataFrame([(w,) for w in wanted * 2], "client_ip string"), frame).collect()
     assert {r.client_ip: r.country_code for r in got} == expected and len(got[0].city_name) == 100
+
+
+def test_pages_that_crawlers_miss(spark, tmp_path):
+    view = lambda i, path: (i, 1, "browser", "pageview", "", NOW - timedelta(days=1), "s", "", path, "", 0)
+    lake(spark, tmp_path, [view(1, "/a"), view(1, "/a"), view(2, "/a"), view(3, "/b"), view(4, "/c")])
+    hits = [(1, 1, "/a", NOW - timedelta(days=900), 200), (2, 1, "/a", NOW - timedelta(days=3), None), (3, 1, "/b", NOW - timedelta(days=5), 200),
+            (4, 1, "/b", NOW - timedelta(days=5), 404), (4, 1, "/b", NOW - timedelta(days=5), 404), (5, 1, "/c", NOW + timedelta(days=1), 200)]
+    spark.createDataFrame(hits, "id long, site_id long, path string, occurred_at timestamp, status_code int").write.parquet(f"{tmp_path}/crawler_events.parquet")
+    got = {r.path: (r.pageviews, r.crawler_hits, r.last_status_code, r.state) for r in journeys.crawl_gaps(spark, str(tmp_path), now="2026-06-01T00:00:00Z").collect()}
+    assert got == {"/a": (2, 2, 200, "reachable"), "/b": (1, 2, 404, "failing"), "/c": (1, 0, None, "never_crawled")}
