@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window as W
 from pyspark.sql import functions as F
@@ -33,49 +35,35 @@ def _limit(index: int) -> Column:
     return expr
 
 
-def first_n(rows: DataFrame, group: list[str], limit: Column, cap: int) -> DataFrame:
-    """Flag the first ``limit`` rows of each group in (requested_at, request_id) order.
+def admit(requests: DataFrame) -> DataFrame:
+    """(request_id, admitted, refused_by) under the cascaded source, client and global budgets.
 
-    Only the first ``cap`` rows per group (cap = the largest limit) are ranked:
-    the ``row_number() <= cap`` filter lets Spark keep a partial top-``cap`` per
-    group on the map side, so a flood group never travels whole.  The last
-    admitted position per group then becomes a threshold joined back to all
-    rows, so the group's other rows are judged by a comparison, not a sort.
+    Only the first requests of each source can pass the source check. Spark
+    finds them with a partial ranking on the map side, so a flood from one
+    source never travels whole. The later budgets are running counts over
+    these few rows; a request that is not among them was refused 'source'.
     """
-    order = W.partitionBy(*group).orderBy("requested_at", "request_id")
-    top = (rows.select(*group, "requested_at", "request_id", limit.alias("_lim"))
-           .withColumn("_pos", F.row_number().over(order)).filter(F.col("_pos") <= cap)
-           .filter(F.col("_pos") <= F.col("_lim")))
-    thresholds = top.groupBy(*group).agg(F.max(F.struct("requested_at", "request_id")).alias("_last"))
-    joined = rows.join(thresholds, group, "left")
-    inside = F.struct("requested_at", "request_id") <= F.col("_last")
-    return joined.withColumn("_pass", F.coalesce(inside, F.lit(False))).drop("_last")
-
-
-def admit(requests: DataFrame) -> DataFrame:
-    """(request_id, admitted, refused_by) under the cascaded source, client and global budgets."""
+    order = ["requested_at", "request_id"]
     rows = requests.select(
         "request_id", "requested_at", "action",
         F.date_trunc("MINUTE", "requested_at").alias("minute"),
         F.when(F.col("source_addr") == "", F.lit("unknown")).otherwise(F.col("source_addr")).alias("source"),
         F.when(F.col("client_id").isNotNull(), F.col("client_id").cast("string"))
-        .otherwise(F.col("subject")).alias("client_key"),
+        .otherwise(F.col("subject")).alias("client"),
         ((F.col("client_id").isNotNull() | (F.col("subject") != "")) & _limit(2).isNotNull()).alias("has_client"))
-    caps = [max(v[i] or 0 for v in ACTION_LIMITS.values()) for i in range(3)]
-    s1 = first_n(rows, ["action", "minute", "source"], _limit(0), caps[0]).withColumnRenamed("_pass", "src_ok")
-    passed = s1.filter("src_ok")
-    judged_client = first_n(passed.filter("has_client"), ["action", "minute", "client_key"], _limit(2), caps[2]) \
-        .select("request_id", F.col("_pass").alias("client_ok"))
-    s2 = passed.join(judged_client, "request_id", "left").withColumn(
-        "client_ok", F.coalesce(F.col("client_ok"), F.lit(True)))
-    s3 = first_n(s2.filter("client_ok"), ["action", "minute"], _limit(1), caps[1]) \
-        .select("request_id", F.col("_pass").alias("global_ok"))
-    out = s1.select("request_id", "src_ok").join(s2.select("request_id", "client_ok"), "request_id", "left") \
-        .join(s3, "request_id", "left")
-    refused = (F.when(~F.col("src_ok"), F.lit("source"))
-               .when(~F.col("client_ok"), F.lit("client"))
-               .when(~F.col("global_ok"), F.lit("global")).otherwise(F.lit("")))
-    return out.select("request_id", (refused == "").alias("admitted"), refused.alias("refused_by"))
+    most = max(limits[0] for limits in ACTION_LIMITS.values())
+    place = F.row_number().over(W.partitionBy("action", "minute", "source").orderBy(*order))
+    passed = rows.withColumn("_place", place).filter(F.col("_place") <= most).filter(F.col("_place") <= _limit(0))
+
+    place = F.row_number().over(W.partitionBy("action", "minute", "has_client", "client").orderBy(*order))
+    passed = passed.withColumn("client_ok", ~F.col("has_client") | (place <= _limit(2)))
+    earlier = F.count(F.when(F.col("client_ok"), 1)).over(
+        W.partitionBy("action", "minute").orderBy(*order).rowsBetween(W.unboundedPreceding, W.currentRow))
+    refused = F.when(~F.col("client_ok"), F.lit("client")).when(earlier > _limit(1), F.lit("global")).otherwise(F.lit(""))
+    judged = passed.select("request_id", refused.alias("refused_by"))
+    return requests.select("request_id").join(judged, "request_id", "left").select(
+        "request_id", F.coalesce(F.col("refused_by") == "", F.lit(False)).alias("admitted"),
+        F.coalesce("refused_by", F.lit("source")).alias("refused_by"))
 
 
 def fixed_window_admit(spark: SparkSession, base: str) -> DataFrame:
@@ -85,22 +73,29 @@ def fixed_window_admit(spark: SparkSession, base: str) -> DataFrame:
 def classify_replays(calls: DataFrame, days: int = REPLAY_DAYS) -> DataFrame:
     """first / replayed / conflict per keyed call, with records expiring after ``days``.
 
-    A chained expiry makes each decision depend on the record the previous
-    decisions left, so it is an ordered fold per key over sorted partitions.
+    A key's first call leaves a record that decides all calls until it
+    expires. Only later calls depend on the records that decisions after the
+    first one left; these few go through an ordered fold over sorted partitions.
     """
+    keys = ["actor_id", "client_id", "tool_name", "key_digest"]
     horizon = int(timedelta(days=days).total_seconds() * 1_000_000)
-    df = calls.filter(F.col("key_digest") != "").select(
-        "actor_id", "client_id", "tool_name", "key_digest", F.unix_micros("created_at").alias("t"), "call_id",
-        "input_hash")
+    rows = calls.filter(F.col("key_digest") != "").select(*keys, F.unix_micros("created_at").alias("t"), "call_id", "input_hash")
+    firsts = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min(F.struct("t", "call_id", "input_hash")).alias("first"))
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    rows = rows.join(firsts, same_key)
+    expired = F.col("t") >= F.col("first.t") + horizon
+    outcome = F.when(F.col("call_id") == F.col("first.call_id"), F.lit("first")) \
+        .when(F.col("input_hash") == F.col("first.input_hash"), F.lit("replayed")).otherwise(F.lit("conflict"))
 
     def step(record, row):
-        _, _, _, _, t, call_id, input_hash = row
+        *_, t, call_id, input_hash = row
         if record is None or record[1] <= t:
             return (input_hash, t + horizon), (call_id, "first")
         return record, (call_id, "replayed" if input_hash == record[0] else "conflict")
 
-    return ordered_fold(df, ["actor_id", "client_id", "tool_name", "key_digest"], ["t", "call_id"], step,
-                        "call_id long, outcome string", lambda: None)
+    later = ordered_fold(rows.filter(expired).select(*keys, "t", "call_id", "input_hash"), keys, ["t", "call_id"], step,
+                         "call_id long, outcome string", lambda: None)
+    return rows.filter(~expired).select("call_id", outcome.alias("outcome")).unionByName(later)
 
 
 def replay_classify(spark: SparkSession, base: str) -> DataFrame:

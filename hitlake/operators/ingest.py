@@ -568,42 +568,57 @@ def judge_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals:
         *page_fields(), *referrer_fields())
 
 
-def ingest_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame, out_root: str,
-                   secret: str = "test-hash-secret") -> DataFrame:
-    """Judge, then write accepted events (38 columns) and the quarantine; returns (request_id, outcome, reason).
+def event_columns(**filled: Column) -> list[Column]:
+    """All stored event columns in order; those that a collector doesn't fill are empty or zero."""
+    def blank(name: str) -> Column:
+        if name.endswith(("_width", "_height")):
+            return F.lit(0)
+        return F.array().cast("array<string>") if name == "automation_reasons" else F.lit("")
+
+    filled.setdefault("automation_score", F.lit(0))
+    filled["automation_score"] = filled["automation_score"].cast("smallint")
+    return [filled.get(name, blank(name)).alias(name) for name in tables.EVENT_COLUMNS]
+
+
+def browser_events(judged: DataFrame, sites: DataFrame, secret: str) -> DataFrame:
+    """Stored events of the accepted browser requests.
 
-    The judged requests are materialized once; the visitor hash (per-day key
-    pads) and the token actor (per-site key pads) are computed on the
-    accepted rows with two small broadcast joins, without parsing again.
+    The visitor hash (per-day key pads) and the token actor (per-site key
+    pads) are computed on the accepted rows with two joins against small
+    tables, without parsing again.
     """
-    judged = materialize(judge_browser(requests, sites, defs, goals), "judged-browser")
     accepted = judged.filter(F.col("outcome") == "accepted")
-    acc = with_token_actor(with_visitor_hash(accepted, sites, secret), sites, F.col("_s_actor_token"))
-    events = acc.select(*browser_event_columns())
-    events.write.mode("append").option("compression", "zstd").parquet(f"{out_root}/analytics_events")
-    judged.filter(F.col("outcome") == "rejected").select("request_id", "received_at", "collector", "reason", "body") \
-        .write.mode("append").parquet(f"{out_root}/quarantine")
-    return judged.select("request_id", "outcome", "reason")
+    accepted = with_token_actor(with_visitor_hash(accepted, sites, secret), sites, F.col("_s_actor_token"))
+    device, browser, system = device_fields(F.col("user_agent"))
+    same = ["site_id", "event_type", "event_name", "occurred_at", "received_at", "visitor_hash", "actor_hash",
+            "metric_value", "metric_unit", "path", "referrer_domain", "referrer_path", *urls.UTM_FIELDS,
+            "automation_score", "automation_reasons", "properties"]
+    sizes = {f"{box}_{side}": jstr(f"$.{box}.{side}").try_cast("int")
+             for box in ("viewport", "screen") for side in ("width", "height")}
+    return accepted.select(*event_columns(
+        id=F.col("request_id"), source=F.lit("browser"), session_id=jstr("$.session_id"),
+        device=device, browser=browser, operating_system=system,
+        language=F.coalesce(jstr("$.language"), F.lit("")), client_timezone=F.coalesce(jstr("$.timezone"), F.lit("")),
+        **sizes, **{name: F.col(name) for name in same}))
+
+
+def quarantined(judged: DataFrame) -> DataFrame:
+    """Rejected requests with their reason and body."""
+    return judged.filter(F.col("outcome") == "rejected").select(
+        "request_id", "received_at", "collector", "reason", "body")
 
 
-def browser_event_columns() -> list[Column]:
-    """The 38 stored event columns of an accepted browser request."""
-    empty = F.lit("")
-    return [
-        F.col("request_id").alias("id"), "site_id", "event_type", "event_name", F.lit("browser").alias("source"),
-        "occurred_at", "received_at", F.coalesce(F.col("visitor_hash"), empty).alias("visitor_hash"),
-        jstr("$.session_id").alias("session_id"), F.coalesce(F.col("actor_hash"), empty).alias("actor_hash"),
-        empty.alias("idempotency_hash"),
-        "metric_value", "metric_unit", "path", "referrer_domain", "referrer_path", *urls.UTM_FIELDS,
-        empty.alias("country_code"), empty.alias("country_name"), empty.alias("region_code"),
-        empty.alias("region_name"), empty.alias("city_name"), *device_fields(F.col("user_agent")),
-        F.coalesce(jstr("$.language"), empty).alias("language"),
-        F.coalesce(jstr("$.timezone"), empty).alias("client_timezone"),
-        jstr("$.viewport.width").try_cast("int").alias("viewport_width"),
-        jstr("$.viewport.height").try_cast("int").alias("viewport_height"),
-        jstr("$.screen.width").try_cast("int").alias("screen_width"),
-        jstr("$.screen.height").try_cast("int").alias("screen_height"),
-        F.col("automation_score").cast("smallint"), "automation_reasons", "properties"]
+def _append(rows: DataFrame, path: str) -> None:
+    rows.write.mode("append").option("compression", "zstd").parquet(path)
+
+
+def ingest_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame, out_root: str,
+                   secret: str = "test-hash-secret") -> DataFrame:
+    """Judge, then write accepted events and the quarantine; returns (request_id, outcome, reason)."""
+    judged = materialize(judge_browser(requests, sites, defs, goals), "judged-browser")
+    _append(browser_events(judged, sites, secret), f"{out_root}/analytics_events")
+    _append(quarantined(judged), f"{out_root}/quarantine")
+    return judged.select("request_id", "outcome", "reason")
 
 
 def ingest_browser_events(spark: SparkSession, base: str) -> DataFrame:
@@ -654,22 +669,26 @@ def judge_server(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals:
     outcome = (F.when(F.col("_early").isNotNull(), F.lit("rejected")).when(duplicate, F.lit("duplicate"))
                .when(F.col("_late").isNotNull(), F.lit("rejected")).otherwise(F.lit("accepted")))
     reason = F.when(outcome == "rejected", F.coalesce(F.col("_early"), F.col("_late"))).otherwise(F.lit(""))
-    return df.withColumn("outcome", outcome).withColumn("reason", reason)
+    return df.withColumn("outcome", outcome).withColumn("reason", reason).withColumn(
+        "seen", F.col("site_id").isNotNull())
+
+
+def server_events(judged: DataFrame, sites: DataFrame) -> DataFrame:
+    """Stored events of the accepted server requests."""
+    same = ["site_id", "occurred_at", "received_at", "actor_hash", "idempotency_hash", "metric_value", "metric_unit",
+            "properties"]
+    return with_actor_hashes(judged.filter(F.col("outcome") == "accepted"), sites).select(*event_columns(
+        id=F.col("request_id"), event_type=F.lit("custom"), event_name=jstr("$.event_name"), source=F.lit("server"),
+        path=F.coalesce(jstr("$.path"), F.lit("")), **{name: F.col(name) for name in same}))
 
 
 def ingest_server(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame, out_root: str,
                   accepted_before: DataFrame | None = None) -> DataFrame:
+    """Judge, then write accepted events, the quarantine and each site's advanced server clock."""
     judged = materialize(judge_server(requests, sites, defs, goals, accepted_before).drop("_v"), "judged-server")
-    accepted = with_actor_hashes(judged.filter(F.col("outcome") == "accepted"), sites)
-    empty = F.lit("")
-    events = accepted.select(
-        F.col("request_id").alias("id"), "site_id", F.lit("custom").alias("event_type"),
-        jstr("$.event_name").alias("event_name"), F.lit("server").alias("source"), "occurred_at", "received_at",
-        empty.alias("visitor_hash"), empty.alias("session_id"), "actor_hash", "idempotency_hash",
-        "metric_value", "metric_unit", F.coalesce(jstr("$.path"), empty).alias("path"), "properties")
-    events.write.mode("append").option("compression", "zstd").parquet(f"{out_root}/server_events")
-    judged.filter(F.col("outcome") == "rejected").select("request_id", "received_at", "collector", "reason", "body") \
-        .write.mode("append").parquet(f"{out_root}/quarantine")
+    _append(server_events(judged, sites), f"{out_root}/analytics_events")
+    _append(quarantined(judged), f"{out_root}/quarantine")
+    _write_clocks(judged, sites, "server", out_root)
     return judged.select("request_id", "outcome", "reason")
 
 
@@ -695,22 +714,29 @@ def judge_bot(requests: DataFrame, sites: DataFrame) -> DataFrame:
     outcome = F.when(reason == "", F.lit("accepted")).when(reason == "~unrecognized", F.lit("unrecognized")) \
         .otherwise(F.lit("rejected"))
     ok = reason == ""
+    seen = F.col("site_id").isNotNull() & urls.host_allowed(urls.url_host(jstr("$.url")), F.col("allowed_domains"))
     return df.select(
         "request_id", "received_at", "site_id", "body", "collector", outcome.alias("outcome"),
+        F.coalesce(seen, F.lit(False)).alias("seen"),
         F.when(reason.startswith("~"), F.lit("")).otherwise(reason).alias("reason"),
         *[F.when(ok, crawler[f]).otherwise(F.lit("")).alias(f) for f in ("provider", "crawler", "category")],
         occurred.alias("occurred_at"), urls.url_path(jstr("$.url")).alias("path"),
         jstr("$.status_code").try_cast("int").alias("status_code"))
 
 
+def crawler_hits(judged: DataFrame) -> DataFrame:
+    """Stored crawler events of the accepted crawler requests."""
+    return judged.filter(F.col("outcome") == "accepted").select(
+        F.col("request_id").alias("id"), "site_id", "occurred_at", "received_at", "path", "status_code", "provider",
+        "crawler", "category", F.lit("user_agent").alias("verification"))
+
+
 def ingest_bot(requests: DataFrame, sites: DataFrame, out_root: str) -> DataFrame:
+    """Judge, then write accepted crawler events, the quarantine and each site's advanced crawler clock."""
     judged = materialize(judge_bot(requests, sites), "judged-bot")
-    judged.filter(F.col("outcome") == "accepted").select(
-        F.col("request_id").alias("id"), "site_id", "occurred_at", "received_at", "path", "status_code", "provider",
-        "crawler", "category", F.lit("user_agent").alias("verification")) \
-        .write.mode("append").option("compression", "zstd").parquet(f"{out_root}/crawler_events")
-    judged.filter(F.col("outcome") == "rejected").select("request_id", "received_at", "collector", "reason", "body") \
-        .write.mode("append").parquet(f"{out_root}/quarantine")
+    _append(crawler_hits(judged), f"{out_root}/crawler_events")
+    _append(quarantined(judged), f"{out_root}/quarantine")
+    _write_clocks(judged, sites, "bot", out_root)
     return judged.select("request_id", "outcome", "reason", "provider", "crawler", "category")
 
 
@@ -721,41 +747,66 @@ def ingest_crawler_hits(spark: SparkSession, base: str) -> DataFrame:
 
 # A collector clock moves on a seen call only when it is unset or older than this.
 HEARTBEAT_SECONDS = 5 * 60
+CLOCK_SCHEMA = "site_id long, collector string, last_seen_at timestamp, last_event_at timestamp"
+# Columns of the site table that hold each collector's clocks start with this.
+SITE_CLOCKS = {"server": "server_event_collector", "bot": "bot_collector"}
 
 
-def collector_clocks(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame,
-                     now=periods.DEFAULT_NOW) -> DataFrame:
-    """Replay server and bot calls per (site, collector): last seen and last accepted event times."""
-    server = judge_server(requests, sites, defs, goals).select(
-        "request_id", "received_at", "site_id", F.lit("server").alias("collector"),
-        F.col("site_id").isNotNull().alias("seen"), (F.col("outcome") == "accepted").alias("accepted"))
-    bot = judge_bot(requests, sites).select(
-        "request_id", "received_at", "site_id", F.lit("bot").alias("collector"),
-        (F.col("site_id").isNotNull() & ~F.col("reason").isin("unknown_site", "url_not_allowed", "oversize",
-                                                              "bad_payload")).alias("seen"),
-        (F.col("outcome") == "accepted").alias("accepted"))
-    calls = server.unionByName(bot).filter(F.col("seen")).select(
-        "site_id", "collector", F.unix_micros("received_at").alias("t"), "request_id", "accepted")
+def site_clocks(sites: DataFrame, collector: str) -> DataFrame:
+    """Clocks of one collector as the site table holds them."""
+    prefix = SITE_CLOCKS[collector]
+    return sites.select("site_id", F.lit(collector).alias("collector"), F.col(f"{prefix}_last_seen_at").alias("last_seen_at"),
+                        F.col(f"{prefix}_last_event_at").alias("last_event_at"))
+
+
+def clock_calls(judged: DataFrame) -> DataFrame:
+    """The judged server or crawler calls that a clock sees."""
+    return judged.filter("seen").select("site_id", "collector", "received_at", "request_id",
+                                        (F.col("outcome") == "accepted").alias("accepted"))
+
+
+def advance_clocks(calls: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Clocks per (site, collector) after ``calls``, starting from ``stored`` ones (unset by default).
+
+    An accepted call sets both clocks, whatever they were, so only the calls
+    after the last accepted one need to be replayed in order.
+    """
+    keys = ["site_id", "collector"]
+    stored = calls.sparkSession.createDataFrame([], CLOCK_SCHEMA) if stored is None else stored
+    place = F.struct("received_at", "request_id")
+    start = calls.groupBy(*keys).agg(F.max(F.when(F.col("accepted"), place)).alias("_last")).join(stored, keys, "full") \
+        .select(*keys, "_last", *[F.coalesce("_last.received_at", c).alias(c) for c in ("last_seen_at", "last_event_at")])
+    later = calls.join(start, keys).filter(F.col("_last").isNull() | (place > F.col("_last"))).select(
+        *keys, F.unix_micros("received_at").alias("t"),
+        F.coalesce(F.unix_micros("last_seen_at"), F.lit(0)).alias("seen")).distinct()  # unset counts as long ago
     gap = HEARTBEAT_SECONDS * 1_000_000
 
-    def step(state, row):
-        site_id, collector, t, _, accepted = row
-        seen_at, event_at = state
-        if accepted:
-            seen_at, event_at = t, t
-        elif seen_at is None or t - seen_at > gap:
-            seen_at = t
-        return (seen_at, event_at), (site_id, collector, t, seen_at, event_at)
-
-    folded = ordered_fold(calls, ["site_id", "collector"], ["t", "request_id"], step,
-                          "site_id long, collector string, t long, seen long, event long", lambda: (None, None))
-    last = folded.groupBy("site_id", "collector").agg(F.max_by(F.struct("seen", "event"), "t").alias("s"))
-    now_lit = F.lit(periods.utc_naive(periods.parse_now(now)))
-    seen = F.timestamp_micros(F.col("s.seen"))
-    state = (F.when(seen.isNull(), F.lit("never_seen"))
-             .when(seen >= now_lit - F.expr("INTERVAL 24 HOURS"), F.lit("active")).otherwise(F.lit("stale")))
-    return last.select("site_id", "collector", seen.alias("last_seen_at"),
-                       F.timestamp_micros(F.col("s.event")).alias("last_event_at"), state.alias("state"))
+    def step(clock, row):
+        site_id, collector, t, seen = row
+        clock = seen if clock is None else clock
+        clock = t if t - clock > gap else clock
+        return clock, (site_id, collector, clock)
+
+    moved = ordered_fold(later, keys, ["t"], step, "site_id long, collector string, seen long", lambda: None) \
+        .groupBy(*keys).agg(F.timestamp_micros(F.max("seen")).alias("_moved"))
+    return start.join(moved, keys, "left").select(
+        *keys, F.coalesce("_moved", "last_seen_at").alias("last_seen_at"), "last_event_at")
+
+
+def _write_clocks(judged: DataFrame, sites: DataFrame, collector: str, out_root: str) -> None:
+    clocks = advance_clocks(clock_calls(judged), site_clocks(sites, collector))
+    clocks.drop("collector").write.mode("overwrite").parquet(f"{out_root}/collector_clocks/collector={collector}")
+
+
+def collector_clocks(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame,
+                     now=periods.DEFAULT_NOW) -> DataFrame:
+    """Server and crawler clocks of every site with a seen call, and whether they moved in the last 24 hours."""
+    calls = clock_calls(judge_server(requests, sites, defs, goals)).unionByName(clock_calls(judge_bot(requests, sites)))
+    clocks = advance_clocks(materialize(calls, "clock-calls"))
+    day_ago = F.lit(periods.utc_naive(periods.parse_now(now))) - F.expr("INTERVAL 24 HOURS")
+    state = (F.when(F.col("last_seen_at").isNull(), F.lit("never_seen"))
+             .when(F.col("last_seen_at") >= day_ago, F.lit("active")).otherwise(F.lit("stale")))
+    return clocks.withColumn("state", state)
 
 
 def collector_heartbeat(spark: SparkSession, base: str, now=periods.DEFAULT_NOW) -> DataFrame:

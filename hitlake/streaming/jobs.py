@@ -10,6 +10,8 @@ per key.  Late rows are accepted up to 7 days after occurrence (plus the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window as W
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitlake.operators import ingest
 from hitlake.operators.sessions import SESSION_GAP_SECONDS
+from hitlake.session import materialize
 from hitlake.sources import tables
 
 LATENESS = "7 days 10 minutes"
@@ -134,38 +137,52 @@ INGEST_SCHEMA = ("request_id long, collector string, outcome string, reason stri
 
 
 def start_collector_ingest(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame, sink: str,
-                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Judge every request of each micro-batch; server duplicates also against earlier batches.
-
-    The outcome table is partitioned by a hash bucket of the event id, so the
-    check against earlier accepted server events reads only the buckets of
-    the batch's event ids.
+                           checkpoint: str, available_now: bool = True, secret: str = "test-hash-secret") -> StreamingQuery:
+    """Judge every request of each micro-batch and store what it gives.
+
+    Under ``sink`` each micro-batch replaces its own part of five tables, so
+    a repeated one changes nothing: ``analytics_events``, ``crawler_events``,
+    ``quarantine`` (late requests among them), ``collector_clocks`` and
+    ``outcomes``. Server duplicates are also recognised against earlier
+    batches: outcomes are partitioned by a hash bucket of the event id, so
+    that check reads only the buckets of the batch's event ids.
     """
     spark = requests.sparkSession
     bucket = F.pmod(F.xxhash64("event_id"), F.lit(KEY_BUCKETS)).cast("int")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        def store(rows: DataFrame, table: str, *partitions: str) -> None:
+            rows.write.mode("overwrite").partitionBy(*partitions).parquet(_batch_path(f"{sink}/{table}", batch_id))
+
         batch = batch.persist()
         ids = batch.filter(F.col("collector") == "server").select(
             F.get_json_object("body", "$.event_id").alias("event_id")).filter(F.col("event_id").isNotNull())
         buckets = [r.b for r in ids.select(bucket.alias("b")).distinct().collect()]
-        before = _stored(spark, sink, INGEST_SCHEMA, batch_id).filter(
+        before = _stored(spark, f"{sink}/outcomes", INGEST_SCHEMA, batch_id).filter(
             F.col("key_bucket").isin(buckets) & (F.col("collector") == "server")
             & (F.col("outcome") == "accepted")).select("site_id", "event_id")
-        server_out = ingest.judge_server(batch, sites, defs, goals, before).select(
-            "request_id", "collector", "outcome", "reason", "site_id", "event_id")
-        browser = ingest.judge_browser(batch, sites, defs, goals).select(
-            "request_id", "collector", "outcome", "reason", "site_id", F.lit(None).cast("string").alias("event_id"))
-        bot = ingest.judge_bot(batch, sites).select(
-            "request_id", "collector", "outcome", "reason", "site_id", F.lit(None).cast("string").alias("event_id"))
-        out = browser.unionByName(server_out).unionByName(bot).withColumn(
-            "key_bucket", F.when(F.col("event_id").isNotNull(), bucket).otherwise(F.lit(-1)))
-        out.write.mode("overwrite").partitionBy("key_bucket").parquet(_batch_path(sink, batch_id))
+        server = materialize(ingest.judge_server(batch, sites, defs, goals, before).drop("_v"), "stream-server")
+        browser = materialize(ingest.judge_browser(batch, sites, defs, goals), "stream-browser")
+        bot = materialize(ingest.judge_bot(batch, sites), "stream-bot")
         batch.unpersist()
+        judged = [browser, server, bot]
+
+        store(ingest.browser_events(browser, sites, secret).unionByName(ingest.server_events(server, sites)),
+              "analytics_events")
+        store(ingest.crawler_hits(bot), "crawler_events")
+        store(reduce(DataFrame.unionByName, map(ingest.quarantined, judged)), "quarantine")
+        clocks = _stored(spark, f"{sink}/collector_clocks", ingest.CLOCK_SCHEMA).filter(F.col("batch_id") == batch_id - 1)
+        store(ingest.advance_clocks(ingest.clock_calls(server).unionByName(ingest.clock_calls(bot)), clocks.drop("batch_id")),
+              "collector_clocks")
+        outcomes = [rows.select("request_id", "collector", "outcome", "reason", "site_id",
+                                F.col("event_id") if rows is server else F.lit(None).cast("string").alias("event_id"))
+                    for rows in judged]
+        store(reduce(DataFrame.unionByName, outcomes).withColumn(
+            "key_bucket", F.when(F.col("event_id").isNotNull(), bucket).otherwise(F.lit(-1))), "outcomes", "key_bucket")
 
     writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_collector_ingest(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select("request_id", "collector", "outcome", "reason")
+    return spark.read.parquet(f"{sink}/outcomes").select("request_id", "collector", "outcome", "reason")
