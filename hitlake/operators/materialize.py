@@ -4,7 +4,7 @@ A cached row is reused only while it is unexpired and its archive
 generation equals the site's current one (so an erasure or a new archived
 month always forces recomputation).  Only sites with a stale or missing row
 are recomputed; their reports come from the same per-site jobs as the live
-reports, each site in its own timezone.
+reports, each site in its own timezone, over hot and archived events.
 """
 
 from __future__ import annotations
@@ -14,19 +14,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.operators import archive, traffic
+from hitlake.operators import archive, product, traffic
 from hitlake.plans import periods
-from hitlake.session import scratch_path
 from hitlake.sources import tables
 
 HISTORICAL_PERIODS = ["last180d", "last365d"]
 CACHE_SECONDS = 3600
-REPORTS = ["overview", "breakdowns", "timeseries"]
+REPORTS = ["overview", "breakdowns", "timeseries", "product"]
 
 
-def _site_reports(spark: SparkSession, base: str, period: str, now, stale_sites: DataFrame) -> DataFrame:
+def _site_reports(spark: SparkSession, base: str, period: str, now, stale_sites: DataFrame,
+                  events: DataFrame) -> DataFrame:
     """(site_id, report, payload JSON) for the stale sites and one period."""
-    rows = traffic.per_site_window_rows(spark, base, period, now, previous=True) \
+    rows = traffic.per_site_window_rows(spark, base, period, now, previous=True, events=events) \
         .join(stale_sites, "site_id", "left_semi")
     browser = rows.filter(F.col("source") == "browser")
     ov = traffic._compare(traffic._metric_values(traffic._traffic_aggregates(browser, ["is_current", "site_id"])),
@@ -45,13 +45,22 @@ def _site_reports(spark: SparkSession, base: str, period: str, now, stale_sites:
     ts = traffic._traffic_aggregates(days, ["site_id", "bucket"])
     ts_json = ts.groupBy("site_id").agg(F.to_json(F.sort_array(F.collect_list(
         F.struct("bucket", "visitors", "sessions", "pageviews")))).alias("payload"))
+    metrics = product.product_metrics(spark, base, now, period, events).join(stale_sites, "site_id", "left_semi")
+    product_json = metrics.groupBy("site_id").agg(F.to_json(F.sort_array(F.collect_list(
+        F.struct(*[c for c in metrics.columns if c != "site_id"])))).alias("payload"))
     return (ov_json.withColumn("report", F.lit("overview"))
+            .unionByName(product_json.withColumn("report", F.lit("product")))
             .unionByName(cube_json.withColumn("report", F.lit("breakdowns")))
             .unionByName(ts_json.withColumn("report", F.lit("timeseries"))))
 
 
 def refresh_cache(spark: SparkSession, base: str, cache_root: str, now=periods.DEFAULT_NOW,
-                  previous_cache: DataFrame | None = None) -> DataFrame:
+                  previous_cache: DataFrame | None = None, cold: DataFrame | None = None) -> DataFrame:
+    """Write the cache of all sites, reports and long periods; ``cold`` holds the archived events, if there are any."""
+    events = tables.analytics_events(spark, base)
+    if cold is not None:
+        events = archive.hot_and_cold(events, cold, tables.read(spark, base, "archive_manifests"),
+                                      tables.read(spark, base, "erasure_requests"))
     now_dt = periods.utc_naive(periods.parse_now(now))
     gens = archive.archive_generation(spark, base)
     active = tables.active_sites(spark, base).select("site_id")
@@ -68,7 +77,7 @@ def refresh_cache(spark: SparkSession, base: str, cache_root: str, now=periods.D
     fresh_parts = []
     for period in HISTORICAL_PERIODS:
         stale_sites = todo.filter(F.col("period") == period).select("site_id").distinct()
-        payloads = _site_reports(spark, base, period, now, stale_sites).withColumn("period", F.lit(period))
+        payloads = _site_reports(spark, base, period, now, stale_sites, events).withColumn("period", F.lit(period))
         fresh_parts.append(todo.filter(F.col("period") == period).join(payloads, ["site_id", "period", "report"],
                                                                        "left"))
     fresh = fresh_parts[0].unionByName(fresh_parts[1]).select(
@@ -81,7 +90,3 @@ def refresh_cache(spark: SparkSession, base: str, cache_root: str, now=periods.D
         reusable.select(*[c for c in fresh.columns if c != "reused"]).withColumn("reused", F.lit(True)))
     out.write.mode("overwrite").parquet(cache_root)
     return spark.read.parquet(cache_root)
-
-
-def report_materialize(spark: SparkSession, base: str, now=periods.DEFAULT_NOW) -> DataFrame:
-    return refresh_cache(spark, base, scratch_path(spark, "report-cache"), now)

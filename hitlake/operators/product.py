@@ -24,14 +24,15 @@ def _active_dimension(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def product_metrics(spark: SparkSession, base: str, now=periods.DEFAULT_NOW,
-                    period: str = "last30d") -> DataFrame:
-    """One row per definition of an active site over that site's own window."""
+                    period: str = "last30d", events: DataFrame | None = None) -> DataFrame:
+    """One row per definition of an active site over that site's own window of the stored events (or of ``events``)."""
     defs = _active_dimension(spark, base, "metric_definitions").select(
         "site_id", "event_name", "aggregation", "unit")
     lower, upper = periods.scan_bounds(period, now)
     sites = tables.active_sites(spark, base).select("site_id", "timezone")
     wins = periods.site_windows(sites, period, now).select("site_id", "start_at", "end_at")
-    ev = tables.analytics_events(spark, base).filter(tables.in_range("occurred_at", lower, upper))
+    ev = tables.analytics_events(spark, base) if events is None else events
+    ev = ev.filter(tables.in_range("occurred_at", lower, upper))
     ev = tables.visible(ev.filter(F.col("event_type") == "custom")).select(
         "id", "site_id", "event_name", "occurred_at", "actor_hash", "metric_value")
     ev = ev.join(defs.select("site_id", "event_name"), ["site_id", "event_name"], "left_semi")

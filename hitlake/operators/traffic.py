@@ -42,8 +42,8 @@ def scoped_rows(spark: SparkSession, base: str, scope, lower, upper, columns=TRA
 
 
 def per_site_window_rows(spark: SparkSession, base: str, period: str, now, previous=False,
-                         columns=TRAFFIC_COLUMNS) -> DataFrame:
-    """Visible events of every active site inside that site's own window.
+                         columns=TRAFFIC_COLUMNS, events: DataFrame | None = None) -> DataFrame:
+    """Visible events (the stored ones, or ``events``) of every active site inside that site's own window.
 
     Adds ``is_current`` (and keeps previous-window rows when ``previous``).
     The literal scan range prunes the Parquet scan; the exact per-site bounds
@@ -52,7 +52,7 @@ def per_site_window_rows(spark: SparkSession, base: str, period: str, now, previ
     lower, upper = periods.scan_bounds(period, now, previous)
     sites = tables.active_sites(spark, base).select("site_id", "timezone")
     wins = periods.site_windows(sites, period, now).drop("timezone")
-    ev = tables.analytics_events(spark, base)
+    ev = tables.analytics_events(spark, base) if events is None else events
     ev = tables.visible(ev.filter(tables.in_range("occurred_at", lower, upper))).select(*columns)
     ev = ev.join(wins, "site_id")
     low = F.col("previous_start") if previous else F.col("start_at")

@@ -48,3 +48,26 @@ def test_report_cache_reuses_only_matching_generations(spark, small_dir, tmp_pat
     assert reused.filter("site_id = 1").count() == 0
     assert reused.count() == first.filter("site_id <> 1").count()
     assert second.count() == first.count()
+
+
+def test_long_reports_stay_the_same_when_months_are_archived(spark, small_dir, tmp_path):
+    base = str(tmp_path / "lake")
+    events = tables.analytics_events(spark, small_dir)
+    manifests = tables.read(spark, small_dir, "archive_manifests").withColumn("status", F.lit("source_deleted")).withColumn(
+        "object_key", F.lit("month"))
+    ranges = manifests.filter("stream = 'analytics'").select(F.col("site_id_snapshot").alias("site_id"), "range_start", "range_end")
+    cold = archive.within_ranges(events, ranges, ["site_id"], "left_semi")
+    archive.within_ranges(events, ranges, ["site_id"], "left_anti").write.parquet(f"{base}/analytics_events.parquet")
+    manifests.write.parquet(f"{base}/archive_manifests.parquet")
+    for name in ("tracked_sites", "metric_definitions"):
+        tables.read(spark, small_dir, name).write.parquet(f"{base}/{name}.parquet")
+    tables.read(spark, small_dir, "erasure_requests").limit(0).write.parquet(f"{base}/erasure_requests.parquet")
+
+    def reports(folder, name, archived=None):
+        # the year to this day reaches into archived months
+        cache = materialize.refresh_cache(spark, folder, str(tmp_path / name), "2026-01-01T00:00:00Z", cold=archived)
+        return {(r.site_id, r.report, r.period): r.payload for r in cache.collect()}
+
+    before = reports(small_dir, "before")
+    assert reports(base, "after", cold) == before
+    assert reports(base, "hot", None) != before
