@@ -13,8 +13,13 @@ from hitlake.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in some language; those without a letter go. Mixed texts stay."""
-    model = language.fit(docs.where(~language.held_out()))
+    """Documents whose text is in some language; those without a letter go. Mixed texts stay.
+
+    Without any label to learn from, every text with a letter stays too.
+    """
+    model = language.fit(docs.where(~language.held_out() & (F.col("lang") != language.UNKNOWN)))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 
