@@ -83,7 +83,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, curv
     Both tables have ``vec_id`` and ``embedding``; nearness is the inner product. Vectors that are null, of another
     length than most, zero, or hold a null or non-finite number take no part. On each curve the vectors are split at
     quantiles of their keys; a query is compared with its own block and both neighbours, that is with 3/blocks of all
-    vectors, in chunks of at most ``CHUNK``. More curves or fewer blocks find more. Of equal vectors only the k + 1
+    vectors, in chunks of at most ``CHUNK``. Small tables have fewer blocks, so that each query meets more than k vectors,
+    or all if there are no more. More curves or fewer blocks find more. Of equal vectors only the k + 1
     smallest ids can be among anyone's k nearest, so others aren't candidates, and equal queries are searched once.
     """
     clean = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")).where(
@@ -108,14 +109,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, curv
     wanted = same(queries).select(F.col("vec_id").alias("query_id"), "embedding")
     searched = wanted.groupBy("embedding").agg(F.min("query_id").alias("vec_id")).select("vec_id", "embedding")
     searched = materialize(searched.mapInArrow(add_keys, schema), "queries")
+    total = stored.count()
+    blocks = max(2, min(blocks, total // (k + 1)))
     shares = [i / blocks for i in range(1, blocks)]
     columns = [F.percentile_approx(F.col("keys")[c], shares, 10_000).alias(str(c)) for c in range(curves)]
-    bounds = F.array(*(F.array(*(F.lit(x) for x in cuts)) for cuts in stored.agg(*columns).first()))
-    chunks = stored.count() // (blocks * CHUNK) + 1
+    bounds = F.array(*(F.array(*(F.lit(x) for x in sorted(set(cuts)))) for cuts in stored.agg(*columns).first()))
+    chunks = total // (blocks * CHUNK) + 1
 
     def in_blocks(df: DataFrame, role: int, chunk, reach: int) -> DataFrame:
         at = df.select("*", F.posexplode("keys").alias("curve", "key")).drop("keys")
-        block = F.size(F.filter(bounds[F.col("curve")], lambda cut: cut < F.col("key")))
+        block = F.size(F.filter(bounds[F.col("curve")], lambda cut: cut < F.col("key").cast("double")))  # cuts are rounded like this
         at = at.withColumn("block", F.explode(F.sequence(block - reach, block + reach)))
         return at.select("curve", "block", chunk.alias("chunk"), F.lit(role).alias("role"), "vec_id", "embedding")
 

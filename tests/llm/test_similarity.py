@@ -35,6 +35,14 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest_neighbours(frame.limit(0), frame.limit(0)).collect() == []
 
 
+def test_small_tables_give_all_neighbours_they_have(spark):
+    for n in (2, 15, 21, 22, 45, 100):
+        rows = [(i, [float(x) for x in v]) for i, v in enumerate(RNG.normal(size=(n, 16)))]
+        frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        got = neighbours.nearest_neighbours(frame, frame, curves=2).groupBy("query_id").count().collect()
+        assert {r.query_id: r["count"] for r in got} == {i: min(20, n - 1) for i in range(n)}
+
+
 def test_shared_passages_match_brute_force(spark):
     texts = [words(int(n)) for n in RNG.integers(5, 300, 150)]
     shared = words(60)
