@@ -9,17 +9,21 @@ from hitlake.llm.license_texts import EQUIVALENT_SPELLINGS, LICENSE_TEXTS
 from hitlake.llm.text import read_table
 
 PART_WORDS = 8
+_GAP = r"[^\p{L}\p{N}\n:]*\n?[^\p{L}\p{N}\n:]*"
+# A line that starts like this goes on with a licence's sentence about "copyright notice" or "copyright holders".
+_SENTENCE = rf"copyright{_GAP}\b(notice|holder)s?\b{_GAP}[\p{{L}}\p{{N}}]"
 
 
 def canonical(text: Column) -> Column:
     """Lower case, one spelling, no copyright lines, and only letters and digits in words with one space between them.
 
-    Line ends stay; a blank or copyright line is empty.
+    Line ends stay; a blank or copyright line is empty. A licence may be wrapped before the word "copyright"; such lines
+    are kept.
     """
     text = F.lower(text)
     for found, same in EQUIVALENT_SPELLINGS:
         text = F.replace(text, F.lit(found), F.lit(same))
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©)[^\n]*$", "")
+    text = F.regexp_replace(text, rf"(?m)^[^\p{{L}}\p{{N}}\n]*((?!{_SENTENCE})copyright\b|\(c\)|©)[^\n]*$", "")
     return F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), r"(?m)^ +| +$", "")
 
 

@@ -1,3 +1,5 @@
+import textwrap
+
 import numpy as np
 
 from hitlake.llm import licenses, pages
@@ -47,3 +49,20 @@ def test_licences_in_any_spelling_and_place(spark):
     assert any(k[:2] == (2, "MIT") for k in got)
     assert {k[0] for k in got} == {1, 2, 3, 4, None}
     assert licenses.scan(frame.limit(0)).count() == 0
+
+
+def test_wrapped_licences(spark):
+    rows, expected = [], set()
+    for name, texts in LICENSE_TEXTS.items():
+        for text in texts:
+            for width in (20, 40, 60, 66, 72, 76, 80, 100):
+                lines = ["\n".join(textwrap.wrap(part, width, break_long_words=False)) for part in text.split("\n\n")]
+                expected.add((len(rows), name))
+                rows.append((len(rows), "Copyright (c) 2020 Some One\nCopyright Another One\nCopyright holder: A Third\n\n" + "\n\n".join(lines)))
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.\n\n""" + LICENSE_TEXTS["ISC"][0].split("\n\n")[1]
+    expected |= {(len(rows), "ISC"), (len(rows) + 1, "ISC")}
+    rows += [(len(rows), isc), (len(rows) + 1, "Copyright Notice\n\n" + isc.replace("\n", "\r\n * "))]
+    got = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).where("scope = 'text' and whole").collect()
+    assert {(r.doc_id, r.license_id) for r in got} == expected
