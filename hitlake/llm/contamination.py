@@ -9,14 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.llm.text import Words, read_table, slices, split_words
+from hitlake.llm.text import Words, read_table, shingles, slices, split_words
 
 HALF = 16  # a passage is two neighbouring runs of so many words; the next one starts with the second
-COMMON = 3.0  # words with a lower inverse document frequency (natural logarithm) don't steer the retrieval
+RUN = 3  # words in a row that make any text worth a comparison, however frequent they are
 COSINE = 0.4
 OVERLAP = 0.7
 ANSWER = 0.5
-ITEMS_PER_SPACE = 256
+PASSAGES_PER_SPACE = 256
 OVERSAMPLING = 16
 LEAKS = "array<struct<item_id:long,cosine:double,overlap:double>>"
 
@@ -28,35 +28,59 @@ class Items(NamedTuple):
     words: list[np.ndarray]
     answers: list[np.ndarray]
     vocabulary: np.ndarray
+    passages: list[np.ndarray]  # what the retrieval looks for
+    owners: np.ndarray  # item of each passage
+    runs: dict[int, tuple[np.ndarray, np.ndarray]]  # by length: sorted hashes of the items' word runs, and their items
 
 
 class Space(NamedTuple):
     items: Items
     weights: np.ndarray  # of each word of the vocabulary
-    steering: np.ndarray  # the same, 0 for common words
     unknown: float  # weight of any other word
     words: np.ndarray  # vocabulary x dimensions
-    vectors: np.ndarray  # items x dimensions, of length 1 before the projection
+    vectors: np.ndarray  # passages of items x dimensions, of length 1 before the projection
+
+
+def item_passages(words: np.ndarray) -> list[np.ndarray]:
+    """What the retrieval looks for: the whole item."""
+    return [words]
+
+
+def gather(rows: list[tuple[int, np.ndarray, np.ndarray]]) -> Items:
+    ids, words, answers = map(list, zip(*rows))
+    passages = [item_passages(item) for item in words]
+    sizes = np.array([min(RUN, len(item)) for item in words])
+    runs = {}
+    for size in np.unique(sizes).tolist():
+        items = np.flatnonzero(sizes == size)
+        bounds = np.append(0, np.cumsum([len(words[k]) for k in items]))
+        hashes, starts = shingles(Words(np.concatenate([words[k] for k in items]), bounds, bounds, bounds), size)
+        pairs = np.unique(np.rec.fromarrays([hashes, np.repeat(items, np.diff(starts))], names="hash,item"))
+        runs[size] = pairs["hash"].copy(), pairs["item"].copy()
+    owners = np.repeat(np.arange(len(ids)), [len(p) for p in passages])
+    return Items(ids, words, answers, np.unique(np.concatenate(words)), [p for parts in passages for p in parts], owners, runs)
 
 
 def read_items(benchmark: DataFrame) -> Iterator[Items]:
-    """The benchmark's texts in blocks of at most ``ITEMS_PER_SPACE``; texts without a word are left out.
+    """The benchmark's texts in blocks of about ``PASSAGES_PER_SPACE`` passages; texts without a word are left out.
 
     An ``answer`` column, if there is one, holds what must also be found for an item to count as leaked.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     rows = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer"))
     block: list = []
+    size = 0
     for row in rows.toLocalIterator():
         words = split_words(pa.array([row["text"], row["answer"]], pa.string()))
         text, told = (words.codes[words.bounds[i] : words.bounds[i + 1]] for i in (0, 1))
         if len(text):
             block.append((row["item_id"], text, told))
-        if len(block) == ITEMS_PER_SPACE:
-            yield Items(*map(list, zip(*block)), np.unique(np.concatenate([b[1] for b in block])))
-            block = []
+            size += len(item_passages(text))
+        if size >= PASSAGES_PER_SPACE:
+            yield gather(block)
+            block, size = [], 0
     if block:
-        yield Items(*map(list, zip(*block)), np.unique(np.concatenate([b[1] for b in block])))
+        yield gather(block)
 
 
 class Halves(NamedTuple):
@@ -81,7 +105,7 @@ def halves(words: Words, vocabulary: np.ndarray) -> Halves:
     return Halves(len(text), text, first, places[known], np.searchsorted(first, known, side="right") - 1, known)
 
 
-def near_benchmark(words: Words, runs: Halves, weights: np.ndarray, steering: np.ndarray, unknown: float) -> tuple[np.ndarray, np.ndarray]:
+def near_benchmark(words: Words, runs: Halves, weights: np.ndarray, unknown: float) -> tuple[np.ndarray, np.ndarray]:
     """The runs whose passages can reach ``COSINE`` with any item at all, and the squared length of every run's vector.
 
     A squared cosine is at most the share of the passage's squared length that lies in the benchmark's vocabulary.
@@ -89,7 +113,7 @@ def near_benchmark(words: Words, runs: Halves, weights: np.ndarray, steering: np
     squares = np.full(len(words.codes), unknown**2)
     squares[runs.known] = weights[runs.terms] ** 2
     total = np.append(np.add.reduceat(squares, runs.first), 0) if runs.count else np.zeros(1)
-    inside = np.append(np.bincount(runs.half, steering[runs.terms] ** 2, runs.count), 0)
+    inside = np.append(np.bincount(runs.half, weights[runs.terms] ** 2, runs.count), 0)
     joined = np.append(runs.text[1:] == runs.text[:-1], False) if runs.count else np.zeros(0, bool)
     good = inside[:-1] + joined * inside[1:] >= COSINE**2 * (total[:-1] + joined * total[1:])
     good[1:] |= good[:-1] & joined[:-1]
@@ -117,13 +141,25 @@ def word_weights(docs: DataFrame, items: Items) -> tuple[np.ndarray, float, int]
     return np.log((total + 2) / (found + 1)), float(np.log(total + 2)), total
 
 
-def sums(rows: np.ndarray, keys: np.ndarray, n: int) -> np.ndarray:
-    """Sums of rows by key, for keys from 0 to n - 1."""
-    out = np.zeros((n, rows.shape[1]), np.float32)
-    if len(keys):
-        order = np.argsort(keys, kind="stable")
-        starts = np.flatnonzero(np.append(True, np.diff(keys[order]) > 0))
-        out[keys[order][starts]] = np.add.reduceat(rows[order], starts)
+def sums(table: np.ndarray, rows: np.ndarray, keys: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the table's chosen rows by key, for keys from 0 to n - 1.
+
+    The loop goes over keys or over places within a key, whichever are fewer.
+    """
+    out = np.zeros((n, table.shape[1]), np.float32)
+    if not len(keys):
+        return out
+    order = np.argsort(keys, kind="stable")
+    rows, keys = rows[order], keys[order]
+    starts = np.flatnonzero(np.append(True, np.diff(keys) > 0))
+    sizes = np.diff(np.append(starts, len(keys)))
+    if sizes.max() > len(starts):
+        for start, size in zip(starts.tolist(), sizes.tolist()):
+            out[keys[start]] = table[rows[start : start + size]].sum(axis=0)
+    else:
+        for k in range(sizes.max()):
+            places = starts[sizes > k]
+            out[keys[places]] += table[rows[places + k]]
     return out
 
 
@@ -136,22 +172,22 @@ def learn_space(docs: DataFrame, items: Items) -> Space:
     that leaked once would vanish from the leading dimensions.
     """
     weights, unknown, total = word_weights(docs, items)
-    n, dimensions = len(items.vocabulary), min(len(items.vocabulary), len(items.ids) + OVERSAMPLING)
-    steering = np.where(weights >= min(COMMON, weights.max()), weights, 0)
+    n, dimensions = len(items.vocabulary), min(len(items.vocabulary), len(items.passages) + OVERSAMPLING)
     random = np.linalg.qr(np.random.default_rng(0).normal(size=(n, dimensions)))[0].astype(np.float32)
+    scale = weights.astype(np.float32)[:, None]
+    weighed = scale * random
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, met = np.zeros((n, dimensions), np.float32), np.zeros(n, bool)
         for batch in slices(batches):
             words = split_words(batch.column("text"))
             runs = halves(words, items.vocabulary)
-            near, _ = near_benchmark(words, runs, weights, steering, unknown)
-            used = (steering[runs.terms] > 0) & near[runs.half]
+            near, _ = near_benchmark(words, runs, weights, unknown)
+            used = near[runs.half]
             terms, (_, half) = runs.terms[used], np.unique(runs.half[used], return_inverse=True)
             if len(terms):
-                weight = steering[terms].astype(np.float32)[:, None]
-                passages = sums(weight * random[terms], half, half.max() + 1) / (HALF * unknown**2)
-                out += sums(weight * passages[half], terms, n)
+                passages = sums(weighed, terms, half, half.max() + 1) / np.float32(HALF * unknown**2)
+                out += scale * sums(passages, half, terms, n)
                 met[terms] = True
         places = np.flatnonzero(met)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array([out[k].tobytes() for k in places], pa.binary())], ["term", "row"])
@@ -167,16 +203,16 @@ def learn_space(docs: DataFrame, items: Items) -> Space:
     product = np.zeros((n, dimensions))
     for row in docs.select("text").mapInArrow(multiply, schema).repartition("term").mapInArrow(add, schema).toLocalIterator():
         product[row["term"]] = np.frombuffer(row["row"], np.float32)
-    matrix = np.zeros((len(items.ids), n))
-    for k, words in enumerate(items.words):
+    matrix = np.zeros((len(items.passages), n))
+    for k, words in enumerate(items.passages):
         np.add.at(matrix[k], np.searchsorted(items.vocabulary, words), 1)
-    matrix = matrix * np.where(steering.any(), steering, 1)
+    matrix *= weights
     matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
-    product += max(1, total) / len(items.ids) * matrix.T @ (matrix @ random)
+    product += max(1, total) / len(items.passages) * matrix.T @ (matrix @ random)
     values, vectors = np.linalg.eigh(random.T @ product)
     kept = values > 1e-9 * values.max()
     basis = np.linalg.svd(product @ vectors[:, kept] / np.sqrt(values[kept]), full_matrices=False)[0]
-    return Space(items, weights, steering, unknown, (steering[:, None] * basis).astype(np.float32), (matrix @ basis).astype(np.float32))
+    return Space(items, weights, unknown, (weights[:, None] * basis).astype(np.float32), (matrix @ basis).astype(np.float32))
 
 
 def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
@@ -185,22 +221,39 @@ def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
     for k, word in enumerate(item.tolist()):
         places[word] = places.get(word, 0) | 1 << k
     row = full = (1 << len(item)) - 1
-    for word in words.tolist():
-        if hits := row & places.get(word, 0):
+    for found in filter(None, map(places.get, words.tolist())):
+        if hits := row & found:
             row = (row + hits | row - hits) & full
     return len(item) - row.bit_count()
 
 
+def shared_runs(words: Words, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """The first words of all runs that a text shares with an item, and the items."""
+    places, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for size, (known, owners) in items.runs.items():
+        hashes, bounds = shingles(words, size)
+        hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
+        text = np.searchsorted(bounds, hits, side="right") - 1
+        first, last = (np.searchsorted(known, hashes[hits], side=side) for side in ("left", "right"))
+        counts = last - first
+        places.append(np.repeat(words.bounds[text] + hits - bounds[text], counts))
+        found.append(owners[np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())])
+    return np.concatenate(places), np.concatenate(found)
+
+
 def leaks_in(words: Words, space: Space) -> dict[int, dict[int, tuple[float, float]]]:
     """For each text with leaks, the items with their cosine and the share of their words that stand there in order."""
     runs = halves(words, space.items.vocabulary)
-    near, norms = near_benchmark(words, runs, space.weights, space.steering, space.unknown)
-    used = (space.steering[runs.terms] > 0) & near[runs.half]
+    near, norms = near_benchmark(words, runs, space.weights, space.unknown)
+    places, shared = shared_runs(words, space.items)
+    exact = np.unique(np.stack([np.searchsorted(runs.first, places, side="right") - 1, shared]), axis=1)
+    near[exact[0]] = True
+    used = near[runs.half]
     terms, half = runs.terms[used], runs.half[used]
     if not len(terms):
         return {}
     present, where = np.unique(half, return_inverse=True)
-    vectors = np.vstack([sums(space.words[terms], where, len(present)), np.zeros((1, space.words.shape[1]), np.float32)])
+    vectors = np.vstack([sums(space.words, terms, where, len(present)), np.zeros((1, space.words.shape[1]), np.float32)])
     place = np.full(runs.count + 1, len(present))
     place[present] = np.arange(len(present))
     starts = np.unique(np.append(present, present[present > 0] - 1))
@@ -208,7 +261,11 @@ def leaks_in(words: Words, space: Space) -> dict[int, dict[int, tuple[float, flo
     cosines = (vectors[place[starts]] + vectors[place[after]]) @ space.vectors.T
     cosines /= np.sqrt(norms[starts] + norms[after])[:, None]
     found: dict[int, dict[int, tuple[float, float]]] = {}
-    for row, item in zip(*np.nonzero(cosines >= COSINE)):
+    candidates = {(row, item): cosines[row, space.items.owners == item].max() for row, item in zip(np.searchsorted(starts, exact[0]).tolist(), exact[1].tolist())}
+    for row, passage in zip(*np.nonzero(cosines >= COSINE)):
+        pair = int(row), int(space.items.owners[passage])
+        candidates[pair] = max(candidates.get(pair, -1.0), cosines[row, passage])
+    for (row, item), cosine in candidates.items():
         text, target = int(runs.text[starts[row]]), space.items.words[item]
         low = max(words.bounds[text], runs.first[starts[row]] - len(target))
         high = min(words.bounds[text + 1], runs.first[starts[row]] + 2 * HALF + len(target))
@@ -216,7 +273,7 @@ def leaks_in(words: Words, space: Space) -> dict[int, dict[int, tuple[float, flo
         overlap = common_subsequence(target, region) / len(target)
         if overlap >= OVERLAP and answered(space, item, region):
             best = found.setdefault(text, {}).get(space.items.ids[item], (0.0, 0.0))
-            found[text][space.items.ids[item]] = max(best, (float(cosines[row, item]), overlap), key=lambda x: x[::-1])
+            found[text][space.items.ids[item]] = max(best, (float(cosine), overlap), key=lambda x: x[::-1])
     return found
 
 
@@ -233,8 +290,9 @@ def answered(space: Space, item: int, region: np.ndarray) -> bool:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents with a column ``leaks``: the benchmark items that each contains. A column of that name is replaced.
 
-    A passage is compared with an item word by word if their cosine in the latent space is ``COSINE`` or more. It
-    holds the item if ``OVERLAP`` of the item's words stand there in the same order, and ``ANSWER`` of the answer's
+    A passage is compared with an item word by word if its cosine with the item, or with a passage of a long item, is
+    ``COSINE`` or more in the latent space, or if they share ``RUN`` words in a row, which finds copies of items whose
+    words are all frequent. It holds the item if ``OVERLAP`` of the item's words stand there in the same order, and ``ANSWER`` of the answer's
     words at all. Every block of items has a space of its own, so memory doesn't grow with the benchmark; all
     documents are searched for each block. Null and empty texts have no leaks.
     """

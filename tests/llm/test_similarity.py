@@ -85,6 +85,13 @@ def test_leaked_items_also_reworded_ones(spark):
     assert all(r.leaks == [] for r in contamination.find_leaks(docs, frame.limit(0)).collect())
 
 
+def test_copies_in_a_corpus_of_few_words(spark):
+    docs = spark.createDataFrame([(1, "one small question about red apples"), (2, "nothing of this kind")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "one small question about red apples"), (8, "words that stand nowhere else")], "item_id long, text string")
+    got = contamination.find_leaks(docs, items).collect()
+    assert {(r.doc_id, leak.item_id) for r in got for leak in r.leaks} == {(1, 7)}
+
+
 def test_common_subsequence():
     def plain(a, b):
         table = np.zeros((len(a) + 1, len(b) + 1), int)
