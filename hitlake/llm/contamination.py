@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hitlake.llm.text import Words, read_table, shingles, slices, split_words
 
 HALF = 16  # a passage is two neighbouring runs of so many words; the next one starts with the second
+LONG = 4 * HALF  # words of an item; longer ones are searched by their passages
 RUN = 3  # words in a row that make any text worth a comparison, however frequent they are
 COSINE = 0.4
 OVERLAP = 0.7
@@ -42,8 +43,8 @@ class Space(NamedTuple):
 
 
 def item_passages(words: np.ndarray) -> list[np.ndarray]:
-    """What the retrieval looks for: the whole item."""
-    return [words]
+    """A long item's passages, cut like those of documents: a whole long item is unlike any passage that is part of it."""
+    return [words] if len(words) <= LONG else [words[k : k + 2 * HALF] for k in range(0, len(words) - HALF, HALF)]
 
 
 def gather(rows: list[tuple[int, np.ndarray, np.ndarray]]) -> Items:

@@ -85,6 +85,22 @@ def test_leaked_items_also_reworded_ones(spark):
     assert all(r.leaks == [] for r in contamination.find_leaks(docs, frame.limit(0)).collect())
 
 
+def test_long_items_and_items_of_frequent_words(spark):
+    long = [words(n) for n in (250, 400, 700)]
+    short = VOCABULARY[100:120]
+    texts = [words(300) for _ in range(60)]
+    for i, item in enumerate(long):
+        texts[i] = texts[i][:37 + i] + item + texts[i][37 + i:]
+    for i in range(20, 50):  # copies that make the item's own words frequent
+        texts[i] = short + ["and"] * 5
+    rare = [f"rare{i}" for i in range(80)]
+    texts[50] = rare[:41] + short + rare[41:]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*long, short])], "item_id long, text string")
+    got = {(r.doc_id, leak.item_id) for r in contamination.find_leaks(docs, items).collect() for leak in r.leaks}
+    assert got == {(0, 0), (1, 1), (2, 2), *((i, 3) for i in range(20, 51))}
+
+
 def test_copies_in_a_corpus_of_few_words(spark):
     docs = spark.createDataFrame([(1, "one small question about red apples"), (2, "nothing of this kind")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "one small question about red apples"), (8, "words that stand nowhere else")], "item_id long, text string")
