@@ -66,6 +66,17 @@ def test_shared_passages_match_brute_force(spark):
     assert repeats.repeated_passages(frame.limit(0)).collect() == []
 
 
+def test_shared_passages_with_inserted_and_missing_words(spark):
+    rows, pairs = [], 60
+    for i in range(pairs):
+        passage = [VOCABULARY[int(k)] for k in RNG.choice(3000, 60, replace=False)]
+        other = [passage[:30] + ["inserted"] + passage[30:], passage[:30] + passage[31:]][i % 2]
+        rows += [(2 * i, " ".join(passage)), (2 * i + 1, " ".join(other))]
+    got = {r.doc_id: r.component_id for r in repeats.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(component == doc // 2 * 2 for doc, component in got.items())
+    assert len(got) >= 0.95 * 2 * pairs
+
+
 def test_leaked_items_also_reworded_ones(spark):
     items = [words(int(n)) for n in RNG.integers(15, 60, 30)]
     items = [item[:-3] + [f"answer{i}x", f"key{i}y", f"end{i}z"] for i, item in enumerate(items)]
