@@ -54,6 +54,11 @@ def raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def lowered(texts: pa.Array) -> np.ndarray:
+    """All bytes of a text column with A-Z in lower case and a zero for every byte that separates words."""
+    return _LETTERS[raw(texts)[0]]
+
+
 def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Another well-spread 64-bit hash of each value for each seed."""
     x = values.astype(np.uint64, copy=True) + np.uint64(seed * 0x632BE59BD9B4E019 % 2**64)
