@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import base64
-import json
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -12,12 +10,12 @@ from typing import Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hitlake.llm.text import read_table
+from hitlake.llm.tokens import ByteTokenizer
 from hitlake.session import materialize
 
 CAPACITY = 1024
@@ -25,18 +23,6 @@ END_OF_DOCUMENT = 2
 PIECES_PER_BUCKET = 50_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
-# How the byte-level vocabulary splits a text before it merges bytes.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-def byte_tokenizer(folder: str) -> tiktoken.Encoding:
-    """The tokenizer of ``byte_bpe_50k.json``, read from its rank file of the same vocabulary: same ids, six times as fast."""
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
-        special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-
 
 def pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, end: int = END_OF_DOCUMENT) -> DataFrame:
     """Each document's token ids, closed by ``end``, in pieces of at most ``capacity``; only the first may be shorter.
@@ -45,11 +31,11 @@ def pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, end: i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = byte_tokenizer(tokenizer_dir)
+        tokenizer = ByteTokenizer(tokenizer_dir)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array([*tokenizer.encode(text.as_py() or "", allowed_special="all"), end], "<u4")
+                ids = np.array([*tokenizer.with_special(text.as_py() or ""), end], "<u4")
                 stops = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 starts = [0, *stops[:-1]]
                 rows += [(doc_id, k, i, j - i, zlib.crc32(ids[i:j])) for k, (i, j) in enumerate(zip(starts, stops))]
