@@ -103,8 +103,11 @@ def align(tokenizer_dir: str):
             digests = [hashlib.sha256(b"".join(written[i:j])[:-1]).hexdigest() if j > i else "" for i, j in zip(both[:-1], both[1:])]
 
             # between two neighbouring ends of either tokenizer lies exactly one overlapping pair of tokens
-            stops = np.union1d(a.ends, b.ends)
-            a_at, b_at = np.searchsorted(a.ends, stops), np.searchsorted(b.ends, stops)
+            stops = np.argsort(np.concatenate([a.ends, b.ends[b_last == 0]]), kind="stable")
+            from_a = stops < len(a.ends)
+            shared = np.where(from_a, a_last[np.where(from_a, stops, 0)], 0) if len(stops) else stops
+            a_at = np.cumsum(from_a) - from_a
+            b_at = np.cumsum(~from_a) - ~from_a + np.cumsum(shared) - shared
             text = np.searchsorted(a.bounds, a_at, side="right") - 1
             links = (text << 40) | (a.ids[a_at] << 20) | b.ids[b_at] if len(stops) else np.zeros(0, np.int64)
             links, times = np.unique(links, return_counts=True)
