@@ -18,6 +18,10 @@ _LETTERS = np.zeros(256, np.uint8)
 for _byte in range(256):
     if _byte >= 128 or chr(_byte).isalnum():
         _LETTERS[_byte] = ord(chr(_byte).lower()) if _byte < 128 else _byte
+# The same for texts whose words are parted by white space only; a zero byte belongs to words, so it gets the unused code of a space.
+SPACED = np.array([ord(chr(b).lower()) if b < 128 else b for b in range(256)], np.uint8)
+SPACED[0] = 32
+SPACED[[32, *range(9, 14)]] = 0
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -77,10 +81,13 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Lower-cased words of every text, hashed by whole-column arithmetic instead of a loop over words."""
+def split_words(texts: pa.Array, alphabet: np.ndarray = _LETTERS) -> Words:
+    """Lower-cased words of every text, hashed by whole-column arithmetic instead of a loop over words.
+
+    ``alphabet`` gives every byte its code within words; bytes of code 0 separate them.
+    """
     data, offsets = raw(texts)
-    letters = _LETTERS[data]
+    letters = alphabet[data]
     solid = letters != 0
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
