@@ -18,6 +18,7 @@ from hitlake.llm.tokens import ByteTokenizer
 from hitlake.session import materialize
 
 PART_BYTES = 1 << 20
+LOOKUP = 500_000  # pairs of ids that every task may hold with their counts
 ALIGNED = ("doc_id long, row long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "links array<struct<pair:long,times:int>>")
 _A_MARKS, _B_MARKS = b",|", b",;"  # after a token of the group, after its last one
@@ -148,12 +149,32 @@ def alignment_quality(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     links' document counts. Repeated rows are documents of their own.
     """
     aligned, counts = alignment(docs, tokenizer_dir)
-    facts = ["doc_id", "row", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
-    links = aligned.select(*facts, F.explode_outer("links").alias("link")).select(*facts, "link.*")
+    usual = F.col("documents") >= _usual_from(counts)
+    links = aligned.select("row", F.explode("links").alias("link")).select("row", "link.*")
+    links = links.join(F.broadcast(counts.where(usual)), "pair", "left")
+    rare = F.when(F.col("documents").isNull(), F.col("pair"))
     best = F.when(F.col("documents") == F.col("most"), F.col("times")).otherwise(0)
-    found = links.join(counts, "pair", "left").groupBy(facts).agg(
-        F.coalesce(F.sum(best), F.lit(0)).alias("n_best"), F.coalesce(F.sum(F.col("times") * F.col("documents")), F.lit(0)).alias("count_sum"))
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    total = F.col("times") * F.col("documents")
+    sums = links.groupBy("row", rare.alias("pair")).agg(F.sum("times").alias("times"), F.sum(best).alias("n_best"), F.sum(total).alias("count_sum"))
+    sums = materialize(sums, "link_sums")
+    looked_up = sums.where("pair is not null").join(counts.where(~usual), "pair").select("row", best.alias("n_best"), total.alias("count_sum"))
+    sums = sums.where("pair is null").select("row", "n_best", "count_sum").union(looked_up)
+    sums = sums.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    return aligned.drop("links").join(sums, "row", "left").na.fill(0, ["n_best", "count_sum"]).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def _usual_from(counts: DataFrame) -> int:
+    """The smallest power of two such that at most ``LOOKUP`` pairs are held by as many documents or more.
+
+    These few make up most links. They are looked up where the links are, so only links of rarer pairs are shuffled.
+    """
+    sizes = {r["power"]: r["n"] for r in counts.groupBy(F.floor(F.log2("documents")).alias("power")).agg(F.count("*").alias("n")).collect()}
+    power, held = 63, 0
+    while power and held + sizes.get(power - 1, 0) <= LOOKUP:
+        power -= 1
+        held += sizes.get(power, 0)
+    return 1 << min(power, 62)
 
 
 def document_alignment(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -49,7 +50,9 @@ def by_hand(texts):
             for i, (n_a, n_b, n_groups, digest, links) in enumerate(rows)}
 
 
-def test_alignment_matches_comparing_all_ranges(spark):
+@pytest.mark.parametrize("lookup", [0, 40, 500_000])
+def test_alignment_matches_comparing_all_ranges(spark, monkeypatch, lookup):
+    monkeypatch.setattr(alignment, "LOOKUP", lookup)
     words = ["the", "naïve", "Straße", "12345", "<|endoftext|>", "日本語", "internationalisation", "👩‍👩‍👧", "\n\n", "  ", "\t", "don't", "<s>", "é"]
     texts = [" ".join(RNG.choice(words, n)) for n in RNG.integers(1, 40, 60)]
     texts += [None, "", " ", "a", "has ▁ inside", "zero\x00byte", "x" * 300, "日" * 200, " leading", "trailing "] + ["a copy of this"] * 20
