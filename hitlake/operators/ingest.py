@@ -401,8 +401,18 @@ def sanitize_referrer(spark: SparkSession, base: str) -> DataFrame:
     return df.select("request_id", *referrer_fields())
 
 
+def _shortest(text: Column) -> Column:
+    """A rendered float with as few digits as read back as the same number; renderers may give one more than needed."""
+    value = text.try_cast("double")
+    digits = F.regexp_replace(F.format_string("%.15e", value), r"0*e([+-])0*(\d+)$", "e$1$2")
+    fewer = F.regexp_replace(F.regexp_replace(digits, r"\.e", ".0e"), r"e\+?", "E")
+    long = F.length(F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]|^-?0\.0*", "")) > 16
+    return F.when(long & (fewer.try_cast("double") == value), fewer).otherwise(text)
+
+
 def _float_text(text: Column) -> Column:
     """A rendered number with an exponent as plain digits from 0.0001 to below 1e16, else like '1e-05' or '1e+16'."""
+    text = _shortest(text)
     mantissa = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$", "")
     power = F.substring_index(text, "E", -1).try_cast("int")
     digits = F.format_string("%02d", F.abs(power))

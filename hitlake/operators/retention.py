@@ -75,7 +75,8 @@ def retention_evidence(spark: SparkSession, base: str, now=periods.DEFAULT_NOW)
             if len(t.fields) > 1 else F.min(F.when(F.col(t.fields[0]) <= cut, F.col(t.fields[0])))
         agg = df.agg(oldest.alias("oldest_source_at"))
         since = F.col("oldest_source_at") + F.make_dt_interval(F.lit(t.days))
-        lag = F.greatest(F.floor((F.unix_micros(now_lit) - F.unix_micros(since)) / 1_000_000), F.lit(0))
+        overdue = F.floor((F.unix_micros(now_lit) - F.unix_micros(since)) / 1_000_000)
+        lag = F.when(since.isNotNull(), F.greatest(overdue, F.lit(0)))
         rows.append(agg.select(F.lit(t.name).alias("target"), cut.alias("cutoff"), "oldest_source_at",
                                since.alias("eligible_since"), lag.cast("bigint").alias("lag_seconds")))
     per = reduce(DataFrame.unionByName, rows)
@@ -172,8 +173,9 @@ WITH o AS (
 ), t AS (
   SELECT target, cutoff, timezone('UTC', oldest) AS oldest_source_at,
          timezone('UTC', oldest + days * INTERVAL 1 DAY) AS eligible_since,
-         greatest(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(oldest + days * INTERVAL 1 DAY))
-                        / 1000000), 0)::BIGINT AS lag_seconds
+         CASE WHEN oldest IS NOT NULL THEN
+           greatest(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(oldest + days * INTERVAL 1 DAY))
+                          / 1000000), 0) END::BIGINT AS lag_seconds
   FROM o
 )
 SELECT * FROM t
