@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlake.functions import urls
-from hitlake.functions.addresses import with_canonical_ip
+from hitlake.functions.addresses import with_client_ip
 from hitlake.functions.crawlers import CRAWLER_RULES, RULES_VALUES_SQL, crawler_match, is_crawler
 from hitlake.functions.devices import device_fields
 from hitlake.functions.keyed_hash import daily_key_pads, hmac_hex, key_pads
 from hitlake.operators.catalog import EVENT_NAME_PATTERN
 from hitlake.operators.folds import ordered_fold
+from hitlake.operators.places import PLACE, with_places
 from hitlake.plans import periods
 from hitlake.session import materialize, scratch_path
 from hitlake.sources import tables
@@ -192,36 +193,20 @@ def site_key_lookup(spark: SparkSession, base: str) -> DataFrame:
     return out.select("request_id", "site_id")
 
 
-def with_client_ip(df: DataFrame, trust_proxy: bool = True) -> DataFrame:
-    """Adds ``client_ip``: the proxy-header candidate in canonical form, '0.0.0.0' when it is not an address.
-
-    With ``trust_proxy`` the candidate is cf_connecting_ip, else the first
-    X-Forwarded-For entry, else remote_addr; without it, remote_addr.
-    """
-    def trimmed(c):
-        return F.regexp_replace(F.coalesce(c, F.lit("")), r"^\s+|\s+$", "")
-    cf = trimmed(F.col("cf_connecting_ip"))
-    xff = trimmed(F.get(F.split(F.coalesce(F.col("x_forwarded_for"), F.lit("")), ","), 0))
-    remote = F.coalesce(F.col("remote_addr"), F.lit(""))
-    candidate = F.when(cf != "", cf).when(xff != "", xff).otherwise(remote) if trust_proxy else remote
-    df = with_canonical_ip(df, candidate, "_client_ip")
-    return df.withColumn("client_ip", F.coalesce(F.col("_client_ip"), F.lit("0.0.0.0"))).drop("_client_ip")
-
-
 def client_ip_resolve(spark: SparkSession, base: str, trust_proxy: bool = True) -> DataFrame:
     req = tables.read(spark, base, "collector_requests")
     return with_client_ip(req, trust_proxy).select("request_id", "client_ip")
 
 
 def with_visitor_hash(df: DataFrame, sites: DataFrame, secret: str) -> DataFrame:
-    """Adds ``visitor_hash`` to requests with a resolved ``site_id`` (keyed by the site's public key and day)."""
+    """Adds ``client_ip`` and ``visitor_hash`` (keyed by the site's public key and day) to requests with a resolved ``site_id``."""
     keys = sites.filter(F.col("is_active")).select("site_id", "public_key")
     df = df.join(keys, "site_id").withColumn("day", F.date_format("received_at", "yyyy-MM-dd"))
     day_pads = daily_key_pads(df, secret)
     df = with_client_ip(df)
     msg = F.concat_ws("|", F.col("public_key"), F.col("client_ip"), F.coalesce(F.col("user_agent"), F.lit("")))
     return df.join(day_pads, "day").withColumn("visitor_hash", hmac_hex(F.col("inner"), F.col("outer"), msg)) \
-        .drop("inner", "outer", "public_key", "day", "client_ip")
+        .drop("inner", "outer", "public_key", "day")
 
 
 def daily_visitor_hashes(requests: DataFrame, sites: DataFrame, secret: str = "test-hash-secret") -> DataFrame:
@@ -590,8 +575,8 @@ def event_columns(**filled: Column) -> list[Column]:
     return [filled.get(name, blank(name)).alias(name) for name in tables.EVENT_COLUMNS]
 
 
-def browser_events(judged: DataFrame, sites: DataFrame, secret: str) -> DataFrame:
-    """Stored events of the accepted browser requests.
+def browser_events(judged: DataFrame, sites: DataFrame, secret: str, ip_ranges: DataFrame | None = None) -> DataFrame:
+    """Stored events of the accepted browser requests, with their places if ``ip_ranges`` are given.
 
     The visitor hash (per-day key pads) and the token actor (per-site key
     pads) are computed on the accepted rows with two joins against small
@@ -599,8 +584,9 @@ def browser_events(judged: DataFrame, sites: DataFrame, secret: str) -> DataFram
     """
     accepted = judged.filter(F.col("outcome") == "accepted")
     accepted = with_token_actor(with_visitor_hash(accepted, sites, secret), sites, F.col("_s_actor_token"))
+    accepted = with_places(accepted, ip_ranges)
     device, browser, system = device_fields(F.col("user_agent"))
-    same = ["site_id", "event_type", "event_name", "occurred_at", "received_at", "visitor_hash", "actor_hash",
+    same = [*PLACE, "site_id", "event_type", "event_name", "occurred_at", "received_at", "visitor_hash", "actor_hash",
             "metric_value", "metric_unit", "path", "referrer_domain", "referrer_path", *urls.UTM_FIELDS,
             "automation_score", "automation_reasons", "properties"]
     sizes = {f"{box}_{side}": jstr(f"$.{box}.{side}").try_cast("int")
@@ -623,10 +609,10 @@ def _append(rows: DataFrame, path: str) -> None:
 
 
 def ingest_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame, out_root: str,
-                   secret: str = "test-hash-secret") -> DataFrame:
+                   secret: str = "test-hash-secret", ip_ranges: DataFrame | None = None) -> DataFrame:
     """Judge, then write accepted events and the quarantine; returns (request_id, outcome, reason)."""
     judged = materialize(judge_browser(requests, sites, defs, goals), "judged-browser")
-    _append(browser_events(judged, sites, secret), f"{out_root}/analytics_events")
+    _append(browser_events(judged, sites, secret, ip_ranges), f"{out_root}/analytics_events")
     _append(quarantined(judged), f"{out_root}/quarantine")
     return judged.select("request_id", "outcome", "reason")
 
@@ -634,7 +620,21 @@ def ingest_browser(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals
 def ingest_browser_events(spark: SparkSession, base: str) -> DataFrame:
     return ingest_browser(tables.read(spark, base, "collector_requests"), tables.tracked_sites(spark, base),
                           tables.read(spark, base, "metric_definitions"), tables.read(spark, base, "activation_goals"),
-                          scratch_path(spark, "ingest-browser"))
+                          scratch_path(spark, "ingest-browser"), ip_ranges=tables.read(spark, base, "ip_ranges"))
+
+
+def complete_browser_events(spark: SparkSession, base: str) -> DataFrame:
+    """The stored event of every accepted browser request, those of signed-in visitors included."""
+    requests = tables.read(spark, base, "collector_requests").unionByName(tables.read(spark, base, "identified_requests"))
+    run = scratch_path(spark, "browser-events")
+    ingest_browser(requests, tables.tracked_sites(spark, base), tables.read(spark, base, "metric_definitions"),
+                   tables.read(spark, base, "activation_goals"), run, ip_ranges=tables.read(spark, base, "ip_ranges"))
+    stored = spark.read.parquet(f"{run}/analytics_events")
+    return stored.select(
+        F.col("id").alias("request_id"), "site_id", "event_type", "event_name", "occurred_at", "visitor_hash", "session_id",
+        "actor_hash", "metric_value", "metric_unit", "path", "referrer_domain", "referrer_path", *urls.UTM_FIELDS, *PLACE,
+        "device", "browser", "operating_system", "language", "client_timezone",
+        F.col("automation_score").cast("int").alias("automation_score"), "properties")
 
 
 def judge_server(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame,

@@ -137,7 +137,8 @@ INGEST_SCHEMA = ("request_id long, collector string, outcome string, reason stri
 
 
 def start_collector_ingest(requests: DataFrame, sites: DataFrame, defs: DataFrame, goals: DataFrame, sink: str,
-                           checkpoint: str, available_now: bool = True, secret: str = "test-hash-secret") -> StreamingQuery:
+                           checkpoint: str, available_now: bool = True, secret: str = "test-hash-secret",
+                           ip_ranges: DataFrame | None = None) -> StreamingQuery:
     """Judge every request of each micro-batch and store what it gives.
 
     Under ``sink`` each micro-batch replaces its own part of five tables, so
@@ -167,7 +168,7 @@ def start_collector_ingest(requests: DataFrame, sites: DataFrame, defs: DataFram
         batch.unpersist()
         judged = [browser, server, bot]
 
-        store(ingest.browser_events(browser, sites, secret).unionByName(ingest.server_events(server, sites)),
+        store(ingest.browser_events(browser, sites, secret, ip_ranges).unionByName(ingest.server_events(server, sites)),
               "analytics_events")
         store(ingest.crawler_hits(bot), "crawler_events")
         store(reduce(DataFrame.unionByName, map(ingest.quarantined, judged)), "quarantine")

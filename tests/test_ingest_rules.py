@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,13 @@ def test_property_numbers(spark):
     assert _properties(spark, [body])[0] == (True, '{"a":"12.5","b":"1000.0","c":"12345678901234567890","d":"1e-05","e":"1e+16","f":"7"}')
 
 
+def test_numbers_are_written_as_short_as_possible(spark):
+    # made-up request body for the test
+    numbers = {"a": "5.6843418860808015e-14", "b": "0.30000000000000004", "c": "2e23", "d": "-1.0e-5", "e": "9007199254740993.0", "f": "0.1"}
+    body = '{"properties": {' + ", ".join(f'"{k}": {v}' for k, v in numbers.items()) + "}}"
+    assert json.loads(_properties(spark, [body])[0][1]) == {k: repr(float(v)) for k, v in numbers.items()}
+
+
 def test_domain_pattern_normalize_flags_bad_entries(spark):
     sites = spark.createDataFrame([(1, [" Shop.Example. ", "*.shop.example", "shop.example"]),
                                    (2, ["https://x.example", "a*.example"])], "site_id long, allowed_domains array<string>")
