@@ -84,9 +84,12 @@ def likelihood(automata: dict[str, Automaton], text: str) -> float | None:
 def find_spans(text: str, automata: dict[str, Automaton]) -> list[Span]:
     """All spans in order of their start. A learned one has letters and digits and overlaps none of the fixed patterns' spans."""
     spans = [Span(kind, start, end, likelihood(automata, secret)) for kind, start, end, secret in fixed_matches(text)]
-    fixed = list(spans)
+    fixed, next_fixed, covered = sorted((s.start, s.end) for s in spans), 0, 0
     for match in CANDIDATE.finditer(text):
-        if any(c.isdigit() for c in match[0]) and any(c.isalpha() for c in match[0]) and not any(s.start < match.end() and match.start() < s.end for s in fixed):
+        while next_fixed < len(fixed) and fixed[next_fixed][0] < match.end():
+            covered = max(covered, fixed[next_fixed][1])
+            next_fixed += 1
+        if match.start() >= covered and any(c.isdigit() for c in match[0]) and any(c.isalpha() for c in match[0]):
             bits = likelihood(automata, match[0])
             if bits is not None and bits >= MARGIN_BITS:
                 spans.append(Span(LEARNED, match.start(), match.end(), bits))

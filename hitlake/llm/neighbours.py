@@ -86,6 +86,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, curv
     vectors, in chunks of at most ``CHUNK``. Small tables have fewer blocks, so that each query meets more than k vectors,
     or all if there are no more. More curves or fewer blocks find more. Of equal vectors only the k + 1
     smallest ids can be among anyone's k nearest, so others aren't candidates, and equal queries are searched once.
+    Repeated rows count once.
     """
     clean = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")).where(
         F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -104,9 +105,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, curv
 
     schema = "vec_id long, embedding array<double>, keys array<long>"
     copies = Window.partitionBy("embedding").orderBy("vec_id")
-    distinct = same(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+    again = F.coalesce(F.lag("vec_id").over(copies) == F.col("vec_id"), F.lit(False))
+    distinct = same(vectors).withColumns({"copy": F.dense_rank().over(copies), "again": again})
+    distinct = distinct.where((F.col("copy") <= k + 1) & ~F.col("again")).drop("copy", "again")
     stored = materialize(distinct.mapInArrow(add_keys, schema), "vectors")
-    wanted = same(queries).select(F.col("vec_id").alias("query_id"), "embedding")
+    wanted = same(queries).select(F.col("vec_id").alias("query_id"), "embedding").distinct()
     searched = wanted.groupBy("embedding").agg(F.min("query_id").alias("vec_id")).select("vec_id", "embedding")
     searched = materialize(searched.mapInArrow(add_keys, schema), "queries")
     total = stored.count()

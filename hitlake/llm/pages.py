@@ -21,7 +21,7 @@ HIDDEN = 0.5
 BUCKETS = 24
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<([/!?]?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.I | re.S)
+    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<([/!?]?)([a-z][^\s/>]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^>"'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _TOKEN = re.compile(r"[a-z]+")
 
@@ -101,8 +101,22 @@ def marked(nodes: list[Node]) -> list[int]:
     return marks
 
 
+def hoisted(nodes: list[Node], kept: np.ndarray) -> list[Node]:
+    """A page of the kept nodes only, as if nothing else were around them: each hangs from its nearest kept ancestor or the root."""
+    at, page = {0: 0}, [nodes[0]._replace(texts=[], links=[])]
+    for k, node in enumerate(nodes[1:], 1):
+        above = at[node.parent]
+        at[k] = len(page) if kept[k] else above
+        if kept[k]:
+            page.append(node._replace(parent=above, depth=page[above].depth + 1))
+    return page
+
+
 def features(nodes: list[Node], marks: list[int]) -> np.ndarray:
-    """Numbers about each node: text and links in its subtree, depth, place among its siblings, and words of its tags."""
+    """Numbers about each node: text and links in its subtree, depth, place among its siblings, and words of its tags.
+
+    Depth counts from the page's outermost text, so wrappers around the whole page change nothing.
+    """
     n = len(nodes)
     parent = np.array([node.parent for node in nodes])
     own = np.array([sum(len(t) for _, t in node.texts) for node in nodes], float)
@@ -117,7 +131,8 @@ def features(nodes: list[Node], marks: list[int]) -> np.ndarray:
     table[:, 1] = np.log1p(size)
     table[:, 2] = np.log1p(size / inside)
     table[:, 3] = links / np.maximum(size, 1)
-    table[:, 4] = [node.depth for node in nodes]
+    depth = np.array([node.depth for node in nodes])
+    table[:, 4] = depth - depth[own > 0].min(initial=depth.max())
     table[:, 5] = siblings
     table[:, 6] = size / np.maximum(size[up], 1)
     table[:, 7] = size[up] / np.maximum(size[0], 1)
@@ -162,8 +177,9 @@ def learn(pages: DataFrame, most: int = SAMPLE_PAGES) -> list[Tree]:
     """Boosted trees that tell nodes of the main text from others, from about ``most`` pages at most.
 
     The examples are nodes that their author marked, by elements like ``article`` or ``nav`` or by telling class names. For
-    half of them the marks and names are hidden, so the trees also learn what unmarked parts look like. No trees if
-    the pages don't have marked nodes of both kinds.
+    half of them the marks and names are hidden, so the trees also learn what unmarked parts look like. Each page also
+    serves as two simpler ones: its marked parts without wrappers, and its main text alone. No trees if the pages don't have
+    marked nodes of both kinds.
     """
     share = most / max(1, pages.count())
 
@@ -171,14 +187,16 @@ def learn(pages: DataFrame, most: int = SAMPLE_PAGES) -> list[Tree]:
         for batch in batches:
             tables, labels = [], []
             for page_id, page in zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist()):
-                nodes = parse(page or "")
-                marks = np.array(marked(nodes))
-                table = features(nodes, marks.tolist())
-                hidden = np.random.default_rng(abs(page_id or 0)).random(len(nodes)) < HIDDEN
-                table[hidden, 8:] = 0
-                used = (marks != 0) & (table[:, 1] > 0)
-                tables += list(table[used])
-                labels += (marks[used] > 0).astype(float).tolist()
+                whole = parse(page or "")
+                known = np.array(marked(whole))
+                chance = np.random.default_rng(abs(page_id or 0))
+                for kept in (np.ones(len(whole), bool), known != 0, known > 0):
+                    nodes, marks = hoisted(whole, kept) if not kept.all() else whole, np.append(known[:1], known[1:][kept[1:]])
+                    table = features(nodes, marks.tolist())
+                    table[chance.random(len(nodes)) < HIDDEN, 8:] = 0
+                    used = (marks != 0) & (table[:, 1] > 0)
+                    tables += list(table[used])
+                    labels += (marks[used] > 0).astype(float).tolist()
             yield pa.RecordBatch.from_arrays([pa.array(tables, pa.list_(pa.float64())), pa.array(labels, pa.float64())], ["table", "label"])
 
     sample = pages.where(hash_share("page_id") < share).select("page_id", "html").mapInArrow(examples, "table array<double>, label double")
@@ -226,14 +244,14 @@ def main_text(nodes: list[Node], kept: list[bool]) -> str:
 def extract(pages: DataFrame, trees: list[Tree]) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page. Null html gives an empty text.
 
-    Without trees, the words by which authors mark parts of a page decide alone.
+    Without trees, the words by which authors mark parts of a page decide, and elsewhere text that is mostly links goes.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parsed = [parse(page or "") for page in batch.column("html").to_pylist()]
             marks = [marked(nodes) for nodes in parsed]
             table = np.concatenate([features(nodes, m) for nodes, m in zip(parsed, marks)]) if parsed else np.zeros((0, 9 + BUCKETS))
-            odds = sum((2 * tree.predict(table) for tree in trees), np.zeros(len(table))) if trees else table[:, 8]
+            odds = sum((2 * tree.predict(table) for tree in trees), np.zeros(len(table))) if trees else np.where(table[:, 8], table[:, 8], 0.5 - table[:, 3])
             texts, start = [], 0
             for nodes in parsed:
                 texts.append(main_text(nodes, decode(nodes, odds[start : start + len(nodes)])))

@@ -1,4 +1,5 @@
 import textwrap
+import time
 
 import numpy as np
 
@@ -66,3 +67,25 @@ copyright notice and this permission notice appear in all copies.\n\n""" + LICEN
     rows += [(len(rows), isc), (len(rows) + 1, "Copyright Notice\n\n" + isc.replace("\n", "\r\n * "))]
     got = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).where("scope = 'text' and whole").collect()
     assert {(r.doc_id, r.license_id) for r in got} == expected
+
+
+def test_simple_pages_keep_their_article(spark, small_dir):
+    trees = pages.learn(spark.read.parquet(f"{small_dir}/pages.parquet"))
+    text = "The old harbour was rebuilt after the storm, and the boats came back in spring. " * 6
+    parts = f"<p>{text}</p><p>{text}</p>"
+    wanted = " ".join((text * 2).split())
+    nav = '<nav><a href="/">Home</a> <a href="/a">About</a> <a href="/b">Contact</a></nav>'
+    shapes = [f"<html><body>{parts}", f"<html><body>{nav}{parts}<footer>All rights reserved</footer></body></html>", f"<article>{parts}</article>",
+              f"{text}{text}", f"<html><body><div><div><div>{parts}</div></div></div></body></html>", f"<div><h1></h1>{parts}</div>"]
+    frame = spark.createDataFrame([(i, None, page, 1) for i, page in enumerate(shapes)], "page_id long, url string, html string, text int")
+    for model in (trees, []):
+        got = {r.page_id: r.text for r in pages.extract(frame, model).collect()}
+        assert {i for i in got if got[i] != wanted} == set()
+
+
+def test_broken_markup_takes_no_longer(spark):
+    broken = ["<a " * 300_000 + '"', '<a x="' * 200_000, "<" * 1_000_000, "<p>" + "&amp;" * 200_000, "<div>" * 100_000]
+    start = time.monotonic()
+    for page in broken:
+        pages.parse(page)
+    assert time.monotonic() - start < 10

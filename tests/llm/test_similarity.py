@@ -43,6 +43,16 @@ def test_small_tables_give_all_neighbours_they_have(spark):
         assert {r.query_id: r["count"] for r in got} == {i: min(20, n - 1) for i in range(n)}
 
 
+def test_repeated_rows_count_once(spark):
+    vectors = [[float(x) for x in v] for v in RNG.normal(size=(40, 16))]
+    rows = [(i, v) for i, v in enumerate(vectors)] + [(0, vectors[0])] * 30 + [(100 + i, vectors[0]) for i in range(9)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(frame, frame.where("vec_id = 0"), 20).collect()
+    assert sorted(r["rank"] for r in got) == list(range(1, 21))
+    scores = {i: float(np.dot(vectors[0], v)) for i, v in rows if i}
+    assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"])] == sorted(scores, key=lambda i: (-scores[i], i))[:20]
+
+
 def test_shared_passages_match_brute_force(spark):
     texts = [words(int(n)) for n in RNG.integers(5, 300, 150)]
     shared = words(60)
