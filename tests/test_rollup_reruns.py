@@ -1,6 +1,12 @@
+import os
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from hitlake.operators import rollups
+from hitlake.sources import tables
+from tests.tables import EVENT_DEFAULTS
 
 SCHEMA = "site_id long, day date, event_count long"
 
@@ -28,3 +34,16 @@ def test_rerun_replaces_only_the_days_asked_for(spark, tmp_path):
 
     rollups.replace_days(first.limit(0), path, None, "2026-04-01", "2026-04-30")
     assert stored(spark, path, first) == [r for r in expected if r[1].month != 4]
+
+
+@pytest.mark.parametrize("name", ["bot"])
+def test_folders_dont_grow_with_the_sites(spark, tmp_path, name):
+    at = F.expr("timestamp'2026-03-01' + make_interval(0, 0, 0, int(id % 40))")
+    events = spark.range(600).select("id", (F.col("id") % 300).alias("site_id"), at.alias("occurred_at"), *[
+        F.lit(v).alias(c) for c, v in dict(EVENT_DEFAULTS, event_type="custom", event_name="buy", visitor_hash="v", metric_value=1.5, status_code=200,
+                                           provider="p", category="c", verification="v").items() if c not in ("automation_reasons",)])
+    sites = spark.range(300).select(F.col("id").alias("site_id"), F.lit("UTC").alias("timezone"))
+    rows = {**rollups.ROLLUPS, "visitors": rollups.daily_visitor_sketches}[name](events, sites)
+    rollups.replace_days(rows, f"{tmp_path}/rollup")
+    assert rollups.read_partitioned(spark, f"{tmp_path}/rollup", rows).select("site_id").distinct().count() == 300
+    assert len([d for d, _, files in os.walk(f"{tmp_path}/rollup") if any(f.endswith(".parquet") for f in files)]) <= 2 * tables.SITE_GROUPS
