@@ -36,7 +36,7 @@ def test_rerun_replaces_only_the_days_asked_for(spark, tmp_path):
     assert stored(spark, path, first) == [r for r in expected if r[1].month != 4]
 
 
-@pytest.mark.parametrize("name", ["bot", "dimension", "product", "daily"])
+@pytest.mark.parametrize("name", ["bot", "dimension", "product", "daily", "visitors"])
 def test_folders_dont_grow_with_the_sites(spark, tmp_path, name):
     at = F.expr("timestamp'2026-03-01' + make_interval(0, 0, 0, int(id % 40))")
     events = spark.range(600).select("id", (F.col("id") % 300).alias("site_id"), at.alias("occurred_at"), *[
