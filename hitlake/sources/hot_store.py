@@ -3,8 +3,8 @@
 ``jdbc_reader`` reads one table with parallel range partitions on its id
 column (bounds come from a MIN/MAX query pushed to the database), so
 executors pull disjoint id ranges concurrently.  ``import_tables`` writes
-each table into the lake, events partitioned by site and UTC month so later
-scans prune by site and time.
+each table into the lake, events partitioned by UTC month and group of sites
+and sorted by site and time, so later scans prune by both.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def parquet_reader(spark: SparkSession, base: str) -> Callable[[str], DataFrame]
 
 
 def import_tables(read: Callable[[str], DataFrame], lake_root: str) -> DataFrame:
-    """Copy each hot table into the lake; returns (table, rows, partitions) per table.
+    """Copy each hot table into the lake; returns (table, rows, partitions) per table, events by site and month.
 
     The summary is computed by Spark from the written copies (one aggregate
     per table), so it also proves the copy is readable.
@@ -59,8 +59,7 @@ def import_tables(read: Callable[[str], DataFrame], lake_root: str) -> DataFrame
         target = f"{lake_root}/{name}"
         if by_site:
             out = df.withColumn("month", F.date_format("occurred_at", "yyyy-MM"))
-            (out.repartition("site_id", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .option("compression", "zstd").partitionBy("site_id", "month").parquet(target))
+            tables.write_by_site_and_month(out, target, "occurred_at")
             back = df.sparkSession.read.parquet(target)
             summary = back.agg(F.count(F.lit(1)).alias("rows"),
                                F.count_distinct("site_id", "month").alias("partitions"))

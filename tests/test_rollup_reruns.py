@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitlake.operators import rollups
-from hitlake.sources import tables
+from hitlake.sources import hot_store, tables
 from tests.tables import EVENT_DEFAULTS
 
 SCHEMA = "site_id long, day date, event_count long"
@@ -47,3 +47,26 @@ def test_folders_dont_grow_with_the_sites(spark, tmp_path, name):
     rollups.replace_days(rows, f"{tmp_path}/rollup")
     assert rollups.read_partitioned(spark, f"{tmp_path}/rollup", rows).select("site_id").distinct().count() == 300
     assert len([d for d, _, files in os.walk(f"{tmp_path}/rollup") if any(f.endswith(".parquet") for f in files)]) <= 2 * tables.SITE_GROUPS
+
+
+def test_changes_leave_other_sites_of_a_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SITE_GROUPS", 1)
+    path, day = f"{tmp_path}/rollup", date(2026, 3, 9)
+    first = spark.createDataFrame([(site, day, 10) for site in (1, 2, 3)], SCHEMA)
+    rollups.replace_days(first, path)
+    for _ in range(2):  # the second run finds both changes in place
+        for change, site in (("a", 1), ("b", 2)):
+            rollups.add_to_days(spark.createDataFrame([(site, day, 5)], SCHEMA), path, change)
+    assert stored(spark, path, first) == [(1, day, 15), (2, day, 15), (3, day, 10)]
+    rollups.replace_months(spark.createDataFrame([(3, day, 1)], SCHEMA), path)
+    rollups.add_to_days(spark.createDataFrame([(1, day, 5)], SCHEMA), path, "a")
+    assert stored(spark, path, first) == [(1, day, 15), (2, day, 15), (3, day, 1)]
+    assert os.listdir(f"{path}/month=2026-03") == ["site_group=0"]
+
+
+def test_imported_events_need_few_folders(spark, tmp_path):
+    at = F.lit("2026-03-01").cast("timestamp")
+    events = spark.range(300).select("id", F.col("id").alias("site_id"), at.alias("occurred_at"))
+    summary = hot_store.import_tables(lambda name: events, str(tmp_path))
+    assert {tuple(r) for r in summary.collect()} == {("analytics_events", 300, 300), ("crawler_events", 300, 300), ("archive_manifests", 300, 1)}
+    assert len(os.listdir(f"{tmp_path}/analytics_events/month=2026-03")) <= tables.SITE_GROUPS
