@@ -121,7 +121,7 @@ def start_event_dedup(events: DataFrame, sink: str, checkpoint: str, available_n
                            ["key_bucket", "site_id", "idempotency_hash"], "left_anti")
         kept = rows.filter(F.col("idempotency_hash") == "").unionByName(keyed)
         kept = kept.join(stored.select("key_bucket", "id"), ["key_bucket", "id"], "left_anti")
-        kept.write.mode("overwrite").partitionBy("key_bucket").parquet(_batch_path(sink, batch_id))
+        kept.hint("rebalance", "key_bucket").write.mode("overwrite").partitionBy("key_bucket").parquet(_batch_path(sink, batch_id))
         rows.unpersist()
 
     writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -153,6 +153,7 @@ def start_collector_ingest(requests: DataFrame, sites: DataFrame, defs: DataFram
 
     def write(batch: DataFrame, batch_id: int) -> None:
         def store(rows: DataFrame, table: str, *partitions: str) -> None:
+            rows = rows.hint("rebalance", *partitions) if partitions else rows
             rows.write.mode("overwrite").partitionBy(*partitions).parquet(_batch_path(f"{sink}/{table}", batch_id))
 
         batch = batch.persist()
