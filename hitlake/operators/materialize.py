@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hitlake.operators import archive, product, traffic
 from hitlake.plans import periods
+from hitlake.session import materialize
 from hitlake.sources import tables
 
 HISTORICAL_PERIODS = ["last180d", "last365d"]
@@ -28,6 +29,7 @@ def _site_reports(spark: SparkSession, base: str, period: str, now, stale_sites:
     """(site_id, report, payload JSON) for the stale sites and one period."""
     rows = traffic.per_site_window_rows(spark, base, period, now, previous=True, events=events) \
         .join(stale_sites, "site_id", "left_semi")
+    rows = materialize(rows, "report-events")  # three reports read them
     browser = rows.filter(F.col("source") == "browser")
     ov = traffic._compare(traffic._metric_values(traffic._traffic_aggregates(browser, ["is_current", "site_id"])),
                           ["site_id"])
