@@ -49,6 +49,13 @@ def test_folders_dont_grow_with_the_sites(spark, tmp_path, name):
     assert len([d for d, _, files in os.walk(f"{tmp_path}/rollup") if any(f.endswith(".parquet") for f in files)]) <= 2 * tables.SITE_GROUPS
 
 
+def test_small_rollups_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.createDataFrame([(site, date(2026, month, 1), 1) for site in range(40) for month in range(1, 13)], SCHEMA)
+    rollups.replace_months(rows, f"{tmp_path}/rollup")
+    assert len({f.name.split("-")[1] for f in (tmp_path / "rollup").rglob("*.parquet")}) > 1
+    assert rollups.read_partitioned(spark, f"{tmp_path}/rollup", rows).count() == 480
+
+
 def test_changes_leave_other_sites_of_a_partition(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "SITE_GROUPS", 1)
     path, day = f"{tmp_path}/rollup", date(2026, 3, 9)
