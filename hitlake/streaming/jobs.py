@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitlake.operators import ingest
 from hitlake.operators.sessions import SESSION_GAP_SECONDS
-from hitlake.session import materialize
+from hitlake.session import materialize, run_together
 from hitlake.sources import tables
 
 LATENESS = "7 days 10 minutes"
@@ -163,24 +163,32 @@ def start_collector_ingest(requests: DataFrame, sites: DataFrame, defs: DataFram
         before = _stored(spark, f"{sink}/outcomes", INGEST_SCHEMA, batch_id).filter(
             F.col("key_bucket").isin(buckets) & (F.col("collector") == "server")
             & (F.col("outcome") == "accepted")).select("site_id", "event_id")
-        server = materialize(ingest.judge_server(batch, sites, defs, goals, before).drop("_v"), "stream-server")
-        browser = materialize(ingest.judge_browser(batch, sites, defs, goals), "stream-browser")
-        bot = materialize(ingest.judge_bot(batch, sites), "stream-bot")
+        server, browser, bot = judged = run_together(
+            spark,
+            lambda: materialize(ingest.judge_server(batch, sites, defs, goals, before).drop("_v"), "stream-server"),
+            lambda: materialize(ingest.judge_browser(batch, sites, defs, goals), "stream-browser"),
+            lambda: materialize(ingest.judge_bot(batch, sites), "stream-bot"))
         batch.unpersist()
-        judged = [browser, server, bot]
-
-        store(ingest.browser_events(browser, sites, secret, ip_ranges).unionByName(ingest.server_events(server, sites)),
-              "analytics_events")
-        store(ingest.crawler_hits(bot), "crawler_events")
-        store(reduce(DataFrame.unionByName, map(ingest.quarantined, judged)), "quarantine")
-        clocks = _stored(spark, f"{sink}/collector_clocks", ingest.CLOCK_SCHEMA).filter(F.col("batch_id") == batch_id - 1)
-        store(ingest.advance_clocks(ingest.clock_calls(server).unionByName(ingest.clock_calls(bot)), clocks.drop("batch_id")),
-              "collector_clocks")
-        outcomes = [rows.select("request_id", "collector", "outcome", "reason", "site_id",
-                                F.col("event_id") if rows is server else F.lit(None).cast("string").alias("event_id"))
-                    for rows in judged]
-        store(reduce(DataFrame.unionByName, outcomes).withColumn(
-            "key_bucket", F.when(F.col("event_id").isNotNull(), bucket).otherwise(F.lit(-1))), "outcomes", "key_bucket")
+
+        def store_clocks() -> None:
+            clocks = _stored(spark, f"{sink}/collector_clocks", ingest.CLOCK_SCHEMA).filter(F.col("batch_id") == batch_id - 1)
+            calls = ingest.clock_calls(server).unionByName(ingest.clock_calls(bot))
+            store(ingest.advance_clocks(calls, clocks.drop("batch_id")), "collector_clocks")
+
+        def store_outcomes() -> None:
+            outcomes = [rows.select("request_id", "collector", "outcome", "reason", "site_id",
+                                    F.col("event_id") if rows is server else F.lit(None).cast("string").alias("event_id"))
+                        for rows in judged]
+            store(reduce(DataFrame.unionByName, outcomes).withColumn(
+                "key_bucket", F.when(F.col("event_id").isNotNull(), bucket).otherwise(F.lit(-1))), "outcomes", "key_bucket")
+
+        run_together(
+            spark,
+            lambda: store(ingest.browser_events(browser, sites, secret, ip_ranges).unionByName(
+                ingest.server_events(server, sites)), "analytics_events"),
+            lambda: store(ingest.crawler_hits(bot), "crawler_events"),
+            lambda: store(reduce(DataFrame.unionByName, map(ingest.quarantined, judged)), "quarantine"),
+            store_clocks, store_outcomes)
 
     writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -1,10 +1,13 @@
 """The request stream stores each accepted event once and each reject in quarantine, across a stop and a restart."""
 
 import os
+import threading
 
+import pytest
 from pyspark.sql import functions as F
 
 from hitlake.operators import ingest
+from hitlake.session import run_together
 from hitlake.sources import tables
 from hitlake.streaming import jobs
 
@@ -35,3 +38,15 @@ def test_request_stream_stores_what_the_batch_stores(spark, data_dir, tmp_path):
     expected = {(r.site_id, r.last_seen_at, r.last_event_at) for r in ingest.advance_clocks(calls).collect()}
     clocks = spark.read.parquet(f"{out}/sink/collector_clocks").filter("batch_id = 1 and collector = 'server'")
     assert {(r.site_id, r.last_seen_at, r.last_event_at) for r in clocks.collect()} == expected
+
+
+def test_independent_jobs_run_at_the_same_time(spark):
+    met = threading.Barrier(2, timeout=60)  # breaks if one job waits for the other to end
+
+    def job(rows):
+        met.wait()
+        return spark.range(rows).count()
+
+    assert run_together(spark, lambda: job(3), lambda: job(5)) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: 1 / 0, lambda: spark.range(2).count())
