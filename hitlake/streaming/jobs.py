@@ -67,15 +67,20 @@ def read_last_hour(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def session_stream(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Closed visitor sessions (append mode): a session closes once the watermark passes its end."""
+    """Closed visitor sessions (append mode): a session closes once the watermark passes its end.
+
+    An open session holds the ids of its events, so copies that arrive later count once without state of their own. Copies
+    of a closed session's events are older than the watermark.
+    """
     rows = (events.withWatermark("occurred_at", LATENESS)
-            .filter((F.col("source") == "browser") & (F.col("visitor_hash") != ""))
-            .dropDuplicatesWithinWatermark(["id"]))
+            .filter((F.col("source") == "browser") & (F.col("visitor_hash") != "")))
+    pageview = F.coalesce(F.col("event_type") == "pageview", F.lit(False))
     grouped = rows.groupBy("site_id", "visitor_hash", F.session_window("occurred_at", f"{gap_seconds} seconds")
                            .alias("w")).agg(
         F.min("occurred_at").alias("session_start"), F.max("occurred_at").alias("session_end"),
-        F.count(F.lit(1)).cast("bigint").alias("events"),
-        F.count(F.when(F.col("event_type") == "pageview", 1)).cast("bigint").alias("pageviews"))
+        F.size(F.collect_set(F.when(pageview, F.col("id")))).cast("bigint").alias("pageviews"),
+        F.size(F.collect_set(F.when(~pageview, F.col("id")))).cast("bigint").alias("others")) \
+        .withColumn("events", F.col("pageviews") + F.col("others"))
     secs = F.floor((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1_000_000).cast("bigint")
     return grouped.select("site_id", "visitor_hash", "session_start", "session_end", "events", "pageviews",
                           secs.alias("duration_seconds"))

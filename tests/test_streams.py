@@ -50,3 +50,21 @@ def test_independent_jobs_run_at_the_same_time(spark):
     assert run_together(spark, lambda: job(3), lambda: job(5)) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: spark.range(2).count())
+
+
+def test_session_state_grows_with_sessions_not_events(spark, tmp_path):
+    # made-up events: one visitor's minute-by-minute visit, its second half sent twice, then a far later event that closes it
+    visit = spark.range(40).selectExpr(
+        "id", "1L AS site_id", "'v' AS visitor_hash", "'browser' AS source", "if(id % 2 = 0, 'pageview', 'custom') AS event_type",
+        "timestamp_seconds(1700000000 + 60 * id) AS occurred_at")
+    later = visit.limit(1).withColumn("id", F.lit(99).cast("long")).withColumn("occurred_at", F.timestamp_seconds(F.lit(1800000000)))
+    state = []
+    for part in (visit, visit.where("id >= 20"), later):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        stream = spark.readStream.schema(visit.schema).parquet(f"{tmp_path}/feed")
+        query = jobs.start_sessions(stream, f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+        state.append(sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]))
+    assert state[:2] == [1, 1]
+    closed = spark.read.parquet(f"{tmp_path}/sink").select("events", "pageviews", "duration_seconds").collect()
+    assert [tuple(row) for row in closed] == [(40, 20, 39 * 60)]
