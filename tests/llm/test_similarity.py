@@ -87,6 +87,18 @@ def test_shared_passages_with_inserted_and_missing_words(spark):
     assert len(got) >= 0.95 * 2 * pairs
 
 
+def test_shared_passages_around_a_very_frequent_line(spark):
+    new = lambda n: [VOCABULARY[int(k)] for k in RNG.choice(3000, n)]
+    line, texts, pairs = new(34), [], 60
+    for _ in range(pairs):
+        before, after = new(8), new(8)
+        texts += [new(30) + before + line + after + new(30) for _ in range(2)]
+        texts += [new(40) + before + line + new(40) for _ in range(6)] + [new(40) + line + after + new(40) for _ in range(6)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in repeats.repeated_passages(frame).collect()}
+    assert got == {i + k: i for i in range(0, len(texts), 14) for k in (0, 1)}
+
+
 def test_leaked_items_also_reworded_ones(spark):
     items = [words(int(n)) for n in RNG.integers(15, 60, 30)]
     items = [item[:-3] + [f"answer{i}x", f"key{i}y", f"end{i}z"] for i, item in enumerate(items)]
