all_sites_history: find suspects and count crawler labels in one pass

Symptom: all_sites_history read 13,122,197 rows for 0.07 GB of input; the stored rows of the period were scanned 17 times.
Evidence: the plan had 14 scans for suspected automation alone: each kind of flag had its own, and suspects were worked out twice for each of two windows. Crawler hits were also counted twice.
Fix: one aggregate per visitor gives all flags, for both windows at once, and its suspects are stored and reused; fixed crawler labels enter the ranked count as zeros instead of needing a count and a join of their own.
Effect: at 1 GB of input CPU 1013 -> 551 s, shuffle 6.26 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 2.81 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 274 -> 274 MB; at 6 GB of input CPU 3227 -> 3166 s, shuffle 42.91 -> 34.14 GB, spill 0.00 -> 0.00 GB, read 50.17 -> 16.75 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 1 GB of input CPU 1098 -> 835 s, shuffle 6.57 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 8.32 -> 2.75 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 274 -> 274 MB.

@@ -34,6 +34,9 @@ BURST_PAGEVIEWS = 20
 BURST_WINDOW_SECONDS = 600
 CHURN_SESSIONS = 20
 
+# Columns that tell visitors apart.
+VISITOR = ["site_id", "visitor_hash"]
+
 
 def window_rows(spark: SparkSession, base: str, now, period: str, site: str) -> DataFrame:
     scope = resolve_scope(spark, base, site)
@@ -46,30 +49,38 @@ def window_rows(spark: SparkSession, base: str, now, period: str, site: str) ->
 
 
 def flagged_visitors(rows: DataFrame, volume: int = HIGH_VOLUME_PAGEVIEWS, burst: int = BURST_PAGEVIEWS,
-                     burst_seconds: int = BURST_WINDOW_SECONDS, churn: int = CHURN_SESSIONS) -> DataFrame:
+                     burst_seconds: int = BURST_WINDOW_SECONDS, churn: int = CHURN_SESSIONS,
+                     visitor: list[str] = VISITOR, unlabelled: bool = False) -> DataFrame:
     """(site_id, visitor_hash, reason) for every explicit and behavioural flag, each once.
 
     Explicit rows (score at or above the threshold) count under each listed
     reason that has a label (an empty list means 'webdriver'); other listed
-    reasons are ignored here, though the visitor is still a suspect.
+    reasons are ignored here, though the visitor is still a suspect.  With
+    ``unlabelled``, every visitor with an explicit row also has a row whose
+    reason is ''.  All flags come from one aggregate per ``visitor``.
     """
-    explicit_list = F.when(F.size("automation_reasons") == 0, F.array(F.lit("webdriver"))).otherwise(
+    listed = F.when(F.size("automation_reasons") == 0, F.array(F.lit("webdriver"))).otherwise(
         F.col("automation_reasons"))
-    explicit = (rows.filter(F.col("automation_score") >= tables.AUTOMATION_THRESHOLD)
-                .select("site_id", "visitor_hash", F.explode(explicit_list).alias("reason"))
-                .filter(F.col("reason").isin(KNOWN_REASONS)))
-    per_visitor = (rows.filter(F.col("event_type") == "pageview")
-                   .groupBy("site_id", "visitor_hash")
-                   .agg(F.count(F.lit(1)).alias("pv"),
-                        F.count_distinct("session_id").alias("sessions"),
-                        F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at")))
+    explicit = F.col("automation_score") >= tables.AUTOMATION_THRESHOLD
+    viewed = F.col("event_type") == "pageview"
+    per_visitor = rows.groupBy(*visitor).agg(
+        F.count(F.when(viewed, 1)).alias("pv"),
+        F.count_distinct(F.when(viewed, F.col("session_id"))).alias("sessions"),
+        F.min(F.when(viewed, F.col("occurred_at"))).alias("first_at"),
+        F.max(F.when(viewed, F.col("occurred_at"))).alias("last_at"),
+        F.bool_or(explicit).alias("explicit"),
+        *[F.bool_or(explicit & F.array_contains(listed, reason)).alias(reason) for reason in KNOWN_REASONS])
     span = F.unix_micros("last_at") - F.unix_micros("first_at")
-    behavioural = per_visitor.select("site_id", "visitor_hash", F.explode(F.array_compact(F.array(
-        F.when(F.col("pv") >= volume, F.lit("high_request_volume")),
-        F.when((F.col("pv") >= burst) & (span <= burst_seconds * 1_000_000), F.lit("rapid_navigation_burst")),
-        F.when(F.col("sessions") >= churn, F.lit("session_churn")),
-    ))).alias("reason"))
-    return explicit.unionByName(behavioural).distinct()
+    behaviour = {
+        "high_request_volume": F.col("pv") >= volume,
+        "rapid_navigation_burst": (F.col("pv") >= burst) & (span <= burst_seconds * 1_000_000),
+        "session_churn": F.col("sessions") >= churn,
+    }
+    flags = [F.when(F.col(reason) | ((F.col("pv") > 0) & behaviour.get(reason, F.lit(False))), F.lit(reason))
+             for reason in KNOWN_REASONS]
+    if unlabelled:
+        flags.append(F.when(F.col("explicit"), F.lit("")))
+    return per_visitor.select(*visitor, F.explode(F.array_compact(F.array(*flags))).alias("reason"))
 
 
 def automation_reasons(spark: SparkSession, base: str, now=periods.DEFAULT_NOW, period: str = "last30d",
@@ -80,11 +91,9 @@ def automation_reasons(spark: SparkSession, base: str, now=periods.DEFAULT_NOW,
     return labels.join(F.broadcast(counts), "reason").select("reason", "label", "visitors")
 
 
-def suspect_visitors(rows: DataFrame, **thresholds) -> DataFrame:
+def suspect_visitors(rows: DataFrame, visitor: list[str] = VISITOR, **thresholds) -> DataFrame:
     """Every visitor with an explicit automation row (whatever its reasons) or a behavioural flag."""
-    explicit = rows.filter(F.col("automation_score") >= tables.AUTOMATION_THRESHOLD).select("site_id", "visitor_hash")
-    flagged = flagged_visitors(rows, **thresholds).select("site_id", "visitor_hash")
-    return explicit.unionByName(flagged).distinct()
+    return flagged_visitors(rows, visitor=visitor, unlabelled=True, **thresholds).select(*visitor).distinct()
 
 
 def _suspect_rows(spark, base, now, period, site, thresholds) -> DataFrame:

@@ -66,29 +66,34 @@ def _in_windows(spark: SparkSession, base: str, rows: DataFrame, now, period: st
 
 
 def _crawler_reports(hits: DataFrame, scopes: DataFrame, limit: int) -> DataFrame:
-    """Hits by category, verification, provider and page; ``hits`` has a row for each scope that a hit belongs to."""
+    """Hits by category, verification, provider and page; ``hits`` has a row for each scope that a hit belongs to.
+
+    Categories and verifications are fixed labels that every scope has, also without hits; they enter the count as zeros.
+    """
     status = F.coalesce(F.col("status_code").cast("string"), F.lit(""))
     keys = {"categories": "category", "verification": "verification", "providers": "provider", "pages": "path"}
     entries = F.array(*[F.struct(F.lit(report).alias("report"), F.col(key).alias("label"), (status if key == "path" else F.lit("")).alias("secondary_label"))
                         for report, key in keys.items()])
-    counts = hits.select("scope", F.inline(entries)).groupBy("scope", "report", "label", "secondary_label").agg(F.count(F.lit(1)).alias("n"))
-    # equal counts rank by label, then by the status as a number, with unknown ones last
-    order = [F.desc("n"), F.asc("label"), F.asc_nulls_last(F.expr("try_cast(secondary_label AS int)"))]
-    ranked = counts.where("report IN ('providers', 'pages')").withColumn("rank", F.row_number().over(W.partitionBy("scope", "report").orderBy(*order)))
     fixed = [("categories", c) for c, _ in crawlers.CATEGORY_LABELS] + [("verification", v) for v in crawlers.VERIFICATIONS]
     listed = F.array(*[F.struct(F.lit(r).alias("report"), F.lit(v).alias("label"), F.lit("").alias("secondary_label")) for r, v in fixed])
-    complete = scopes.select("scope", F.inline(listed)).join(counts, ["scope", "report", "label", "secondary_label"], "left")
-    both = complete.unionByName(ranked.where(F.col("rank") <= limit).drop("rank"))
-    return both.select(F.col("scope").alias("site_id"), "report", "label", "secondary_label", F.coalesce("n", F.lit(0)).cast("double").alias("value"))
-
-
-def _automation_totals(rows: DataFrame, scopes: DataFrame, scope: Column) -> DataFrame:
-    """Suspected visitors of one kind of window, with their sessions and pageviews, for each of ``scopes``."""
-    suspects = automation.suspect_visitors(rows)
-    seen = rows.join(suspects, ["site_id", "visitor_hash"], "left_semi").groupBy("site_id", "session_id").agg(
+    counted = hits.select("scope", F.lit(1).alias("n"), F.inline(entries)).unionByName(scopes.select("scope", F.lit(0).alias("n"), F.inline(listed)))
+    counts = counted.groupBy("scope", "report", "label", "secondary_label").agg(F.sum("n").alias("n"), (F.min("n") == 0).alias("fixed"))
+    # fixed labels come first; equal counts rank by label, then by the status as a number, with unknown ones last
+    order = [F.desc("fixed"), F.desc("n"), F.asc("label"), F.asc_nulls_last(F.expr("try_cast(secondary_label AS int)"))]
+    ranked = counts.withColumn("rank", F.row_number().over(W.partitionBy("scope", "report").orderBy(*order)))
+    ranked = ranked.where(F.col("rank") <= max(limit, len(fixed)))  # lets Spark drop most rows of a long ranking before the shuffle
+    shown = ranked.where(F.col("fixed") | (F.col("report").isin("providers", "pages") & (F.col("rank") <= limit)))
+    return shown.select(F.col("scope").alias("site_id"), "report", "label", "secondary_label", F.col("n").cast("double").alias("value"))
+
+
+def _automation_totals(rows: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Suspected visitors of each of ``scopes``, with their sessions and pageviews; ``rows`` has a row for each scope of an event."""
+    visitor = ["scope", *automation.VISITOR]
+    suspects = materialize(automation.suspect_visitors(rows, visitor), "suspects")
+    seen = rows.join(suspects, visitor, "left_semi").groupBy("scope", "site_id", "session_id").agg(
         F.count(F.when(F.col("event_type") == "pageview", 1)).alias("pageviews"))
-    visitors = suspects.groupBy(scope.alias("scope")).agg(F.count(F.lit(1)).alias("visitors"))
-    visits = seen.groupBy(scope.alias("scope")).agg(F.count(F.lit(1)).alias("sessions"), F.sum("pageviews").alias("pageviews"))
+    visitors = suspects.groupBy("scope").agg(F.count(F.lit(1)).alias("visitors"))
+    visits = seen.groupBy("scope").agg(F.count(F.lit(1)).alias("sessions"), F.sum("pageviews").alias("pageviews"))
     totals = scopes.join(visitors, "scope", "left").join(visits, "scope", "left").withColumnRenamed("scope", "site_id")
     return _stacked(totals, "automation", ["visitors", "sessions", "pageviews"])
 
@@ -104,15 +109,14 @@ def shared_reports(spark: SparkSession, base: str, events: DataFrame, hits: Data
     everyone = spark.range(1).select(F.lit(ALL_SITES).cast("long").alias("scope"))
     hits = _in_windows(spark, base, hits, now, period, ["path", "status_code", "provider", "category", "verification"])
     scope = F.array_compact(F.array(F.when(F.col("own"), F.col("site_id")), F.when(F.col("shared"), F.lit(ALL_SITES).cast("long"))))
-    crawled = _crawler_reports(hits.withColumn("scope", F.explode(scope)), sites.union(everyone), limit)
+    scopes = sites.union(everyone)
+    crawled = _crawler_reports(hits.withColumn("scope", F.explode(scope)), scopes, limit)
 
     rows = materialize(_in_windows(spark, base, events, now, period, ["source", *_AUTOMATION_COLUMNS]), "report-events")
-    alone = _automation_totals(rows.where("own"), sites, F.col("site_id"))
-    together = rows.where("shared")
-    total = _automation_totals(together, everyone, F.lit(ALL_SITES).cast("long"))
-    browser = tables.visible(together.where("source = 'browser'"))
+    suspected = _automation_totals(rows.withColumn("scope", F.explode(scope)), scopes)
+    browser = tables.visible(rows.where("shared AND source = 'browser'"))
     values = everyone.join(traffic._traffic_aggregates(browser.withColumn("scope", F.lit(ALL_SITES).cast("long")), ["scope"]), "scope", "left")
     overview = _stacked(traffic._metric_values(values).withColumnRenamed("scope", "site_id"), "overview", traffic.METRICS)
     days = _daily_pageviews(browser.withColumn("site_id", F.lit(ALL_SITES).cast("long")), F.lit(periods.ALL_SITES_TIMEZONE))
-    rest = alone.unionByName(total).unionByName(overview).unionByName(days).withColumn("secondary_label", F.lit(""))
+    rest = suspected.unionByName(overview).unionByName(days).withColumn("secondary_label", F.lit(""))
     return crawled.unionByName(rest)

@@ -24,3 +24,27 @@ def test_explicit_and_churn_golden(spark, tmp_path):
     assert (totals.visitors, totals.sessions, totals.pageviews) == (3, 22, 22)
     pages = automation.automation_pages(spark, base, **args).collect()
     assert [(r.path, r["count"]) for r in pages][:2] == [("/p0", 7), ("/p1", 7)]
+
+
+ROWS = ("site_id long, visitor_hash string, session_id string, event_type string, occurred_at timestamp, automation_score int, "
+        "automation_reasons array<string>")
+
+
+def test_flags_of_incomplete_rows_come_once(spark):
+    # made-up traffic: unlabelled, empty, missing and repeated reasons, a missing visitor, and many events that aren't pageviews
+    at = NOW - timedelta(hours=1)
+    rows = [(1, "unlabelled", "s", "pageview", at, 100, ["not_a_reason"]), (1, "empty", "s", "custom", at, 80, []),
+            (1, "missing", "s", "custom", at, 90, None), (1, None, "s", "pageview", at, 100, ["webdriver", None, "webdriver"]),
+            (1, "unscored", "s", "pageview", at, None, ["webdriver"]), (1, "low", "s", "pageview", at, 79, ["webdriver"])]
+    rows += [(1, "busy", "s", "pageview", at, 100, ["high_request_volume"])] * 50
+    rows += [(1, "feed", f"s{i}", "custom", at, 0, []) for i in range(60)]
+    df = spark.createDataFrame(rows, ROWS)
+    flags = sorted((r.visitor_hash or "-", r.reason) for r in automation.flagged_visitors(df).collect())
+    assert flags == [("-", "webdriver"), ("busy", "high_request_volume"), ("busy", "rapid_navigation_burst"), ("empty", "webdriver")]
+    suspects = sorted(r.visitor_hash or "-" for r in automation.suspect_visitors(df).collect())
+    assert suspects == ["-", "busy", "empty", "missing", "unlabelled"]
+
+
+def test_suspects_are_found_in_one_pass(spark):
+    plan = automation.suspect_visitors(spark.createDataFrame([], ROWS))._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1

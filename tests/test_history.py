@@ -42,6 +42,26 @@ def test_reports_of_all_sites_and_of_one(spark, base):
     assert {r.site_id for r in rows} == {0} | {r.site_id for r in tables.active_sites(spark, base).collect()}
 
 
+def test_crawler_labels_that_are_fixed_or_ranked(spark):
+    # made-up hits: unlisted and missing labels, more pages than the ranking holds, equal counts, and a scope without hits
+    hits = [(1, "search", "p", "user_agent", f"/{i:02d}", 200) for i in range(12)] + [(1, "search", "p", "user_agent", "/11", None)] * 2
+    hits += [(1, "unlisted", "q", "unlisted", "/11", 404)] * 30 + [(1, None, None, None, None, 10)]
+    hits = spark.createDataFrame(hits, "scope long, category string, provider string, verification string, path string, status_code int")
+    reports = history._crawler_reports(hits, spark.createDataFrame([(1,), (2,)], "scope long"), 4)
+    rows = reports.collect()
+    got = _by_report(rows, 1)
+    fixed = {"categories": [c for c, _ in crawlers.CATEGORY_LABELS], "verification": crawlers.VERIFICATIONS}
+    for report, labels in fixed.items():
+        assert set(got[report]) == {(label, "") for label in labels}
+        assert _by_report(rows, 2)[report] == {(label, ""): 0 for label in labels}
+    assert got["verification"][("user_agent", "")] == 14 and set(_by_report(rows, 2)) == set(fixed)
+    assert got["providers"] == {("q", ""): 30, ("p", ""): 14, (None, ""): 1}
+    assert got["pages"] == {("/11", "404"): 30, ("/11", ""): 2, (None, "10"): 1, ("/00", "200"): 1}
+    plan = reports._jdf.queryExecution()
+    assert "WindowGroupLimit" in plan.executedPlan().toString()  # a hot page ranking drops low ranks before its shuffle
+    assert plan.optimizedPlan().toString().count("LogicalRDD") <= 2  # hits and scopes are read once
+
+
 def test_archived_months_count_as_before(spark, base):
     events, manifests = tables.analytics_events(spark, base), tables.read(spark, base, "archive_manifests")
     ranges = archive.archived_ranges(manifests).select(F.col("site_id_snapshot").alias("site_id"), "range_start", "range_end")
