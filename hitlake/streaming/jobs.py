@@ -36,7 +36,7 @@ def _stored(spark: SparkSession, root: str, schema: str, before: int | None = No
     except AnalysisException as missing:
         if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return spark.createDataFrame([], schema + ", batch_id int")
+        return spark.createDataFrame([], schema + ", batch_id int").limit(0)  # the limit tells Spark that there is nothing to join
     return df if before is None else df.filter(F.col("batch_id") < before)
 
 
@@ -170,7 +170,7 @@ def start_collector_ingest(requests: DataFrame, sites: DataFrame, defs: DataFram
             & (F.col("outcome") == "accepted")).select("site_id", "event_id")
         server, browser, bot = judged = run_together(
             spark,
-            lambda: materialize(ingest.judge_server(batch, sites, defs, goals, before).drop("_v"), "stream-server"),
+            lambda: materialize(ingest.judge_server(batch, sites, defs, goals, before), "stream-server"),
             lambda: materialize(ingest.judge_browser(batch, sites, defs, goals), "stream-browser"),
             lambda: materialize(ingest.judge_bot(batch, sites), "stream-bot"))
         batch.unpersist()

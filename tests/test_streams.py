@@ -40,6 +40,20 @@ def test_request_stream_stores_what_the_batch_stores(spark, data_dir, tmp_path):
     assert {(r.site_id, r.last_seen_at, r.last_event_at) for r in clocks.collect()} == expected
 
 
+def test_duplicates_are_found_without_parsing_again(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    inputs = [tables.read(spark, base, name) for name in ("collector_requests", "tracked_sites", "metric_definitions", "activation_goals")]
+    judged = ingest.judge_server(*inputs)
+    assert "parseJson" not in judged._jdf.queryExecution().optimizedPlan().toString()
+    rows = {r.request_id: r for r in judged.collect()}
+    accepted = judged.filter("outcome = 'accepted'").select("site_id", "event_id")
+    keys = {tuple(r) for r in accepted.collect()}
+    assert keys
+    for r in ingest.judge_server(*inputs, accepted).collect():  # every request of a known event is a duplicate, others stay as they were
+        known = (r.site_id, r.event_id) in keys and r._early is None
+        assert (r.outcome, r.reason) == (("duplicate", "") if known else (rows[r.request_id].outcome, rows[r.request_id].reason))
+
+
 def test_independent_jobs_run_at_the_same_time(spark):
     met = threading.Barrier(2, timeout=60)  # breaks if one job waits for the other to end
 
